@@ -55,6 +55,14 @@ PRODUCTS = columns(
 )
 SELLERS = columns(seller_id=TEXT, seller_city=TEXT, seller_state=TEXT)
 TRANSLATION = columns(product_category_name=TEXT, product_category_name_english=TEXT)
+DELIVERED_FILES = {
+    "orders.csv": ORDERS,
+    "order_items.csv": ITEMS,
+    "customers.csv": CUSTOMERS,
+    "products.csv": PRODUCTS,
+    "sellers.csv": SELLERS,
+    "translation.csv": TRANSLATION,
+}
 
 # Staging stamps rows with the order in which they were met and the time at which they arrived.
 LOAD_STAMPS = ("row_no", "received_at")

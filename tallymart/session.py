@@ -1,7 +1,6 @@
 """Session settings, and the shared scratch space in which jobs cut their lineage."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymart.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -84,8 +85,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused location inside the shared folder."""
-    return f"{shared_folder(spark)}/tallymart/{purpose}-{uuid.uuid4().hex}"
+    """Make a new folder inside the shared folder that lasts as long as the application."""
+    return Files(spark).make_temporary_folder(f"{shared_folder(spark)}/tallymart", purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

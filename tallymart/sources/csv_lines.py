@@ -1,0 +1,94 @@
+"""From the lines of CSV files to their records, with every file split across as many tasks as its size needs.
+
+A quoted field may hold line breaks, and Spark's own CSV reader can only honour those by giving a whole file to
+one task. So files are read as plain lines, which splits them. A first pass summarises each split in one row, from
+which follows whether the split starts inside a quoted field; a second pass finds the lines that belong together.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallymart.functions.csv import ends_inside_quotes, has_unpaired_quote
+from tallymart.schemas import CSV_RECORDS
+
+# A quote that is never closed would pull the rest of its file into one record. Lines this far from the opening
+# quote become records of their own instead, to be kept or reported as ragged like any other.
+MAX_RECORD_LINES = 100_000
+
+
+def located_lines(text: DataFrame) -> DataFrame:
+    """Add to the lines of a text source, batch or streaming, the file and the split they came from."""
+    return text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+
+
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """One row per record of :func:`located_lines`. Its ``record_no`` is the number of the line it starts on."""
+    # Only a line with an unpaired quote matters. If it reads as the start of an unfinished record, it opens a
+    # field or closes the open one (``toggles``); otherwise no field is open after it, whatever came before.
+    lines = lines.withColumns(
+        {
+            "line_id": F.monotonically_increasing_id(),
+            "toggles": F.when(has_unpaired_quote(F.col("value")), ends_inside_quotes(F.col("value"))),
+        }
+    )
+    in_split = Window.partitionBy("folder", "file_name", "split").orderBy("line_id")
+    toggles, line_no = F.col("toggles"), F.col("line_no")
+    # The broadcast has one row per split, no more than the scan has tasks and files.
+    placed = (
+        lines.join(F.broadcast(_split_starts(lines)), ["path", "split"])
+        .withColumn("line_no", F.col("lines_before") + F.row_number().over(in_split))
+        .withColumns({"closes": ~toggles, "toggle_count": toggles.cast("int"), "last_toggle": F.when(toggles, line_no)})
+    )
+    placed = _with_open_since(placed, in_split).withColumn(
+        "starts_on",
+        F.when(line_no - F.col("open_since") < MAX_RECORD_LINES, F.col("open_since")).when(toggles, line_no),
+    )
+    whole = placed.where(F.col("starts_on").isNull()).select("folder", "file_name", "line_no", "value")
+    joined = (
+        placed.where(F.col("starts_on").isNotNull())
+        .groupBy("folder", "file_name", "starts_on")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n"))
+    )
+    return whole.union(joined).toDF(*CSV_RECORDS.names)
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: its file, the number of lines before it, and the first line of a record that runs into it."""
+    toggles, line_id = F.col("toggles"), F.col("line_id")
+    splits = lines.groupBy("path", "split").agg(
+        F.count("*").alias("lines"),
+        F.max(F.when(~toggles, line_id)).alias("last_close"),
+        F.collect_list(F.when(toggles, line_id)).alias("toggle_ids"),
+        (F.max(F.when(toggles, line_id)) - F.min(line_id) + 1).alias("last_toggle"),
+    )
+    after_last_close = F.filter("toggle_ids", lambda toggle_id: toggle_id > F.coalesce("last_close", F.lit(-1)))
+    in_file = Window.partitionBy("path").orderBy("split")
+    summaries = (
+        splits.withColumns({"closes": F.col("last_close").isNotNull(), "toggle_count": F.size(after_last_close)})
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .withColumns({"last_toggle": F.col("lines_before") + F.col("last_toggle"), "open_since": F.lit(None)})
+    )
+    return _with_open_since(summaries, in_file).select(
+        "path", "split", _path_part(-2).alias("folder"), _path_part(-1).alias("file_name"), "lines_before", "open_since"
+    )
+
+
+def _with_open_since(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Set ``open_since`` to the first line of the record that is unfinished just before each step, if any.
+
+    A step is a line or a whole split. It first ``closes`` any open field or not, then toggles ``toggle_count``
+    times, the last time on line ``last_toggle``. On entry ``open_since`` describes the point before the first step.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = F.zeroifnull(F.sum("toggle_count").over(earlier)) + F.col("open_since").isNotNull().cast("int")
+    at_last_close = F.zeroifnull(F.max(F.when(F.col("closes"), F.col("so_far"))).over(earlier))
+    is_open = (F.col("so_far") - at_last_close).bitwiseAND(1) == 1
+    opened_on = F.coalesce(F.max("last_toggle").over(earlier), "open_since")
+    return steps.withColumn("so_far", so_far).withColumn("open_since", F.when(is_open, opened_on))
+
+
+def _path_part(index: int) -> Column:
+    """One decoded segment of the file's URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.element_at(F.split("path", "/"), index), F.lit("+"), F.lit("%2B")))

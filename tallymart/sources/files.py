@@ -1,6 +1,7 @@
-"""The few file operations that jobs need, on any file system that Spark can reach. None of them deletes."""
+"""The few file operations that jobs need, on any file system that Spark can reach."""
 
 import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -48,6 +49,14 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new, unique name. It alone is removed when the application ends."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        system, location = self._locate(path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        return path
+
     def touch(self, path: str) -> None:
         """Create an empty file unless one is there."""
         system, location = self._locate(path)

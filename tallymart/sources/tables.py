@@ -52,6 +52,10 @@ class StoredTable:
         """The stored rows with ``load_no``: the load that appended each, or null if none did."""
         return self._scan(self.path, self._traced_schema)
 
+    def read_load(self, load_no: int) -> DataFrame:
+        """The rows that one load appended."""
+        return self.read_with_load_no().where(F.col(LOAD_NO) == load_no).drop(LOAD_NO)
+
     def replace(self, rows: DataFrame) -> None:
         """Drop what is stored and store ``rows``."""
         self._writer(conform(rows, self.schema)).parquet(self.path)
@@ -123,9 +127,9 @@ class StoredTable:
             self._files.move(pending, f"{self._rewrite_folder}/_APPLIED")
 
 
-def store(rows: DataFrame, location: str, name: str) -> DataFrame:
+def store(rows: DataFrame, location: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as the table ``name``, replacing an earlier one, and return the stored rows."""
-    table = StoredTable(rows.sparkSession, location, name, rows.schema)
+    table = StoredTable(rows.sparkSession, location, name, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
 

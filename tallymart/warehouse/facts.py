@@ -18,15 +18,20 @@ PURCHASE_MONTH = "purchase_month"
 
 
 def sales(
-    orders: DataFrame, items: DataFrame, period: Period = ALL_TIME, item_columns: Sequence[str] = ()
+    orders: DataFrame,
+    items: DataFrame,
+    period: Period = ALL_TIME,
+    order_columns: Sequence[str] = (),
+    item_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """The sales purchased in ``period``, with any further ``item_columns`` carried along."""
+    """The sales purchased in ``period``, with any further columns of either side carried along."""
     dated_orders = orders.where(period.contains(F.col("order_purchase_timestamp"))).select(
         "order_id",
         "order_status",
         F.col("customer_id").alias("customer_key"),
         F.to_date("order_purchase_timestamp").alias("full_date"),
         F.to_date("order_delivered_customer_date").alias("delivered_date"),
+        *order_columns,
     )
     units = items.select(
         "order_id",

@@ -17,7 +17,7 @@ from tallymart.session import run_concurrently
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import LOAD_NO
 from tallymart.warehouse import facts
-from tallymart.warehouse.star import StagedStar, Warehouse
+from tallymart.warehouse.star import DIMENSIONS, StagedStar, Warehouse
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,8 @@ def load_batch(warehouse: Warehouse, staging: Staging, batch: Batch) -> None:
     Each table takes a given batch number only once, so a batch can be repeated or resumed after a stop.
     """
     arrived = StagedStar(staging.arrivals(batch.since, batch.before))
-    dimension_loads = [
-        partial(warehouse.date_table.insert_absent, batch.number, arrived.dim_date()),
-        partial(warehouse.customer_table.insert_absent, batch.number, arrived.dim_customer()),
-        partial(warehouse.product_table.insert_absent, batch.number, arrived.dim_product()),
-    ]
-    run_concurrently(warehouse.spark, call, dimension_loads)
+    steps = [partial(warehouse.tables[name].insert_absent, batch.number, arrived.table(name)) for name in DIMENSIONS]
+    run_concurrently(warehouse.spark, call, steps)
     append_sales(warehouse, new_sales(staging, batch), batch.number)
 
 
@@ -102,7 +98,7 @@ def load_history(warehouse: Warehouse, batch_numbers: Sequence[int]) -> DataFram
     )
     history = stack(
         table.read_with_load_no().agg(F.lit(table.name).alias("table_name"), per_batch.alias("batches"))
-        for table in warehouse.tables
+        for table in warehouse.tables.values()
     )
     return history.select("table_name", F.inline("batches")).select(
         "batch_no", "table_name", "rows_added", "rows_total"

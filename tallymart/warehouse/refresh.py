@@ -1,6 +1,7 @@
 """Rebuilding the whole warehouse from staging."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from operator import call
 
@@ -14,7 +15,7 @@ from tallymart.session import run_concurrently
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import store
 from tallymart.warehouse.facts import numbered_fact_rows
-from tallymart.warehouse.star import StagedStar, Warehouse
+from tallymart.warehouse.star import DIMENSIONS, StagedStar, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +24,13 @@ class BrokenKeyError(RuntimeError):
     """A stored table has a null or repeated primary key."""
 
 
-def refresh(warehouse: Warehouse, staging: Staging, week_mode: str = "monday") -> None:
-    """Replace the three dimensions, then the fact. Only staging is read, so a stopped run is simply repeated."""
+def refresh(
+    warehouse: Warehouse, staging: Staging, week_mode: str = "monday", dimensions: Sequence[str] = DIMENSIONS
+) -> None:
+    """Replace the dimensions, then the fact. Only staging is read, so a stopped run is simply repeated."""
     star = StagedStar(staging, week_mode)
-    steps = [
-        partial(numbered_fact_rows, star.sales()),
-        partial(warehouse.date_table.replace, star.dim_date()),
-        partial(warehouse.customer_table.replace, star.dim_customer()),
-        partial(warehouse.product_table.replace, star.dim_product()),
-    ]
+    steps = [partial(numbered_fact_rows, star.sales())]
+    steps += [partial(warehouse.tables[name].replace, star.table(name)) for name in dimensions]
     fact, *_ = run_concurrently(warehouse.spark, call, steps)
     warehouse.fact_table.replace(fact)
 
@@ -51,7 +50,7 @@ def control_figures(warehouse: Warehouse) -> DataFrame:
             F.count_distinct(table.schema.names[0]).alias("distinct_keys"),
             control_totals[table.name].cast(TOTAL).alias("control_total"),
         )
-        for table in warehouse.tables
+        for table in warehouse.tables.values()
     )
 
 

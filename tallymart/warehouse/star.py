@@ -10,6 +10,10 @@ from tallymart.sources.staging import Staging
 from tallymart.sources.tables import StoredTable
 from tallymart.warehouse import dimensions, facts
 
+DIMENSIONS = ("dim_date", "dim_customer", "dim_product")
+STAR_TABLES = (*DIMENSIONS, "fact_sales")
+STAR_SOURCES = ("stg_orders", "stg_items", "stg_customers", "stg_products", "stg_translation")
+
 
 class Star(ABC):
     """Three dimensions around the sales fact. Every report gives the same rows on either implementation."""
@@ -38,6 +42,12 @@ class Star(ABC):
         the date dimension, so reports derive them instead of joining it.
         """
 
+    def table(self, name: str) -> DataFrame:
+        """One of ``STAR_TABLES``."""
+        if name not in STAR_TABLES:
+            raise ValueError(f"The star has no table {name!r}; choose from {STAR_TABLES}.")
+        return getattr(self, name)()
+
     def product_categories(self) -> DataFrame:
         """``product_key`` and the local ``category_name`` of every product."""
         return self.dim_product().select("product_key", "category_name")
@@ -85,7 +95,9 @@ class Warehouse(Star):
         self.fact_table = StoredTable(
             spark, location, "fact_sales", columns(FACT_SALES, purchase_month=INT), facts.PURCHASE_MONTH
         )
-        self.tables = (self.date_table, self.customer_table, self.product_table, self.fact_table)
+        self.tables = {
+            table.name: table for table in (self.date_table, self.customer_table, self.product_table, self.fact_table)
+        }
 
     def dim_date(self) -> DataFrame:
         return self.date_table.read()
