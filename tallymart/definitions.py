@@ -11,10 +11,13 @@ from importlib.resources import files
 _SHARED = (("tallymart.warehouse", "star_relations"), ("tallymart.sources", "csv_relations"))
 
 
+def with_shared_relations(statement: str) -> str:
+    """Make ``sales``, ``customers``, ``csv_rows`` and the other shared relations available to ``statement``."""
+    shared = ",\n".join((files(package) / "sql" / f"{name}.sql").read_text("utf-8") for package, name in _SHARED)
+    return f"WITH\n{shared}SELECT * FROM (\n{statement})"
+
+
 def sql_definition(query: Callable) -> str | None:
     """The statement that defines ``query``, or ``None`` if its result is not fixed, as with an estimate."""
     own = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not own.is_file():
-        return None
-    shared = ",\n".join((files(package) / "sql" / f"{name}.sql").read_text("utf-8") for package, name in _SHARED)
-    return f"WITH\n{shared}SELECT * FROM (\n{own.read_text('utf-8')})"
+    return with_shared_relations(own.read_text("utf-8")) if own.is_file() else None

@@ -1,4 +1,4 @@
-"""Expressions on the text of one CSV record.
+"""Expressions on CSV text.
 
 Commas split fields. Double quotes may enclose a field, and a quote inside is doubled. Backslash is an ordinary
 character. ``from_csv`` is no help here: it needs the number of fields in advance and cannot tell an empty field
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,]*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+
+
+def split_records(text: Column) -> Column:
+    """The records in the text of a whole file. Each ends at a line feed outside quotes, or at the end."""
+    record = rf"(?!\z)(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+    return F.regexp_extract_all(text, F.lit(record))
 
 
 def raw_fields(record: Column) -> Column:
@@ -42,7 +49,7 @@ def ends_inside_quotes(line: Column) -> Column:
 
 def header_names(record: Column) -> Column:
     """The names in a header record as they were sent, less a leading byte order mark."""
-    fields = raw_fields(F.regexp_replace(record, r"\A﻿", ""))
+    fields = raw_fields(F.regexp_replace(record, _BYTE_ORDER_MARK, ""))
     return F.transform(fields, lambda field: F.coalesce(field_value(field), F.lit("")))
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 
 # A basket is matched in tiles of about this many products, spread over at most this many tasks.
@@ -24,7 +24,8 @@ class Baskets:
     """Which products lie in which baskets.
 
     ``members`` has ``order_id``, ``product_key`` and the basket's ``size``. ``products`` has, per product, its
-    number of baskets (``orders``), the sum of their sizes (``total_size``) and its ``largest`` as size and id.
+    number of baskets (``orders``), of those with other products (``shared_orders``) and of other products in them
+    (``copurchases``), and its ``largest`` basket as size and id.
     """
 
     members: DataFrame
@@ -33,10 +34,12 @@ class Baskets:
     @classmethod
     def of(cls, items: DataFrame) -> "Baskets":
         contents = items.select("order_id", F.col("product_id").alias("product_key")).dropna().distinct()
-        members = materialize(lookup(contents, contents.groupBy("order_id").agg(F.count("*").alias("size")), "order_id"))
+        sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
+        members = materialize(lookup(contents, sizes, "order_id"))
         products = members.groupBy("product_key").agg(
             F.count("*").alias("orders"),
-            F.sum("size").alias("total_size"),
+            F.count_if(F.col("size") > 1).alias("shared_orders"),
+            F.sum(F.col("size") - 1).alias("copurchases"),
             F.max(F.struct("size", "order_id")).alias("largest"),
         )
         return cls(members, materialize(products))
@@ -54,8 +57,9 @@ class Baskets:
 def _meet(seekers: DataFrame, partners: DataFrame) -> DataFrame:
     """Match two sets of members by basket, giving the structs ``one`` and ``other``. Large baskets are tiled."""
     tiles = F.least(F.ceil(F.col("size") / TILE_SIZE), F.lit(MAX_TILES)).cast("int")
-    ones = seekers.select("order_id", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.struct("*").alias("one"))
-    others = partners.select("order_id", F.pmod(F.hash("product_key"), tiles).alias("tile"), F.struct("*").alias("other"))
+    every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.hash("product_key"), tiles)
+    ones = seekers.select("order_id", every_tile.alias("tile"), F.struct("*").alias("one"))
+    others = partners.select("order_id", own_tile.alias("tile"), F.struct("*").alias("other"))
     return ones.join(others, ["order_id", "tile"]).select("one", "other")
 
 
@@ -119,15 +123,13 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
     """
     baskets = Baskets.of(items)
     members = baskets.shared().select("order_id", "product_key")
-    nodes = materialize(
-        baskets.shared().groupBy("product_key").agg(F.count("*").alias("orders"), F.sum(F.col("size") - 1).alias("weight"))
-    )
+    nodes = baskets.products.where(F.col("copurchases") > 0).select("product_key", "shared_orders", "copurchases")
     uniform = 1 / max(nodes.count(), 1)
     ranks = nodes.withColumn("score", F.lit(uniform))
-    share = F.col("score") / F.col("weight")
+    share = F.col("score") / F.col("copurchases")
     for _ in range(iterations):
         pots = members.join(ranks, "product_key").groupBy("order_id").agg(F.sum(share).alias("pot"))
         takings = lookup(members, pots, "order_id", "inner").groupBy("product_key").agg(F.sum("pot").alias("taken"))
-        score = (1 - damping) * uniform + damping * (F.col("taken") - F.col("orders") * share)
+        score = (1 - damping) * uniform + damping * (F.col("taken") - F.col("shared_orders") * share)
         ranks = materialize(ranks.join(takings, "product_key").withColumn("score", score).drop("taken"))
     return neighbour_counts(baskets).join(ranks.select("product_key", "score"), "product_key")

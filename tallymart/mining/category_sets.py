@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 from tallymart.warehouse.dimensions import product_rows
 

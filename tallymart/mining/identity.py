@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.components import connected_components
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 
 

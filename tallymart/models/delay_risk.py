@@ -13,7 +13,7 @@ from tallymart.functions.calendar import time_literal, weekday_name
 from tallymart.models.shipping import feature_stages, with_parcel_facts
 from tallymart.operators.frames import local_frame
 from tallymart.reports.logistics import delivery_days
-from tallymart.schemas import FLAG, columns
+from tallymart.schemas import INT, columns
 from tallymart.session import materialize
 from tallymart.sources.staging import Staging
 
@@ -47,11 +47,11 @@ def order_inputs(staging: Staging, delay_days: int = DELAY_DAYS) -> DataFrame:
 
 def train(inputs: DataFrame, model_path: str, as_of: date = AS_OF) -> None:
     """Fit a logistic regression on the orders both purchased and delivered before ``as_of``, and store it."""
-    cutoff = time_literal(as_of)
-    known = inputs.where((F.col("order_purchase_timestamp") < cutoff) & (F.col("order_delivered_customer_date") < cutoff))
+    ended = F.greatest("order_purchase_timestamp", "order_delivered_customer_date")
+    known = inputs.where(F.col("is_delayed").isNotNull() & (ended < time_literal(as_of)))
     # One blank example of each outcome acts as a prior: without any history the model says one half.
-    prior = local_frame(inputs.sparkSession, [(True,), (False,)], columns(is_delayed=FLAG))
-    examples = known.unionByName(prior, allowMissingColumns=True).withColumn("label", F.col("is_delayed").cast("double"))
+    prior = local_frame(inputs.sparkSession, [(0,), (1,)], columns(label=INT))
+    examples = known.withColumn("label", F.col("is_delayed").cast(INT)).unionByName(prior, allowMissingColumns=True)
     pipeline = Pipeline(stages=[*feature_stages(CATEGORICAL, NUMERIC), LogisticRegression(regParam=0.001, maxIter=20)])
     pipeline.fit(examples.fillna(0, list(NUMERIC))).save(model_path)
 

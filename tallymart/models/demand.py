@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.defaults import AS_OF
 from tallymart.functions.calendar import Period
 from tallymart.functions.measures import or_zero
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 from tallymart.warehouse.star import Star
 

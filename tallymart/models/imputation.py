@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.defaults import LOAD_CUTOFF
 from tallymart.functions.measures import or_zero
 from tallymart.models.shipping import feature_stages, with_parcel_facts
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 from tallymart.sources.staging import Staging, received
 from tallymart.warehouse import dimensions
@@ -84,22 +84,22 @@ def impute_category(staging: Staging, cutoff: datetime = LOAD_CUTOFF) -> DataFra
     # The model is one row with an entry per translated category.
     model = categories.agg(
         F.struct(
-            F.collect_list(F.struct("category_name", "products", "mean")).alias("categories"),
+            F.sort_array(F.collect_list(F.struct("category_name", "products", "mean"))).alias("categories"),
             pooled("mean").alias("mean"),
             pooled("variance").alias("variance"),
         )
-    )
-
-    def rated(category: Column) -> Column:
-        evidence = F.ln(category["products"])
-        for name in MEASURES:
-            distance = F.col(name) - F.coalesce(category["mean"][name], f"model.mean.{name}")
-            evidence -= or_zero(distance * distance / (2 * F.greatest(f"model.variance.{name}", F.lit(MIN_VARIANCE))))
-        return F.struct(evidence.alias("evidence"), category["category_name"].alias("name"))
-
-    best = F.array_max(F.transform("model.categories", rated))
+    ).scalar()
+    evidence = F.ln("category.products")
+    for name in MEASURES:
+        distance = F.col(name) - F.coalesce(f"category.mean.{name}", model["mean"][name])
+        evidence -= or_zero(distance**2 / (2 * F.greatest(model["variance"][name], F.lit(MIN_VARIANCE))))
     return (
         products.where(~F.col("trains"))
-        .withColumn("model", model.scalar())
-        .select("product_key", "category_name", best["name"].alias("predicted_category"))
+        .withColumn("categories", model["categories"])
+        .select("*", F.posexplode_outer("categories").alias("index", "category"))
+        .withColumn("evidence", evidence)
+        .groupBy("product_key", "category_name")
+        .agg(F.max_by("index", "evidence").alias("best"))
+        .withColumn("predicted_category", F.get(model["categories"], "best")["category_name"])
+        .drop("best")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymart.defaults import AS_OF
 from tallymart.functions.calendar import Period
 from tallymart.operators.frames import stack
-from tallymart.operators.keys import lookup, top_per_key
+from tallymart.operators.joins import lookup
+from tallymart.operators.keys import top_per_key
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.reports.buyers import BUYER, buyer_sales
 from tallymart.session import materialize

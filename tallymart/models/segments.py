@@ -26,7 +26,8 @@ def segment_buyers(star: Star, as_of: date = AS_OF, segments: int = 5, attempts:
     scaled = F.array(*[figure / (spread or 1.0) for figure, spread in zip(figures, spreads)])
     points = activity.withColumn("features", array_to_vector(scaled))
 
-    fits = run_concurrently(points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, tol=0.01).fit(points), range(attempts))
+    starts = [KMeans(k=segments, seed=seed, tol=0.01) for seed in range(attempts)]
+    fits = run_concurrently(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = best.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda index: centres[index][-1])

@@ -7,7 +7,7 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.schemas import LOAD_STAMPS
 from tallymart.sources.staging import Staging
 from tallymart.warehouse import dimensions

@@ -19,6 +19,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def quoted(name: str) -> str:
+    """A column or table name as an identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -26,9 +31,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns by name, in declared order and with declared types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    return rows.select(*[F.col(quoted(field.name)).cast(field.dataType) for field in schema])
 
 
 def preview(rows: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows by ``order_by`` (by default all columns), so that a table always shows the same."""
-    return rows.orderBy(*[F.asc_nulls_last(name) for name in order_by or rows.columns]).limit(n)
+    return rows.orderBy(*[F.asc_nulls_last(quoted(name)) for name in order_by or rows.columns]).limit(n)

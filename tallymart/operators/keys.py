@@ -1,4 +1,4 @@
-"""Choosing, matching and looking up rows by key."""
+"""Choosing the first rows of every key."""
 
 from collections.abc import Sequence
 
@@ -23,21 +23,10 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[Column | str]) -
     return top_per_key(rows.where(F.col(key).isNotNull()), [key], order_by, 1, "_rank").drop("_rank")
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one value of the text column ``key`` may dominate, to one row per key.
+def lowest_per_key(rows: DataFrame, key: str, rank: str) -> DataFrame:
+    """:func:`first_per_key` where one column, never null and never tied, decides.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A dimension that was
-    just reduced by ``key`` is already partitioned by it and would skip that shuffle, leaving the hot key to one
-    task. Rebuilding the key as an expression hides the partitioning. Small dimensions are still broadcast.
+    As an aggregate it lets Spark move a semi-join on the key down to the scan, which a window does not.
     """
-    return rows.join(dimension.withColumn(key, F.concat(key, F.lit(""))), key, how)
-
-
-def absent_from(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The incoming rows whose key is not stored yet.
-
-    The stored keys are first narrowed to the incoming ones. For a small batch both joins then become
-    broadcasts, and the large stored table is scanned for one column but never shuffled.
-    """
-    known = stored.select(key).join(incoming.select(key), key, "left_semi")
-    return incoming.join(known, key, "left_anti")
+    values = [F.min_by(name, rank).alias(name) for name in rows.columns if name != key]
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*values)

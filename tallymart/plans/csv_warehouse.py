@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.sources.deliveries import STAR_FILES, read_required, staging_from_text
 from tallymart.warehouse.refresh import refresh
 from tallymart.warehouse.star import Star, Warehouse

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.frames import stack
+from tallymart.operators.frames import quoted, stack
 from tallymart.sources.staging import Staging
 
 # The widths, in characters, that a relational copy of the warehouse declares for the columns these feed.
@@ -40,7 +40,7 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(position).alias("position"),
                 F.lit(field.dataType.simpleString()).alias("data_type"),
                 F.count("*").alias("row_count"),
-                F.count_if(rows[position].isNull()).alias("null_count"),
+                F.count_if(F.isnull(quoted(field.name))).alias("null_count"),
             )
 
     return stack(_profile(name, rows, per_column(rows)) for name, rows in tables.items())

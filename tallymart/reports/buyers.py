@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.defaults import AS_OF
 from tallymart.functions.calendar import ALL_TIME, Period, year_month
 from tallymart.functions.measures import distinct_orders, money_sum, or_zero
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.schemas import TOTAL
 from tallymart.session import materialize

@@ -37,15 +37,20 @@ def daily_buyer_sketches(star: Star) -> DataFrame:
 
 def trailing_buyers(sketches: DataFrame, days_back: Sequence[int] = (0, 7, 30, 90)) -> DataFrame:
     """Distinct buyers from ``days_back`` days before each day through it, from :func:`daily_buyer_sketches`."""
-    by_day = Window.orderBy(F.unix_date("full_date"))
+    # Merging sketches is slow enough to be worth several tasks. The calendar is cut into blocks longer than any
+    # period, and each day also leads into the next block.
+    day = F.unix_date("full_date")
+    own_block = F.floor(day / (max(days_back) + 1))
+    by_day = Window.partitionBy("block").orderBy(day)
     estimates = [
         F.hll_sketch_estimate(F.hll_union_agg("buyers").over(by_day.rangeBetween(-days, 0))) for days in days_back
     ]
-    per_day = sketches.select(
-        F.col("full_date").alias("as_of"),
-        F.map_from_arrays(F.lit(list(days_back)), F.array(*estimates)).alias("periods"),
+    return (
+        sketches.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumn("periods", F.map_from_arrays(F.lit(list(days_back)), F.array(*estimates)))
+        .where(F.col("block") == own_block)
+        .select(F.col("full_date").alias("as_of"), F.explode("periods").alias("days_back", "approx_buyers"))
     )
-    return per_day.select("as_of", F.explode("periods").alias("days_back", "approx_buyers"))
 
 
 def order_value_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

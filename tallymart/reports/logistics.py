@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymart.defaults import AS_OF, DELAY_DAYS, OPEN_STATUSES
 from tallymart.functions.calendar import year_and_quarter
 from tallymart.functions.measures import distinct_orders, money_sum, or_zero
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup
 from tallymart.sources.staging import Staging
 from tallymart.warehouse import dimensions, facts
 from tallymart.warehouse.star import Star

@@ -14,7 +14,7 @@ from tallymart.defaults import AS_OF, DELAY_DAYS, DELAYED_LIST_LENGTH, OPEN_STAT
 from tallymart.functions.calendar import Period
 from tallymart.functions.labels import dollar_label, percent_label, whole_number_label
 from tallymart.functions.measures import distinct_orders, growth_or_zero, growth_percent, money_sum, or_zero
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup, lookup_few
 from tallymart.schemas import TOTAL
 from tallymart.session import materialize
 from tallymart.warehouse.star import Star
@@ -55,8 +55,7 @@ def overdue_sales(
 ) -> DataFrame:
     """The sales, from all history, still in an open status more than ``older_than`` days after purchase."""
     return (
-        star.sales(Period.older_than(as_of, older_than))
-        .where(F.col("order_status").isin(*statuses))
+        star.sales(Period.older_than(as_of, older_than), statuses)
         .withColumnRenamed("full_date", "order_date")
         .withColumn("days_pending", F.datediff(F.lit(as_of), "order_date"))
     )
@@ -104,7 +103,7 @@ def _top_categories(star: Star, as_of: date, days: int, n: int, measure: str) ->
         .agg(F.sum("quantity").alias("units"), money_sum().alias("revenue"))
     )
     return (
-        per_product.join(star.product_categories(), "product_key")
+        lookup_few(per_product, star.product_categories(), "product_key", "inner")
         .groupBy("category_name")
         .agg(F.sum("units").alias("units_sold_this_week"), money_sum().alias("revenue_this_week"))
         .orderBy(F.desc_nulls_last(measure), F.asc_nulls_last("category_name"))
@@ -129,7 +128,7 @@ def delayed_orders(star: Star, as_of: date = AS_OF) -> DataFrame:
         .groupBy("order_id", "order_date", "order_status", "customer_key", "days_pending")
         .agg(F.count("*").alias("item_rows"), money_sum().alias("order_revenue"))
     )
-    return lookup(per_order, star.dim_customer(), "customer_key").select(
+    return lookup_few(per_order, star.dim_customer(), "customer_key").select(
         *per_order.columns, "customer_unique_id", "customer_city", "customer_state"
     )
 

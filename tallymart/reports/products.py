@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallymart.defaults import AS_OF, WINDOW_DAYS
 from tallymart.functions.calendar import Period, year_and_quarter
 from tallymart.functions.measures import money_sum, or_zero, rounded_percent
-from tallymart.operators.keys import lookup, top_per_key
+from tallymart.operators.joins import lookup, lookup_few
+from tallymart.operators.keys import top_per_key
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.schemas import TOTAL
 from tallymart.warehouse.star import Star
@@ -43,12 +44,13 @@ def trending_products(star: Star, as_of: date = AS_OF, days: int = WINDOW_DAYS,
         .agg(F.count_if(this_week).alias("units_this_week"), F.count_if(~this_week).alias("units_last_week"))
         .withColumn("units_gained", F.col("units_this_week") - F.col("units_last_week"))
         .where(F.col("units_gained") > 0)
+        .orderBy(*ranking)
+        .limit(n)
     )
     return (
-        risers.join(star.product_categories(), "product_key", "left")
+        lookup_few(risers, star.product_categories(), "product_key")
         .select("product_key", "category_name", "units_this_week", "units_last_week", "units_gained")
         .orderBy(*ranking)
-        .limit(n)
     )
 
 

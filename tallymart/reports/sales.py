@@ -11,7 +11,7 @@ from tallymart.functions import calendar
 from tallymart.functions.calendar import ALL_TIME, Period
 from tallymart.functions.labels import percent_label, period_label, whole_number_label
 from tallymart.functions.measures import checked_amount, distinct_orders, growth_percent, money_sum, rounded_ratio
-from tallymart.operators.keys import lookup
+from tallymart.operators.joins import lookup, lookup_few
 from tallymart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
 from tallymart.warehouse.star import Star
 
@@ -96,7 +96,7 @@ def drilldown_day(star: Star, year: int = DRILL_YEAR, month: int = DRILL_MONTH)
 
 def drilldown_items(star: Star, day: date = DRILL_DAY) -> DataFrame:
     """The single sales of one day with the customer's city. Sales to unknown customers stay."""
-    return lookup(star.sales(Period(day, day)), star.dim_customer(), "customer_key").select(
+    return lookup_few(star.sales(Period(day, day)), star.dim_customer(), "customer_key").select(
         "order_id", "product_key", checked_amount(F.col("revenue")).alias("revenue"), "quantity", "customer_city"
     )
 

@@ -1,63 +1,78 @@
-"""Reports in which every sale counts in several rows, each with an exact number of distinct orders."""
+"""Reports in which every sale counts in several rows, each with an exact number of distinct orders.
 
-from collections.abc import Iterable, Mapping
-from itertools import product
+``cube`` and ``rollup`` with a distinct count would shuffle every order id once per grouping set. Here each order's
+rows are sorted so that those of one cell are adjacent, and the order is counted where it enters a cell. Such counts
+add up, so all subtotals come from one small aggregate. The sort sees one row per order and finest cell, which
+bounds even an order that holds a large share of all items.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import calendar
-from tallymart.functions.measures import distinct_orders, money_sum
-from tallymart.operators.keys import lookup
+from tallymart.functions.measures import money_sum
+from tallymart.operators.joins import lookup
 from tallymart.warehouse.star import Star
 
+# The cube's attributes, each with the flag that marks a total over it.
+CUBE_FLAGS = {"year": "all_years", "customer_state": "all_states", "category_name": "all_categories"}
 
-def _totals_per_cell(sold: DataFrame, attributes: Iterable[str], cells: list[Mapping[str, Column]]) -> DataFrame:
-    """Units, revenue and distinct orders of each cell. Every entry of ``cells`` places a sale by its attributes.
 
-    ``cube`` and ``rollup`` would shuffle every order id once per grouping set. Here the sales are reduced to one
-    row per order and attribute values and partitioned by order once. Exploding keeps that partitioning, so the
-    distinct step needs no further shuffle. An order has at most one row per cell, which bounds a hot order.
-    """
-    per_order = sold.groupBy("order_id", *attributes).agg(F.count("*").alias("units"), money_sum().alias("revenue"))
-    placements = F.array(*[F.struct(*[value.alias(name) for name, value in cell.items()]) for cell in cells])
+def _cell(**values: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in values.items()])
+
+
+def _totals_per_period(star: Star, periods_of: Callable[[str], list[Column]]) -> DataFrame:
+    """Units, revenue and distinct orders per period. ``periods_of`` names the unbroken periods that hold a date."""
+    days = (
+        star.sales()
+        .groupBy("order_id", "full_date")
+        .agg(F.count("*").alias("units"), money_sum().alias("revenue"))
+        .withColumn("date_before", F.lag("full_date").over(Window.partitionBy("order_id").orderBy("full_date")))
+        .groupBy("full_date", "date_before")
+        .agg(F.sum("units").alias("units"), money_sum().alias("revenue"), F.count("*").alias("orders"))
+    )
+    pairs = zip(periods_of("full_date"), periods_of("date_before"))
+    placements = [_cell(period=own, enters=F.isnull("date_before") | (own != before)) for own, before in pairs]
     return (
-        per_order.repartition("order_id")
-        .select("order_id", "units", "revenue", F.inline(placements))
-        .groupBy(*cells[0])
+        days.select("*", F.inline(F.array(*placements)))
+        .groupBy("period")
         .agg(
             F.sum("units").alias("units"),
             money_sum().alias("total_revenue"),
-            distinct_orders().alias("total_orders"),
+            F.sum(F.when(F.col("enters"), F.col("orders"))).alias("total_orders"),
         )
+        .select("period.*", "units", "total_revenue", "total_orders")
     )
 
 
 def time_rollup(star: Star) -> DataFrame:
     """The whole drill path in one result: every day, month, quarter and year with sales, and the total."""
-    path = {
-        "year": F.year("full_date"),
-        "quarter": calendar.quarter_label("full_date"),
-        "month": F.month("full_date"),
-        "day": F.dayofmonth("full_date"),
-    }
-    cells = [{"level": F.lit("all"), **dict.fromkeys(path, F.lit(None))}]
-    for level, value in path.items():
-        cells.append({**cells[-1], "level": F.lit(level), level: value})
-    return _totals_per_cell(star.sales(), ["full_date"], cells)
-
-
-def weekly_sales(star: Star, week_modes: Iterable[str] = calendar.WEEK_MODES) -> DataFrame:
+
+    def periods_of(day: str) -> list[Column]:
+        path = dict(year=F.year(day), quarter=calendar.quarter_label(day), month=F.month(day), day=F.dayofmonth(day))
+        named = dict.fromkeys(path, F.lit(None))
+        periods = [_cell(level=F.lit("all"), **named)]
+        for level, value in path.items():
+            named[level] = value
+            periods.append(_cell(level=F.lit(level), **named))
+        return periods
+
+    return _totals_per_period(star, periods_of)
+
+
+def weekly_sales(star: Star, week_modes: Sequence[str] = calendar.WEEK_MODES) -> DataFrame:
     """Revenue and distinct orders per week, once under each way of numbering weeks."""
-    cells = [
-        {
-            "week_mode": F.lit(mode),
-            "year": calendar.week_year("full_date", mode),
-            "week_no": calendar.week_number("full_date", mode),
-        }
-        for mode in week_modes
-    ]
-    return _totals_per_cell(star.sales(), ["full_date"], cells).drop("units")
+
+    def periods_of(day: str) -> list[Column]:
+        return [
+            _cell(week_mode=F.lit(mode), year=calendar.week_year(day, mode), week_no=calendar.week_number(day, mode))
+            for mode in week_modes
+        ]
+
+    return _totals_per_period(star, periods_of).drop("units")
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -65,14 +80,33 @@ def sales_cube(star: Star) -> DataFrame:
 
     Null is an ordinary value (an unknown customer, say), so a flag per attribute tells it from a total.
     """
-    flags = {"year": "all_years", "customer_state": "all_states", "category_name": "all_categories"}
+    attributes = list(CUBE_FLAGS)
     sold = star.sales().withColumn("year", F.year("full_date"))
     sold = lookup(lookup(sold, star.dim_customer(), "customer_key"), star.product_categories(), "product_key")
-    cells = []
-    for choice in product([False, True], repeat=len(flags)):
-        totalled = dict(zip(flags, choice))
-        cells.append(
-            {flag: F.lit(totalled[name]) for name, flag in flags.items()}
-            | {name: F.lit(None) if totalled[name] else F.col(name) for name in flags}
+    rows = sold.groupBy("order_id", *attributes).agg(F.count("*").alias("units"), money_sum().alias("revenue"))
+
+    # Every subset of three attributes leads one of their three rotations, so three sorts serve all eight.
+    enters = {}
+    for turn in range(len(attributes)):
+        rotation, before = attributes[turn:] + attributes[:turn], f"before_{turn}"
+        in_order = Window.partitionBy("order_id").orderBy(*rotation)
+        rows = rows.withColumn(before, F.lag(F.struct(*attributes)).over(in_order))
+        differs = enters[frozenset()] = F.isnull(before)
+        for depth, name in enumerate(rotation, start=1):
+            differs = enters[frozenset(rotation[:depth])] = differs | ~F.col(before)[name].eqNullSafe(F.col(name))
+
+    cells = [
+        _cell(
+            **{flag: F.lit(name not in kept) for name, flag in CUBE_FLAGS.items()},
+            **{name: F.col(name) if name in kept else F.lit(None) for name in attributes},
+            orders=F.count_if(entering),
         )
-    return _totals_per_cell(sold, flags, cells).select(*cells[0], "units", "total_orders", "total_revenue")
+        for kept, entering in enters.items()
+    ]
+    return (
+        rows.groupBy(*attributes)
+        .agg(F.sum("units").alias("units"), money_sum().alias("revenue"), F.array(*cells).alias("cells"))
+        .select("units", "revenue", F.inline("cells"))
+        .groupBy(*CUBE_FLAGS.values(), *attributes)
+        .agg(F.sum("units").alias("units"), F.sum("orders").alias("total_orders"), money_sum().alias("total_revenue"))
+    )

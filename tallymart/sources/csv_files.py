@@ -1,14 +1,15 @@
-"""From the lines of CSV files to their records, with every file split across as many tasks as its size needs.
+"""Cutting CSV files into records, with a large file spread over as many tasks as its size needs.
 
 A quoted field may hold line breaks, and Spark's own CSV reader can only honour those by giving a whole file to
-one task. So files are read as plain lines, which splits them. A first pass summarises each split in one row, from
-which follows whether the split starts inside a quoted field; a second pass finds the lines that belong together.
+one task. That is fine for a small file. A large one is read as plain lines, which splits it. A first pass
+summarises each split in one row, from which follows whether the split starts inside a quoted field; a second pass
+finds the lines that belong together.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.functions.csv import ends_inside_quotes, has_unpaired_quote
+from tallymart.functions.csv import ends_inside_quotes, has_unpaired_quote, split_records
 from tallymart.schemas import CSV_RECORDS
 
 # A quote that is never closed would pull the rest of its file into one record. Lines this far from the opening
@@ -16,22 +17,23 @@ from tallymart.schemas import CSV_RECORDS
 MAX_RECORD_LINES = 100_000
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """Add to the lines of a text source, batch or streaming, the file and the split they came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"), "value"
-    )
+def records_of_files(texts: DataFrame) -> DataFrame:
+    """The records of a text source that was read with one row per file. Nothing is shuffled."""
+    files = texts.select(*_folder_and_name(F.col("_metadata.file_path")), "value")
+    records = files.select("folder", "file_name", F.posexplode(split_records(F.col("value"))))
+    return records.withColumn("pos", F.col("pos").cast("bigint") + 1).toDF(*CSV_RECORDS.names)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """One row per record of :func:`located_lines`. Its ``record_no`` is the number of the line it starts on."""
+def records_of_lines(texts: DataFrame) -> DataFrame:
+    """The records of a text source that was read with one row per line, numbered by the line they start on."""
     # Only a line with an unpaired quote matters. If it reads as the start of an unfinished record, it opens a
     # field or closes the open one (``toggles``); otherwise no field is open after it, whatever came before.
-    lines = lines.withColumns(
-        {
-            "line_id": F.monotonically_increasing_id(),
-            "toggles": F.when(has_unpaired_quote(F.col("value")), ends_inside_quotes(F.col("value"))),
-        }
+    lines = texts.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_id"),
+        F.when(has_unpaired_quote(F.col("value")), ends_inside_quotes(F.col("value"))).alias("toggles"),
+        "value",
     )
     in_split = Window.partitionBy("folder", "file_name", "split").orderBy("line_id")
     toggles, line_no = F.col("toggles"), F.col("line_no")
@@ -71,7 +73,7 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         .withColumns({"last_toggle": F.col("lines_before") + F.col("last_toggle"), "open_since": F.lit(None)})
     )
     return _with_open_since(summaries, in_file).select(
-        "path", "split", _path_part(-2).alias("folder"), _path_part(-1).alias("file_name"), "lines_before", "open_since"
+        "path", "split", *_folder_and_name(F.col("path")), "lines_before", "open_since"
     )
 
 
@@ -89,6 +91,7 @@ def _with_open_since(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return steps.withColumn("so_far", so_far).withColumn("open_since", F.when(is_open, opened_on))
 
 
-def _path_part(index: int) -> Column:
-    """One decoded segment of the file's URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.element_at(F.split("path", "/"), index), F.lit("+"), F.lit("%2B")))
+def _folder_and_name(uri: Column) -> list[Column]:
+    """The last two segments of a file's URI, decoded. In a path, a plus sign stands for itself."""
+    segments = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/")
+    return [F.element_at(segments, -2).alias("folder"), F.element_at(segments, -1).alias("file_name")]

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallymart.functions import csv
 from tallymart.functions.conversion import INTEGER, PLAIN_DECIMAL, convert
-from tallymart.functions.measures import or_zero
+from tallymart.operators.joins import fits_broadcast
 from tallymart.operators.keys import top_per_key
 from tallymart.session import materialize
 
@@ -21,9 +21,6 @@ FILE = ["folder", "file_name"]
 SOURCE_FOLDER = "source-folder"
 SOURCE_RECORD = "source-record"
 
-# Headers are broadcast while their text stays below this size; beyond it they are joined by shuffle.
-MAX_BROADCAST_HEADER_BYTES = 32 << 20
-
 
 def table_name(file_name: str) -> str:
     """The table that a file is loaded into."""
@@ -54,8 +51,7 @@ class CsvRecords:
             .withColumn("usable", (F.size(names) > 0) & ~F.exists(names, lambda name: csv.clashes(name, names)))
             .select(*FILE, F.col("record_no").alias("header_no"), "raw_names", "names", "usable")
         )
-        header_bytes = self.headers.agg(or_zero(F.sum(F.octet_length(F.concat_ws(",", *FILE, names))))).first()[0]
-        self._headers_are_small = header_bytes <= MAX_BROADCAST_HEADER_BYTES
+        self._headers_are_small = fits_broadcast(self.headers)
 
     def scan(self, file_name: str, columns: Sequence[str]) -> DataFrame:
         """The named columns of all files called ``file_name``, as unchanged text, and each row's source.

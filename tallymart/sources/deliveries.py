@@ -1,21 +1,20 @@
 """Finding and reading deliveries: folders of CSV files, named so that they sort in order of delivery."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.frames import local_frame
-from tallymart.operators.keys import first_per_key
+from tallymart.operators.frames import local_frame, stack
+from tallymart.operators.keys import lowest_per_key
 from tallymart.schemas import CSV_RECORDS, DELIVERED_FILES
-from tallymart.session import scratch_folder, session_settings
-from tallymart.sources.csv_lines import assemble_records, located_lines
+from tallymart.session import materialize, session_settings
+from tallymart.sources.csv_files import records_of_files, records_of_lines
 from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_RECORD, CsvRecords, typed
 from tallymart.sources.files import Files, literal_path
 from tallymart.sources.staging import Staging
-from tallymart.sources.tables import store
 
 # The file behind each staging table, and the files without which the star cannot be built.
 STAGING_FILES = {
@@ -28,6 +27,9 @@ STAGING_FILES = {
 }
 STAR_FILES = ("orders.csv", "order_items.csv", "products.csv", "customers.csv", "translation.csv")
 
+# A task holds a file up to this size in memory as a whole.
+SPLIT_ABOVE_BYTES = 16 << 20
+
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -59,16 +61,26 @@ def find_csv_files(spark: SparkSession, folders: Sequence[str], names: Collectio
     ]
 
 
-def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> CsvRecords:
-    """Cut UTF-8 files into records, kept in the scratch space so that each table then reads only its own."""
-    if not files:
-        return CsvRecords(local_frame(spark, [], CSV_RECORDS), header_no=1)
-    lines = located_lines(spark.read.text([literal_path(file.path) for file in files], lineSep="\n"))
+def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], split_above: int = SPLIT_ABOVE_BYTES) -> CsvRecords:
+    """Read UTF-8 files. Each one of more than ``split_above`` bytes is spread over several tasks."""
+    parts = [local_frame(spark, [], CSV_RECORDS)]
+    if small := [literal_path(file.path) for file in files if file.size <= split_above]:
+        parts.append(records_of_files(spark.read.text(small, wholetext=True)))
+    large = defaultdict(list)
+    for file in files:
+        if file.size > split_above:
+            large[file.file_name].append(literal_path(file.path))
+    for file_name, paths in large.items():
+        # Stating the name as a constant lets a scan of one table skip the records of all others.
+        parts.append(_read_in_splits(spark, paths).withColumn("file_name", F.lit(file_name)))
+    return CsvRecords(stack(parts), header_no=1)
+
+
+def _read_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # Split sizes follow the number of cores. Both passes must see the same splits, even if executors come or go.
     min_splits = spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
     with session_settings(spark, {_MIN_SPLITS: min_splits}):
-        records = store(assemble_records(lines), scratch_folder(spark, "csv"), "records", partition_by="file_name")
-    return CsvRecords(records, header_no=1)
+        return materialize(records_of_lines(spark.read.text(paths, lineSep="\n")))
 
 
 def read_deliveries(spark: SparkSession, folders: Sequence[str], names: Collection[str] | None = None) -> CsvRecords:
@@ -95,6 +107,6 @@ def staging_from_text(scan: Callable[[str, Sequence[str]], DataFrame]) -> Stagin
         rows = typed(scan(STAGING_FILES[name], schema.names), schema).select(
             F.struct(SOURCE_FOLDER, SOURCE_RECORD).alias("row_no"), *schema.names
         )
-        return first_per_key(rows, "product_category_name", ["row_no"]) if name == "stg_translation" else rows
+        return lowest_per_key(rows, "product_category_name", "row_no") if name == "stg_translation" else rows
 
     return Staging(open_table)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _entries(statuses: Iterable, depth: int) -> list[Entry]:
+    found = []
+    for status in statuses:
+        path = status.getPath().toString()
+        found.append(Entry("/".join(path.split("/")[-depth:]), path, status.getLen(), status.isDirectory()))
+    return sorted(found)
+
+
 class Files:
     """Hadoop's file systems, configured like the session's readers and writers."""
 
@@ -39,11 +48,12 @@ class Files:
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name."""
         system, location = self._locate(folder)
-        found = []
-        for status in system.listStatus(location):
-            path = status.getPath().toString()
-            found.append(Entry(path.rpartition("/")[2], path, status.getLen(), status.isDirectory()))
-        return sorted(found)
+        return _entries(system.listStatus(location), depth=1)
+
+    def matching(self, folder: str, pattern: str) -> list[Entry]:
+        """What matches a glob pattern below ``folder``, named by its path from there."""
+        system, location = self._locate(f"{literal_path(folder)}/{pattern}")
+        return _entries(system.globStatus(location), depth=pattern.count("/") + 1)
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.operators.frames import conform
-from tallymart.operators.keys import absent_from
+from tallymart.operators.joins import absent_from
 from tallymart.schemas import INT, columns
 from tallymart.session import split_skewed_joins
 from tallymart.sources.files import Files, literal_path
@@ -94,7 +94,8 @@ class StoredTable:
         if not self._files.exists(f"{staged}/_COMPLETE"):
             self._writer(conform(new_rows().withColumn(LOAD_NO, F.lit(load_no)), self._traced_schema)).parquet(staged)
             self._files.touch(f"{staged}/_COMPLETE")
-        self._publish(staged, self.path)
+        for file in self._files.matching(staged, "*=*/part-*" if self.partition_by else "part-*"):
+            self._files.move(file.path, f"{self.path}/{file.name}")
 
     def insert_absent(self, load_no: int, rows: DataFrame) -> None:
         """Append those ``rows`` whose key, the table's first column, is not stored. Stored rows never change."""
@@ -111,15 +112,6 @@ class StoredTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
-    def _publish(self, staged: str, target: str) -> None:
-        for entry in self._files.entries(staged):
-            if entry.name.startswith(("_", ".")):
-                continue
-            if entry.is_folder:
-                self._publish(entry.path, f"{target}/{entry.name}")
-            else:
-                self._files.move(entry.path, f"{target}/{entry.name}")
-
     def _finish_rewrite(self) -> None:
         pending = f"{self._rewrite_folder}/_PENDING"
         if self._files.exists(pending):
@@ -127,9 +119,9 @@ class StoredTable:
             self._files.move(pending, f"{self._rewrite_folder}/_APPLIED")
 
 
-def store(rows: DataFrame, location: str, name: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, location: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``name``, replacing an earlier one, and return the stored rows."""
-    table = StoredTable(rows.sparkSession, location, name, rows.schema, partition_by)
+    table = StoredTable(rows.sparkSession, location, name, rows.schema)
     table.replace(rows)
     return table.read()
 

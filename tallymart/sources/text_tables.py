@@ -8,7 +8,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymart.functions.measures import or_zero
 from tallymart.operators.frames import local_frame, stack
@@ -50,20 +49,16 @@ class TextTables:
         return self._files.exists(self._partition_path(folder, file_name))
 
     def read(self, file_name: str) -> DataFrame:
-        """The stored rows of all files of one name, with every column that any of them has, and their source."""
-        if not self._files.exists(self._table_path(file_name)):
-            return local_frame(self.spark, [], columns(**{SOURCE_RECORD: BIGINT, SOURCE_FOLDER: TEXT}))
-        path = literal_path(self._table_path(file_name))
-        stored = self.spark.read.parquet(path, mergeSchema=True).drop(SOURCE_FOLDER).schema
-        # Stating the type keeps a delivery named like '007' from being read as a number.
-        return self.spark.read.schema(StructType(list(stored)).add(SOURCE_FOLDER, TEXT)).parquet(path)
+        """The stored rows of all files of one name, with every column that any of them has."""
+        stored = self.spark.read.parquet(literal_path(self._table_path(file_name)), mergeSchema=True)
+        return stored.drop(SOURCE_FOLDER, SOURCE_RECORD)
 
     def scan(self, file_name: str, names: Sequence[str]) -> DataFrame:
-        """The named columns of :meth:`read` and each row's source. A column that no file has is null."""
-        rows = self.read(file_name)
-        present = {name.lower() for name in rows.columns}
-        values = [(F.col(name) if name.lower() in present else F.lit(None).cast(TEXT)).alias(name) for name in names]
-        return rows.select(*values, SOURCE_FOLDER, SOURCE_RECORD)
+        """The named columns of a table and each row's source. What was never stored is null, or has no rows."""
+        schema = columns(**dict.fromkeys(names, TEXT), **{SOURCE_RECORD: BIGINT, SOURCE_FOLDER: TEXT})
+        if not self._files.exists(self._table_path(file_name)):
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(literal_path(self._table_path(file_name)))
 
     def store(self, csv: CsvRecords, keep_unusable: bool = False) -> list[Row]:
         """Store each file's kept rows in place of any earlier ones, and return one row of counts per file.
@@ -161,8 +156,6 @@ def load_required(
         [(*key, action, 0 if key in found else None) for key, action in actions.items()],
         columns(folder=TEXT, file_name=TEXT, action=TEXT, stored_rows=BIGINT),
     )
-    stored = stack(
-        tables.read(name).select(F.col(SOURCE_FOLDER).alias("folder"), F.lit(name).alias("file_name")) for name in names
-    )
+    stored = stack(tables.scan(name, []).select(SOURCE_FOLDER, F.lit(name)).toDF(*FILE) for name in names)
     report = outcomes.join(stored.groupBy(*FILE).count(), FILE, "left")
     return materialize(report.withColumn("stored_rows", F.col("stored_rows") + or_zero("count")).drop("count"))

@@ -2,19 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.calendar import as_instant
 from tallymart.schemas import DELIVERED_FILES, DIM_PRODUCT, FACT_SALES, INT, ITEMS, STAGING, TEXT, columns
 from tallymart.session import materialize
-from tallymart.sources.csv_lines import assemble_records, located_lines
-from tallymart.sources.csv_records import SOURCE_FOLDER, CsvRecords, table_name, typed
+from tallymart.sources.csv_records import SOURCE_FOLDER, table_name, typed
+from tallymart.sources.deliveries import CsvFile, read_csv_files
 from tallymart.sources.files import literal_path
 from tallymart.streaming.job import BatchwiseJob, StreamJob
 from tallymart.warehouse import dimensions, facts
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_MICROSECOND = timedelta(microseconds=1)
+
 
 class CsvIngest(BatchwiseJob):
     """Appends the typed rows of one kind of delivered file to a staging table, each file exactly once."""
@@ -27,13 +30,15 @@ class CsvIngest(BatchwiseJob):
         self.table = self._table(self.name, columns(columns(folder=TEXT), self.schema))
 
     def watch(self, landing_folder: str) -> DataFrame:
-        """The stream of lines of the job's file in every delivery folder that appears in ``landing_folder``."""
-        pattern = f"{literal_path(landing_folder)}/*/{self.file_name}"
-        return located_lines(self.spark.readStream.text(pattern, lineSep="\n"))
+        """The stream of the job's files, as path and length, in the deliveries that appear in ``landing_folder``."""
+        # Without recursive lookup, Spark lists a batch's files twice if one folder's name holds a glob character.
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
+        return reader.load(f"{literal_path(landing_folder)}/*/{self.file_name}").select("path", "length")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         def typed_rows() -> DataFrame:
-            csv = CsvRecords(materialize(assemble_records(batch)), header_no=1)
+            files = [CsvFile(*path.split("/")[-2:], path, length) for path, length in batch.collect()]
+            csv = read_csv_files(self.spark, files)
             text = csv.scan(self.file_name, self.schema.names).withColumnRenamed(SOURCE_FOLDER, "folder")
             return typed(text, self.schema)
 
@@ -119,16 +124,21 @@ class SalesFact(StreamJob):
         one_salt = F.pmod(F.hash(*items.columns), F.lit(self.salts))
         orders = orders.withColumns({"order_time": as_instant("received_at"), "order_salt": every_salt})
         items = items.withColumns({"item_time": as_instant("received_at"), "item_salt": one_salt})
-        order_time, gap = F.col("order_time"), F.expr(f"INTERVAL {self.max_gap // timedelta(seconds=1)} SECONDS")
         sold = facts.sales(
             orders.withWatermark("order_time", self.disorder),
             items.withWatermark("item_time", self.disorder),
             order_columns=["order_time", "order_salt"],
             item_columns=["item_time", "item_salt"],
-        ).where(
-            (F.col("order_salt") == F.col("item_salt")) & F.col("item_time").between(order_time - gap, order_time + gap)
-        )
+        ).where((F.col("order_salt") == F.col("item_salt")) & self._close_enough())
         return [self._launch_append(facts.fact_rows(sold), self.table)]
 
+    def _close_enough(self) -> Column:
+        # Spark evicts state by a range written with intervals, but adds their days in the session's zone, where a
+        # day may be an hour short. So the range is generous, and elapsed microseconds decide.
+        order_time, item_time = F.col("order_time"), F.col("item_time")
+        reach = F.lit(self.max_gap + timedelta(hours=2))
+        apart = F.abs(F.unix_micros(item_time) - F.unix_micros(order_time))
+        return item_time.between(order_time - reach, order_time + reach) & (apart <= self.max_gap // _MICROSECOND)
+
     def result(self) -> DataFrame:
         return self.table.read().drop(facts.PURCHASE_MONTH)

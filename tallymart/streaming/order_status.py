@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymart.defaults import DELAY_DAYS, OPEN_STATUSES
 from tallymart.functions.calendar import time_literal
 from tallymart.functions.measures import rounded_percent
-from tallymart.operators.keys import first_per_key, lookup
+from tallymart.operators.joins import broadcast_if_small, prefilter
+from tallymart.operators.keys import first_per_key
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.schemas import BIGINT, FLAG, TEXT, TIME, columns
 from tallymart.session import materialize
@@ -44,12 +45,12 @@ class StatusBoard(BatchwiseJob):
 
     def _moves_in(self, batch: DataFrame) -> DataFrame:
         version = F.struct("changed_at", "update_no")
-        news = latest_updates(batch)
-        known = latest_updates(self.moves.read().join(news, "order_id", "left_semi")).select(
+        known = latest_updates(prefilter(self.moves.read(), batch, "order_id")).select(
             "order_id", version.alias("version_before"), F.col("order_status").alias("status_before")
         )
         return (
-            news.join(known, "order_id", "left")
+            latest_updates(batch)
+            .join(known, "order_id", "left")
             .withColumn("was_known", F.col("version_before").isNotNull())
             .where(~F.col("was_known") | (version > F.col("version_before")))
         )
@@ -106,10 +107,10 @@ class StallAlerts(BatchwiseJob):
         clocks = updates.agg(F.max(F.when(~is_new, changed_at)), F.max(changed_at)).first()
         before, now = (time_literal(clock) if clock else F.lit(None).cast(TIME) for clock in clocks)
         ran_out = (changed_at + F.lit(self.patience)).between(before, now)
-        orders = materialize(updates.where(is_new | ran_out).select("order_id").distinct())
+        orders = broadcast_if_small(materialize(updates.where(is_new | ran_out).select("order_id").distinct()))
 
-        due = stalled_updates(lookup(updates, orders, "order_id", "left_semi"), now, self.patience)
-        standing = self._standing(lookup(self.events.read_with_load_no(), orders, "order_id", "left_semi"))
+        due = stalled_updates(updates.join(orders, "order_id", "left_semi"), now, self.patience)
+        standing = self._standing(self.events.read_with_load_no().join(orders, "order_id", "left_semi"))
         alert = F.struct(*ALERT.names)
         new, old = F.col("new"), F.col("old")
         event = F.when(old.isNull(), "raised").when(new.isNull(), "withdrawn").when(new != old, "resolved")

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.defaults import WINDOW_DAYS
 from tallymart.functions.calendar import hour_start
 from tallymart.functions.measures import money_sum
-from tallymart.operators.keys import lookup, top_per_key
+from tallymart.operators.joins import lookup_few, prefilter
+from tallymart.operators.keys import top_per_key
 from tallymart.schemas import BIGINT, DATE, STAGING, TEXT, TIME, TOTAL, columns
 from tallymart.session import materialize
 from tallymart.streaming.job import BatchwiseJob, RunningTotals, StreamJob
@@ -30,7 +31,7 @@ class DailyRevenue(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         order_days = materialize(
-            facts.sales(self.orders, batch)
+            facts.sales(prefilter(self.orders, batch, "order_id"), batch)
             .groupBy("order_id", "full_date")
             .agg(F.count("*").alias("units"), money_sum().alias("daily_revenue"))
         )
@@ -65,8 +66,9 @@ class TrailingCategories(BatchwiseJob):
         self.units = RunningTotals(spark, location, self.name, schema, ["as_of", "category_name"])
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        sold = facts.sales(prefilter(self.orders, batch, "order_id"), batch)
         daily = (
-            lookup(facts.sales(self.orders, batch), self.categories, "product_key", "inner")
+            lookup_few(sold.select("full_date", "product_key"), self.categories, "product_key", "inner")
             .groupBy("full_date", "category_name")
             .agg(F.count("*").alias("units_sold_this_week"))
         )

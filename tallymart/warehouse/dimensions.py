@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions import calendar
-from tallymart.operators.keys import first_per_key, lookup
+from tallymart.operators.joins import lookup
+from tallymart.operators.keys import lowest_per_key
 from tallymart.schemas import DIM_CUSTOMER, DIM_PRODUCT
 
 
@@ -36,13 +37,13 @@ def dim_date(orders: DataFrame, week_mode: str = "monday") -> DataFrame:
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """One row per customer account. The buyer behind one or more accounts is ``customer_unique_id``."""
-    first_rows = first_per_key(customers, "customer_id", ["row_no"])
+    first_rows = lowest_per_key(customers, "customer_id", "row_no")
     return first_rows.withColumnRenamed("customer_id", "customer_key").select(*DIM_CUSTOMER.names)
 
 
 def product_rows(products: DataFrame) -> DataFrame:
     """One row per product under the dimension's column names, not yet translated."""
-    return first_per_key(products, "product_id", ["row_no"]).withColumnsRenamed(
+    return lowest_per_key(products, "product_id", "row_no").withColumnsRenamed(
         {
             "product_id": "product_key",
             "product_category_name": "category_name",
@@ -70,4 +71,4 @@ def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
 
 def seller_rows(sellers: DataFrame) -> DataFrame:
     """One row per seller. Sellers are not part of the stored star."""
-    return first_per_key(sellers, "seller_id", ["row_no"]).select("seller_id", "seller_city", "seller_state")
+    return lowest_per_key(sellers, "seller_id", "row_no").select("seller_id", "seller_city", "seller_state")

@@ -18,14 +18,10 @@ PURCHASE_MONTH = "purchase_month"
 
 
 def sales(
-    orders: DataFrame,
-    items: DataFrame,
-    period: Period = ALL_TIME,
-    order_columns: Sequence[str] = (),
-    item_columns: Sequence[str] = (),
+    orders: DataFrame, items: DataFrame, order_columns: Sequence[str] = (), item_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """The sales purchased in ``period``, with any further columns of either side carried along."""
-    dated_orders = orders.where(period.contains(F.col("order_purchase_timestamp"))).select(
+    """One row per sale, with any further columns of either side carried along."""
+    dated_orders = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
         "order_id",
         "order_status",
         F.col("customer_id").alias("customer_key"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.calendar import Period, month_key
 from tallymart.functions.measures import or_zero
 from tallymart.operators.frames import stack
+from tallymart.operators.joins import prefilter
 from tallymart.session import run_concurrently
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import LOAD_NO
@@ -39,11 +40,13 @@ def new_sales(staging: Staging, batch: Batch) -> DataFrame:
 
     An order or item without a partner waits in staging, where a later batch finds it.
     """
-    arrived = staging.arrivals(batch.since, batch.before)
-    sold = facts.sales(arrived.orders, staging.arrivals(before=batch.before).items)
+    so_far = staging.arrivals(before=batch.before)
     if batch.since is None:
-        return sold
-    return sold.unionByName(facts.sales(staging.arrivals(before=batch.since).orders, arrived.items))
+        return facts.sales(so_far.orders, so_far.items)
+    new, old = so_far.arrivals(since=batch.since), so_far.arrivals(before=batch.since)
+    of_new_orders = facts.sales(new.orders, prefilter(so_far.items, new.orders, "order_id"))
+    of_late_items = facts.sales(prefilter(old.orders, new.items, "order_id"), new.items)
+    return of_new_orders.unionByName(of_late_items)
 
 
 def next_fact_id(warehouse: Warehouse) -> int:
@@ -56,12 +59,12 @@ def append_sales(warehouse: Warehouse, sold: DataFrame, load_no: int) -> None:
     warehouse.fact_table.append(load_no, lambda: facts.numbered_fact_rows(sold, next_fact_id(warehouse)))
 
 
-def load_batch(warehouse: Warehouse, staging: Staging, batch: Batch) -> None:
+def load_batch(warehouse: Warehouse, staging: Staging, batch: Batch, week_mode: str = "monday") -> None:
     """Add the batch's unseen dimension keys and then its sales. Stored rows never change.
 
     Each table takes a given batch number only once, so a batch can be repeated or resumed after a stop.
     """
-    arrived = StagedStar(staging.arrivals(batch.since, batch.before))
+    arrived = StagedStar(staging.arrivals(batch.since, batch.before), week_mode)
     steps = [partial(warehouse.tables[name].insert_absent, batch.number, arrived.table(name)) for name in DIMENSIONS]
     run_concurrently(warehouse.spark, call, steps)
     append_sales(warehouse, new_sales(staging, batch), batch.number)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.calendar import date_key, month_key
 from tallymart.functions.measures import or_zero
-from tallymart.operators.keys import first_per_key, lookup
+from tallymart.operators.joins import broadcast_if_small, lookup, prefilter
+from tallymart.operators.keys import first_per_key
 from tallymart.schemas import BIGINT, INT, ORDERS, TEXT, TIME, columns
 from tallymart.session import materialize
 from tallymart.sources.tables import StoredTable
@@ -52,7 +53,7 @@ def upsert_orders(table: StoredTable, updates: DataFrame) -> None:
     """
     stored = table.read_for_rewrite()
     version = F.struct("changed_at", "update_no")
-    known = stored.join(updates, "order_id", "left_semi").select(
+    known = prefilter(stored, updates, "order_id").select(
         "order_id", "action", PURCHASE_MONTH, version.alias("applied")
     )
     changes = materialize(
@@ -64,7 +65,8 @@ def upsert_orders(table: StoredTable, updates: DataFrame) -> None:
         .select(*CURRENT_ORDERS.names)
     )
     if months := purchase_months(changes):
-        untouched = stored.where(F.col(PURCHASE_MONTH).isin(months)).join(changes, "order_id", "left_anti")
+        changed_ids = broadcast_if_small(changes.select("order_id"))
+        untouched = stored.where(F.col(PURCHASE_MONTH).isin(months)).join(changed_ids, "order_id", "left_anti")
         table.rewrite_partitions(untouched.unionByName(changes, allowMissingColumns=True))
 
 
@@ -77,13 +79,15 @@ def merge_fact_status(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     fact = warehouse.fact_table.read_for_rewrite()
     state = F.struct("order_status", "delivered_date_key")
     news = latest_updates(updates).withColumn("delivered_date_key", date_key("order_delivered_customer_date"))
+    news = news.select("order_id", state.alias("new_state"))
     changes = materialize(
-        lookup(fact, news.select("order_id", state.alias("new_state")), "order_id", "inner")
+        lookup(prefilter(fact, updates, "order_id"), news, "order_id", "inner")
         .where(state != F.col("new_state"))
         .select("fact_id", PURCHASE_MONTH, "new_state")
     )
     if months := purchase_months(changes):
-        touched = fact.where(F.col(PURCHASE_MONTH).isin(months)).join(changes.drop(PURCHASE_MONTH), "fact_id", "left")
+        new_states = broadcast_if_small(changes.drop(PURCHASE_MONTH))
+        touched = fact.where(F.col(PURCHASE_MONTH).isin(months)).join(new_states, "fact_id", "left")
         merged = F.coalesce("new_state", state)
         warehouse.fact_table.rewrite_partitions(
             touched.withColumns({name: merged[name] for name in ("order_status", "delivered_date_key")})

@@ -1,10 +1,13 @@
 """The star schema as reports see it: derived from staging on the fly, or read from a stored warehouse."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymart.functions.calendar import ALL_TIME, Period
+from tallymart.operators.joins import prefilter
 from tallymart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, INT, columns
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import StoredTable
@@ -35,11 +38,12 @@ class Star(ABC):
         """One row per sale. ``fact_id`` is handed out when the fact is stored, so only a stored fact has it."""
 
     @abstractmethod
-    def sales(self, period: Period = ALL_TIME) -> DataFrame:
-        """The sales purchased in ``period``, with ``full_date`` and ``delivered_date`` in place of date keys.
+    def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
+        """The sales purchased in ``period``, of orders in one of ``statuses`` if any are given.
 
-        The period is applied at the scan. Calendar attributes follow from the date, and every sale's date is in
-        the date dimension, so reports derive them instead of joining it.
+        They have ``full_date`` and ``delivered_date`` in place of date keys, and both filters reach the scan.
+        Calendar attributes follow from the date, and every sale's date is in the date dimension, so reports derive
+        them instead of joining it.
         """
 
     def table(self, name: str) -> DataFrame:
@@ -76,8 +80,11 @@ class StagedStar(Star):
     def fact_sales(self) -> DataFrame:
         return facts.fact_rows(self.sales()).drop(facts.PURCHASE_MONTH)
 
-    def sales(self, period: Period = ALL_TIME) -> DataFrame:
-        return facts.sales(self.staging.orders, self.staging.items, period)
+    def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
+        orders = _in_statuses(self.staging.orders, statuses).where(period.contains(F.col("order_purchase_timestamp")))
+        # Items have no date or status of their own, so only the chosen orders' ids can narrow them.
+        items = self.staging.items
+        return facts.sales(orders, prefilter(items, orders, "order_id") if period.first or statuses else items)
 
     def product_categories(self) -> DataFrame:
         return dimensions.product_rows(self.staging.products).select("product_key", "category_name")
@@ -111,5 +118,9 @@ class Warehouse(Star):
     def fact_sales(self) -> DataFrame:
         return self.fact_table.read().drop(facts.PURCHASE_MONTH)
 
-    def sales(self, period: Period = ALL_TIME) -> DataFrame:
-        return facts.stored_sales(self.fact_table.read(), period)
+    def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
+        return facts.stored_sales(_in_statuses(self.fact_table.read(), statuses), period)
+
+
+def _in_statuses(rows: DataFrame, statuses: Sequence[str] | None) -> DataFrame:
+    return rows if statuses is None else rows.where(F.col("order_status").isin(list(statuses)))

@@ -2,9 +2,11 @@
 
 import csv
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymart import Staging
+from tallymart.definitions import with_shared_relations
 from tallymart.operators.frames import local_frame
 from tallymart.schemas import STAGING
 
@@ -26,6 +29,25 @@ _PARSERS = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Make the given call of a function or method raise :class:`Stopped` instead of running."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stopping)
+        yield
+
+
 def data_dir(name: str) -> str:
     """One folder of sample tables, such as 'sf0.01'."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -78,6 +100,11 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(folder: str, statement: str) -> list[tuple]:
+    """DuckDB's answer to a statement over the tables of ``folder`` and the shared relations."""
+    return database(folder).sql(with_shared_relations(statement)).fetchall()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered: bool = False) -> None:
     """Compare rows as multisets, or in order. Only floats may differ, and only by rounding."""
     actual, expected = [tuple(row) for row in actual], [tuple(row) for row in expected]
