@@ -18,16 +18,33 @@ from tallymart.plans.csv_warehouse import build_warehouse_from_csv
 from tallymart.plans.daily_monitor import run_daily_monitor
 from tallymart.plans.quarterly_chart import run_quarterly_chart
 from tallymart.plans.sales_reports import ReportDates, run_sales_reports
-from tallymart.schemas import ORDER_UPDATES
+from tallymart.schemas import DELIVERED_FILES, ORDER_UPDATES, STAGING
 from tallymart.session import build_session
 from tallymart.sources.staging import Staging, read_table
 from tallymart.sources.tables import store
 from tallymart.sources.text_tables import load_folders
+from tallymart.streaming.job import read_inbox
+from tallymart.streaming.loads import CsvIngest, ItemDedup, ProductDimension, SalesFact
+from tallymart.streaming.order_status import StallAlerts, StatusBoard
+from tallymart.streaming.totals import DailyRevenue, HourlyOrders, TrailingCategories
 from tallymart.warehouse import incremental
 from tallymart.warehouse.merges import merge_fact_status
 from tallymart.warehouse.refresh import refresh, verify
 from tallymart.warehouse.star import StagedStar, Warehouse
 
+# Each streaming job, the staging tables that it reads as they stand, and the feeds that it reads as streams.
+_STREAMS = {
+    "dim-product": (ProductDimension, ["stg_translation"], ["stg_products"]),
+    "fact-sales": (SalesFact, [], ["stg_orders", "stg_items"]),
+    "item-dedup": (ItemDedup, [], ["stg_items"]),
+    "daily-revenue": (DailyRevenue, ["stg_orders"], ["stg_items"]),
+    "trailing-categories": (TrailingCategories, ["stg_orders", "stg_products"], ["stg_items"]),
+    "hourly-orders": (HourlyOrders, [], ["stg_orders"]),
+    "status-board": (StatusBoard, [], ["order_updates"]),
+    "stall-alerts": (StallAlerts, [], ["order_updates"]),
+}
+_FEEDS = {**STAGING, "order_updates": ORDER_UPDATES}
+
 
 def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.show, truncate=False)
@@ -112,6 +129,23 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _show(store(result, args.output, args.name) if args.output else result, args)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that have landed, or with --interval keep it running."""
+    make_job, static_tables, feeds = _STREAMS[args.job]
+    if static_tables and not args.staging:
+        raise SystemExit(f"{args.job} needs --staging for {', '.join(static_tables)}.")
+    staging = Staging.from_parquet(spark, args.staging)
+    job = make_job(spark, args.output, *map(staging.table, static_tables), interval=args.interval)
+    job.run(*[read_inbox(spark, f"{args.inbox}/{name}", _FEEDS[name]) for name in feeds])
+    _show(job.result(), args)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Append newly delivered files of one kind to a typed table, or with --interval keep doing so."""
+    job = CsvIngest(spark, args.output, args.file, args.interval)
+    job.run(job.watch(args.inbox))
+
+
 def _statement(text: str) -> str:
     return Path(text).read_text("utf-8") if text.endswith(".sql") else text
 
@@ -132,6 +166,9 @@ _ARGUMENTS = {
     "--number": dict(type=int, help="the batch's number; each is loaded only once"),
     "--since": dict(type=datetime.fromisoformat, help="start of the batch, included"),
     "--before": dict(type=datetime.fromisoformat, help="end of the batch, not included"),
+    "--inbox": dict(help="folder in which deliveries land, or which has one subfolder of Parquet files per feed"),
+    "--file": dict(choices=list(DELIVERED_FILES), default="orders.csv"),
+    "--interval": dict(help="time between micro-batches, like '1 minute'"),
 }
 
 
@@ -157,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     command("merge-updates", _merge_updates, ["--staging", "--warehouse"])
     command("reports", _reports, ["--staging", "--output"], ["--as-of", "--year", "--month", "--day"])
     command("sql", _sql, ["--sql"], ["--staging", "--warehouse", "--param", "--on-error"])
+    command("ingest", _ingest, ["--inbox", "--output"], ["--file", "--interval"])
+    stream = command("stream", _stream, ["--inbox", "--output"], ["--staging", "--interval"])
+    stream.add_argument("job", choices=list(_STREAMS))
     query = command("query", _query, ["--staging"], ["--output"])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     return parser

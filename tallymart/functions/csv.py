@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_RECORD = rf"(?!\z)(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
 
-def split_records(text: Column) -> Column:
+def all_records(text: Column) -> Column:
     """The records in the text of a whole file. Each ends at a line feed outside quotes, or at the end."""
-    record = rf"(?!\z)(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
-    return F.regexp_extract_all(text, F.lit(record))
+    return F.regexp_extract_all(text, F.lit(_RECORD))
+
+
+def first_record(text: Column) -> Column:
+    """The first of :func:`all_records`, found without matching the others."""
+    return F.regexp_extract(text, _RECORD, 1)
 
 
 def raw_fields(record: Column) -> Column:
@@ -32,7 +37,8 @@ def raw_fields(record: Column) -> Column:
 
 def field_value(raw_field: Column) -> Column:
     """A raw field without its quoting; null if it is empty."""
-    unquoted = F.replace(F.regexp_replace(raw_field, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
+    inside = raw_field.substr(F.lit(2), F.length(raw_field) - 1 - raw_field.endswith('"').cast("int"))
+    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(raw_field.isin("", '""'), None).when(raw_field.startswith('"'), unquoted).otherwise(raw_field)
 
 

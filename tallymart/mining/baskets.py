@@ -122,14 +122,19 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
     baskets, and receives all that those baskets hold, less what it put in itself.
     """
     baskets = Baskets.of(items)
-    members = baskets.shared().select("order_id", "product_key")
-    nodes = baskets.products.where(F.col("copurchases") > 0).select("product_key", "shared_orders", "copurchases")
+    # The iterations shuffle numbers instead of text ids. Read off a checkpoint, these are the same in every pass.
+    number = F.monotonically_increasing_id()
+    nodes = baskets.products.where(F.col("copurchases") > 0).withColumn("node", number)
+    orders = materialize(baskets.shared().select("order_id").distinct()).withColumn("basket", number)
+    members = lookup(lookup(baskets.shared(), orders, "order_id"), nodes, "product_key")
+    members = materialize(members.select("basket", "node"))
+
     uniform = 1 / max(nodes.count(), 1)
-    ranks = nodes.withColumn("score", F.lit(uniform))
+    ranks = nodes.select("node", "shared_orders", "copurchases", F.lit(uniform).alias("score"))
     share = F.col("score") / F.col("copurchases")
+    score = (1 - damping) * uniform + damping * (F.col("taken") - F.col("shared_orders") * share)
     for _ in range(iterations):
-        pots = members.join(ranks, "product_key").groupBy("order_id").agg(F.sum(share).alias("pot"))
-        takings = lookup(members, pots, "order_id", "inner").groupBy("product_key").agg(F.sum("pot").alias("taken"))
-        score = (1 - damping) * uniform + damping * (F.col("taken") - F.col("shared_orders") * share)
-        ranks = materialize(ranks.join(takings, "product_key").withColumn("score", score).drop("taken"))
-    return neighbour_counts(baskets).join(ranks.select("product_key", "score"), "product_key")
+        pots = lookup(members, ranks, "node", "inner").groupBy("basket").agg(F.sum(share).alias("pot"))
+        takings = lookup(members, pots, "basket", "inner").groupBy("node").agg(F.sum("pot").alias("taken"))
+        ranks = materialize(ranks.join(takings, "node").withColumn("score", score).drop("taken"))
+    return neighbour_counts(baskets).join(nodes.join(ranks, "node").select("product_key", "score"), "product_key")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.defaults import AS_OF, DELAY_DAYS
 from tallymart.functions.calendar import time_literal, weekday_name
-from tallymart.models.shipping import feature_stages, with_parcel_facts
+from tallymart.models.shipping import feature_stages, is_local, with_destination, with_origin_and_weight
 from tallymart.operators.frames import local_frame
 from tallymart.reports.logistics import delivery_days
 from tallymart.schemas import INT, columns
@@ -24,21 +24,25 @@ NUMERIC = ("local_share", "remote_share", "all_local", "log_kg")
 def order_inputs(staging: Staging, delay_days: int = DELAY_DAYS) -> DataFrame:
     """One row per dated order that occurs only once: what was known when it was placed, and ``is_delayed``."""
     kept = ["customer_id", "order_purchase_timestamp", "order_delivered_customer_date"]
-    orders = materialize(
+    single_orders = (
         staging.orders.groupBy("order_id")
         .agg(F.count("*").alias("copies"), *[F.max(name).alias(name) for name in kept])
         .where(F.col("copies") == 1)
         .dropna(subset=["order_id", "order_purchase_timestamp"])
     )
-    items = orders.join(staging.items.select("order_id", "product_id", "seller_id"), "order_id", "left")
-    is_local = F.col("is_local")
+    shipments = (
+        with_origin_and_weight(staging.items.select("order_id", "product_id", "seller_id"), staging)
+        .groupBy("order_id", "seller_state")
+        .agg(F.sum("billed_kg").alias("billed_kg"))
+    )
     return (
-        with_parcel_facts(items, staging)
+        with_destination(single_orders, staging)
+        .join(shipments, "order_id", "left")
         .groupBy("order_id", "customer_state", "order_purchase_timestamp", "order_delivered_customer_date")
         .agg(
-            F.avg(is_local.cast("double")).alias("local_share"),
-            F.avg((~is_local).cast("double")).alias("remote_share"),
-            F.min(is_local.cast("double")).alias("all_local"),
+            F.avg(is_local().cast("double")).alias("local_share"),
+            F.avg((~is_local()).cast("double")).alias("remote_share"),
+            F.min(is_local().cast("double")).alias("all_local"),
             F.log1p(F.sum("billed_kg")).alias("log_kg"),
         )
         .withColumns({"weekday": weekday_name("order_purchase_timestamp"), "is_delayed": delivery_days() > delay_days})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.defaults import LOAD_CUTOFF
 from tallymart.functions.measures import or_zero
-from tallymart.models.shipping import feature_stages, with_parcel_facts
+from tallymart.models.shipping import feature_stages, is_local, with_destination, with_origin_and_weight
 from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 from tallymart.sources.staging import Staging, received
@@ -27,6 +27,7 @@ def impute_freight(staging: Staging, cutoff: datetime = LOAD_CUTOFF) -> DataFram
     Tariffs multiply a price per weight by a factor for the route, so the model is linear in log freight.
     """
     customers = staging.orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    destinations = with_destination(customers, staging).select("order_id", "customer_state")
     log_kg = or_zero(F.log1p("billed_kg"))
     inputs = {
         "log_kg": log_kg,
@@ -35,8 +36,8 @@ def impute_freight(staging: Staging, cutoff: datetime = LOAD_CUTOFF) -> DataFram
     }
     shown = ["order_id", "item_no", "product_id", "freight_value"]
     items = materialize(
-        with_parcel_facts(lookup(staging.items, customers, "order_id"), staging)
-        .withColumns(inputs)
+        with_origin_and_weight(lookup(staging.items, destinations, "order_id"), staging)
+        .withColumns({**inputs, "is_local": is_local()})
         .withColumn("trains", received(before=cutoff) & F.col("freight_value").isNotNull())
         .select(*shown, "customer_state", "is_local", *inputs, "trains")
     )

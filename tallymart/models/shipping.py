@@ -4,11 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
-from tallymart.schemas import LOAD_STAMPS
 from tallymart.sources.staging import Staging
 from tallymart.warehouse import dimensions
 
@@ -19,23 +18,26 @@ CM3_PER_BILLED_KG = 6000
 HASH_SLOTS = 512
 
 
-def with_parcel_facts(items: DataFrame, staging: Staging) -> DataFrame:
-    """Add ``customer_state``, ``billed_kg`` and ``is_local`` to items that carry their order's ``customer_id``.
+def with_destination(orders: DataFrame, staging: Staging) -> DataFrame:
+    """Add the ``customer_state`` of each row's ``customer_id``; null where not known."""
+    customers = dimensions.dim_customer(staging.customers).withColumnRenamed("customer_key", "customer_id")
+    return lookup(orders, customers.select("customer_id", "customer_state"), "customer_id")
 
-    ``is_local`` tells whether seller and customer are in one state. All three are null where not known.
-    """
-    rows = items.withColumns({"customer_key": F.col("customer_id"), "product_key": F.col("product_id")})
-    rows = lookup(rows, dimensions.dim_customer(staging.customers), "customer_key")
-    rows = lookup(rows, dimensions.product_rows(staging.products).drop(*LOAD_STAMPS), "product_key")
-    rows = lookup(rows, dimensions.seller_rows(staging.sellers), "seller_id")
+
+def with_origin_and_weight(items: DataFrame, staging: Staging) -> DataFrame:
+    """Add each item's ``seller_state`` and ``billed_kg``; null where not known."""
     volume = F.col("length_cm").cast("double") * F.col("height_cm") * F.col("width_cm")
     billed_kg = F.greatest(F.col("weight_g") / 1000, volume / CM3_PER_BILLED_KG)
-    return rows.select(
-        *items.columns,
-        "customer_state",
-        F.when(billed_kg > 0, billed_kg).alias("billed_kg"),
-        (F.col("customer_state") == F.col("seller_state")).alias("is_local"),
+    weights = dimensions.product_rows(staging.products).select(
+        F.col("product_key").alias("product_id"), F.when(billed_kg > 0, billed_kg).alias("billed_kg")
     )
+    sellers = dimensions.seller_rows(staging.sellers).select("seller_id", "seller_state")
+    return lookup(lookup(items, weights, "product_id"), sellers, "seller_id")
+
+
+def is_local() -> Column:
+    """Whether seller and customer are in one state."""
+    return F.col("customer_state") == F.col("seller_state")
 
 
 def feature_stages(categorical: Sequence[str], numeric: Sequence[str]) -> list[Transformer]:

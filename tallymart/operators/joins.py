@@ -40,13 +40,13 @@ def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one value of the text column ``key`` may dominate, to one row per key.
+    """Join ``rows``, in which one value of ``key`` may dominate, to one row per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A dimension that was
     just reduced by ``key`` is already partitioned by it and would skip that shuffle, leaving the hot key to one
     task. Rebuilding the key as an expression hides the partitioning. Small dimensions are still broadcast.
     """
-    return rows.join(dimension.withColumn(key, F.concat(key, F.lit(""))), key, how)
+    return rows.join(dimension.withColumn(key, F.greatest(key, key)), key, how)
 
 
 def lookup_few(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:

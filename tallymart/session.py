@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     FORCE_SKEW_SPLIT: "true",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key from the above.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python line of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run of all reports generates several hundred classes; the default cache of 100 would compile them again.

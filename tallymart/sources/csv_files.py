@@ -9,7 +9,7 @@ finds the lines that belong together.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.functions.csv import ends_inside_quotes, has_unpaired_quote, split_records
+from tallymart.functions.csv import all_records, ends_inside_quotes, first_record, has_unpaired_quote
 from tallymart.schemas import CSV_RECORDS
 
 # A quote that is never closed would pull the rest of its file into one record. Lines this far from the opening
@@ -17,10 +17,12 @@ from tallymart.schemas import CSV_RECORDS
 MAX_RECORD_LINES = 100_000
 
 
-def records_of_files(texts: DataFrame) -> DataFrame:
+def records_of_files(texts: DataFrame, headers_only: bool = False) -> DataFrame:
     """The records of a text source that was read with one row per file. Nothing is shuffled."""
-    files = texts.select(*_folder_and_name(F.col("_metadata.file_path")), "value")
-    records = files.select("folder", "file_name", F.posexplode(split_records(F.col("value"))))
+    text = F.col("value")
+    found = F.array(first_record(text)) if headers_only else all_records(text)
+    files = texts.select(*_folder_and_name(F.col("_metadata.file_path")), text)
+    records = files.select("folder", "file_name", F.posexplode(found))
     return records.withColumn("pos", F.col("pos").cast("bigint") + 1).toDF(*CSV_RECORDS.names)
 
 

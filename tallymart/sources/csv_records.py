@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallymart.functions import csv
 from tallymart.functions.conversion import INTEGER, PLAIN_DECIMAL, convert
+from tallymart.operators.frames import quoted
 from tallymart.operators.joins import fits_broadcast
 from tallymart.operators.keys import top_per_key
 from tallymart.session import materialize
@@ -29,20 +30,18 @@ def table_name(file_name: str) -> str:
 
 def typed(text: DataFrame, schema: StructType) -> DataFrame:
     """Convert the text columns that ``schema`` declares; ``bad_fields`` counts the values that became null."""
-    values = {field.name: convert(F.col(field.name), field.dataType) for field in schema}
-    lost = [(F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in values.items()]
+    values = {field.name: convert(F.col(quoted(field.name)), field.dataType) for field in schema}
+    lost = [(F.isnotnull(quoted(name)) & value.isNull()).cast("int") for name, value in values.items()]
     return text.withColumns({**values, "bad_fields": sum(lost, F.lit(0))})
 
 
 class CsvRecords:
     """Any number of CSV files, held as rows of ``folder``, ``file_name``, ``record_no`` and ``raw_text``."""
 
-    def __init__(self, records: DataFrame, header_no: int | None = None):
-        """A file's header is its lowest record. If all have the same number, passing it saves a search."""
-        if header_no is None:
+    def __init__(self, records: DataFrame, first_records: DataFrame | None = None):
+        """A file's header is its first record. A caller that has those at hand saves the search for them."""
+        if first_records is None:
             first_records = top_per_key(records, FILE, ["record_no"], 1)
-        else:
-            first_records = records.where(F.col("record_no") == header_no)
         names = F.col("names")
         self.records = records
         self.headers = materialize(
@@ -114,6 +113,27 @@ class CsvRecords:
         schemas = declared.join(observed, [*FILE, "position"], "left")
         return schemas.fillna({"filled_values": 0, "inferred_type": "text"})
 
+    def scan_inferred(self, file_name: str) -> DataFrame:
+        """All columns of the files called ``file_name``, for when no schema is declared, and each row's source.
+
+        A column is a bigint or a double if all its values in all those files are. Leading zeros are then lost,
+        and ``bad_fields`` counts integers too large for a bigint.
+        """
+        found = (
+            self.infer_schemas()
+            .where(F.col("file_name") == file_name)
+            .join(self.headers.where("usable"), FILE, "left_semi")
+            .groupBy("column_name")
+            .agg(
+                F.min(F.struct("folder", "position")).alias("first_seen"),
+                F.collect_set(F.when(F.col("filled_values") > 0, F.col("inferred_type"))).alias("types"),
+            )
+        )
+        schema = StructType()
+        for name, _, types in sorted(found.collect(), key=lambda column: column.first_seen):
+            schema.add(name, "string" if not types or "text" in types else "double" if "real" in types else "long")
+        return typed(self.scan(file_name, schema.names), schema)
+
     def _body(self, headers: DataFrame) -> DataFrame:
         """The records after the given headers, split into fields and joined to their header."""
         headers = headers.withColumn("fields_expected", F.size("names"))

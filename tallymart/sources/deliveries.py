@@ -63,17 +63,19 @@ def find_csv_files(spark: SparkSession, folders: Sequence[str], names: Collectio
 
 def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], split_above: int = SPLIT_ABOVE_BYTES) -> CsvRecords:
     """Read UTF-8 files. Each one of more than ``split_above`` bytes is spread over several tasks."""
-    parts = [local_frame(spark, [], CSV_RECORDS)]
-    if small := [literal_path(file.path) for file in files if file.size <= split_above]:
-        parts.append(records_of_files(spark.read.text(small, wholetext=True)))
-    large = defaultdict(list)
+    small, large = [], defaultdict(list)
     for file in files:
-        if file.size > split_above:
-            large[file.file_name].append(literal_path(file.path))
-    for file_name, paths in large.items():
-        # Stating the name as a constant lets a scan of one table skip the records of all others.
-        parts.append(_read_in_splits(spark, paths).withColumn("file_name", F.lit(file_name)))
-    return CsvRecords(stack(parts), header_no=1)
+        (large[file.file_name] if file.size > split_above else small).append(literal_path(file.path))
+
+    # Stating the name as a constant lets a scan of one table skip the records of all others.
+    parts = [_read_in_splits(spark, paths).withColumn("file_name", F.lit(name)) for name, paths in large.items()]
+    records = stack([local_frame(spark, [], CSV_RECORDS), *parts])
+    headers = records.where(F.col("record_no") == 1)
+    if small:
+        texts = spark.read.text(small, wholetext=True)
+        records = records.union(records_of_files(texts))
+        headers = headers.union(records_of_files(texts, headers_only=True))
+    return CsvRecords(records, headers)
 
 
 def _read_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.schemas import CSV_RECORDS
-from tallymart.sources.csv_records import CsvRecords
+from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_RECORD, CsvRecords
 from tallymart.sources.staging import read_table
 
 
@@ -21,3 +21,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that loading discards because their field count differs from the header's."""
     return _archive(spark, data_dir).ragged_records()
+
+
+def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered products, read without a declared schema in the types that their values suggest."""
+    products = _archive(spark, data_dir).scan_inferred("products.csv")
+    return products.withColumnsRenamed({SOURCE_FOLDER: "folder", SOURCE_RECORD: "record_no"})

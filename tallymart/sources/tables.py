@@ -19,18 +19,23 @@ from tallymart.sources.files import Files, literal_path
 LOAD_NO = "load_no"
 
 
+def table_path(location: str, name: str) -> str:
+    """A table's own folder. It always lies below ``location``, so replacing a table touches nothing else."""
+    if not name.isidentifier() or name.startswith("_"):
+        raise ValueError(f"{name!r} is not a table name.")
+    return f"{location.rstrip('/')}/{name}"
+
+
 class StoredTable:
     """The table ``name`` inside ``location``, with declared columns and at most one partition column."""
 
     def __init__(
         self, spark: SparkSession, location: str, name: str, schema: StructType, partition_by: str | None = None
     ):
-        if not name.isidentifier() or name.startswith("_"):
-            raise ValueError(f"{name!r} is not a table name.")
         split_skewed_joins(spark)
         self.spark = spark
         self.name = name
-        self.path = f"{location.rstrip('/')}/{name}"
+        self.path = table_path(location, name)
         self.schema = schema
         self.partition_by = partition_by
         self._files = Files(spark)
@@ -129,7 +134,7 @@ def store(rows: DataFrame, location: str, name: str) -> DataFrame:
 def export_csv(rows: DataFrame, location: str, name: str) -> None:
     """Write ``rows`` to the folder ``name`` as CSV with a header, in the dialect of the deliveries."""
     rows.write.csv(
-        f"{location.rstrip('/')}/{name}",
+        table_path(location, name),
         mode="overwrite",
         header=True,
         escape='"',

@@ -5,26 +5,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymart.session import session_settings
 from tallymart.sources.tables import StoredTable
 
 # Used unless the session says otherwise. State lives on disk rather than on the heap, so it can grow with the
-# data. No job here emits anything when only the watermark moves, so batches without data are not needed.
+# data, and its rows are not counted, which would cost a read per write. No job here emits anything when only the
+# watermark moves, so batches without data are not needed.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that picks up every file that lands, once.
+
+    By default Spark ignores a file that keeps a modification time of over a week ago, and without recursive lookup
+    it lists a batch's files twice if one of their folders has a glob character in its name.
+    """
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
     """A stream of the rows of the Parquet files that land anywhere under ``folder``, oldest file first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = file_stream_reader(spark).schema(schema)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return reader.parquet(folder)

@@ -12,7 +12,7 @@ from tallymart.session import materialize
 from tallymart.sources.csv_records import SOURCE_FOLDER, table_name, typed
 from tallymart.sources.deliveries import CsvFile, read_csv_files
 from tallymart.sources.files import literal_path
-from tallymart.streaming.job import BatchwiseJob, StreamJob
+from tallymart.streaming.job import BatchwiseJob, StreamJob, file_stream_reader
 from tallymart.warehouse import dimensions, facts
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,8 +31,7 @@ class CsvIngest(BatchwiseJob):
 
     def watch(self, landing_folder: str) -> DataFrame:
         """The stream of the job's files, as path and length, in the deliveries that appear in ``landing_folder``."""
-        # Without recursive lookup, Spark lists a batch's files twice if one folder's name holds a glob character.
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING).option("recursiveFileLookup", True)
+        reader = file_stream_reader(self.spark).format("binaryFile").schema(_FILE_LISTING)
         return reader.load(f"{literal_path(landing_folder)}/*/{self.file_name}").select("path", "length")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:

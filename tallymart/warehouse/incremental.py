@@ -15,6 +15,7 @@ from tallymart.functions.measures import or_zero
 from tallymart.operators.frames import stack
 from tallymart.operators.joins import prefilter
 from tallymart.session import run_concurrently
+from tallymart.sources.files import Files
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import LOAD_NO
 from tallymart.warehouse import facts
@@ -29,6 +30,12 @@ class Batch:
     since: datetime | None = None
     before: datetime | None = None
 
+    def conflicts_with(self, other: "Batch") -> bool:
+        """Whether two different batches share their number or some of their time."""
+        latest_start = max(self.since or datetime.min, other.since or datetime.min)
+        earliest_end = min(self.before or datetime.max, other.before or datetime.max)
+        return self != other and (self.number == other.number or latest_start < earliest_end)
+
 
 def batches_between(*cutoffs: datetime) -> list[Batch]:
     """Cut all time into consecutive batches, numbered from 1."""
@@ -59,11 +66,28 @@ def append_sales(warehouse: Warehouse, sold: DataFrame, load_no: int) -> None:
     warehouse.fact_table.append(load_no, lambda: facts.numbered_fact_rows(sold, next_fact_id(warehouse)))
 
 
+def _register(warehouse: Warehouse, batch: Batch) -> None:
+    """Note the batch beside the fact, in the name of an empty file, unless it conflicts with an earlier one.
+
+    Under a used number its rows would be skipped, and over a used span they would be loaded twice.
+    """
+    files, folder = Files(warehouse.spark), f"{warehouse.fact_table.path}/_batches"
+    files.make_folder(folder)
+    for entry in files.entries(folder):
+        number, *ends = entry.name.split("_")
+        earlier = Batch(int(number), *[datetime.fromisoformat(end) if end else None for end in ends])
+        if batch.conflicts_with(earlier):
+            raise ValueError(f"{batch} conflicts with the earlier {earlier}.")
+    since, before = (f"{end:%Y%m%dT%H%M%S.%f}" if end else "" for end in (batch.since, batch.before))
+    files.touch(f"{folder}/{batch.number}_{since}_{before}")
+
+
 def load_batch(warehouse: Warehouse, staging: Staging, batch: Batch, week_mode: str = "monday") -> None:
     """Add the batch's unseen dimension keys and then its sales. Stored rows never change.
 
     Each table takes a given batch number only once, so a batch can be repeated or resumed after a stop.
     """
+    _register(warehouse, batch)
     arrived = StagedStar(staging.arrivals(batch.since, batch.before), week_mode)
     steps = [partial(warehouse.tables[name].insert_absent, batch.number, arrived.table(name)) for name in DIMENSIONS]
     run_concurrently(warehouse.spark, call, steps)

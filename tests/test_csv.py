@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 
@@ -11,8 +12,9 @@ from tallymart.session import session_settings
 from tallymart.sources import csv_files
 from tallymart.sources.csv_records import SOURCE_RECORD, typed
 from tallymart.sources.deliveries import find_csv_files, read_csv_files, read_deliveries, read_required
+from tallymart.sources.queries import csv_inferred_scan
 from tallymart.sources.text_tables import TextTables, load_folders, load_required
-from tests.support import data_files, lines, sorted_lines, write_delivery
+from tests.support import ask, data_files, lines, sorted_lines, write_delivery
 
 
 @pytest.fixture(params=["whole", "in splits"])
@@ -84,6 +86,29 @@ def test_columns_are_found_by_cleaned_name_in_each_file(spark, tmp_path):
     assert sorted_lines(items.drop(SOURCE_RECORD)) == ["o1,4,,,1.01,,d1,0", "o2,,,,,,d2,2"]
 
 
+def test_inferred_types_fit_the_values_of_all_files(spark, tmp_path):
+    folders = [
+        write_delivery(tmp_path / "d1", {"t.csv": "zip,size,code,late,never\n01046,1,7,,\n,2,8,,"}),
+        write_delivery(tmp_path / "d2", {"t.csv": "late,code,size,new (cm)\n-3,x,2.5,4"}),
+        write_delivery(tmp_path / "d3", {"t.csv": "zip,ZIP\nunusable,file"}),
+    ]
+    rows = read_deliveries(spark, folders).scan_inferred("t.csv")
+    assert rows.columns[:6] == ["zip", "size", "code", "late", "never", "new_(cm)"]
+    assert [kind for _, kind in rows.dtypes[:6]] == ["bigint", "double", "string", "bigint", "string", "bigint"]
+    assert sorted_lines(rows) == [",2.0,8,,,,d1,3,0", ",2.5,x,-3,,4,d2,2,0", "1046,1.0,7,,,,d1,2,0"]
+
+
+def test_inferred_scan_of_the_archive_keeps_every_value(spark, tables):
+    scanned = csv_inferred_scan(spark, tables)
+    parsers = {name: {"bigint": int, "double": float}.get(kind, str) for name, kind in scanned.dtypes[:-3]}
+    sent = ask(tables, "SELECT texts, folder, record_no FROM csv_rows WHERE file_name = 'products.csv'")
+    expected = [
+        (*[texts.get(name) and parse(texts[name]) for name, parse in parsers.items()], *source, 0)
+        for texts, *source in sent
+    ]
+    assert Counter(map(tuple, scanned.collect())) == Counter(expected)
+
+
 def test_deliveries_must_have_names_of_their_own(spark, tmp_path):
     with pytest.raises(ValueError, match="drop"):
         find_csv_files(spark, [str(tmp_path / "a" / "drop"), str(tmp_path / "b" / "drop")])

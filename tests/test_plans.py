@@ -12,10 +12,11 @@ from tallymart.plans.csv_analysis import sample_analysis
 from tallymart.plans.csv_warehouse import build_warehouse_from_csv, sales_detail
 from tallymart.plans.daily_monitor import run_daily_monitor
 from tallymart.plans.quarterly_chart import run_quarterly_chart
+from tallymart.plans.queries import sql_script_run
 from tallymart.session import isolated_session
 from tallymart.warehouse.star import DIMENSIONS
 from tests.shop import shop_files, shop_staging
-from tests.support import data_files, lines, sorted_lines, write_delivery
+from tests.support import ask, data_files, lines, sorted_lines, write_delivery
 
 
 @pytest.fixture
@@ -108,6 +109,15 @@ def test_script_policies(spark, on_error, rest):
     assert not spark.catalog.tableExists("numbers")
 
 
+def test_the_faulty_script_counts_what_each_step_creates_or_selects(spark, tables):
+    [(orders,)] = ask(tables, "SELECT count(order_purchase_timestamp) FROM stg_orders")
+    [(sold, statuses)] = ask(tables, "SELECT count(*), count(DISTINCT [order_status]) FROM sales")
+    start = [f"1,ok,{orders},False", f"2,ok,{sold},False", "3,failed,,True"]
+    expected = [f"continue,{step}" for step in [*start, f"4,ok,{statuses},False"]]
+    expected += [f"stop,{step}" for step in [*start, "4,skipped,,False"]]
+    assert lines(sql_script_run(spark, tables).withColumn("error_message", F.isnotnull("error_message"))) == expected
+
+
 def test_parameters_are_values_and_never_sql(spark):
     session = isolated_session(spark)
     star, statement = StagedStar(shop_staging(session)), "SELECT count(*) FROM fact_sales WHERE order_status = :status"
@@ -128,3 +138,10 @@ def test_command_line_maintains_and_queries_a_warehouse(spark, awkward_tables, o
 def test_command_line_stores_a_named_query(spark, awkward_tables, output):
     assert main(["query", "category_preview", "--staging", awkward_tables, "--output", output]) == 0
     assert spark.read.parquet(f"{output}/category_preview").count() == 5
+
+
+def test_command_line_runs_a_stream(spark, tmp_path, awkward_tables, output):
+    shop_staging(spark).products.write.parquet(str(tmp_path / "inbox" / "stg_products"))
+    places = ["--inbox", str(tmp_path / "inbox"), "--staging", awkward_tables, "--output", output]
+    assert main(["stream", "dim-product", *places]) == 0
+    assert Warehouse(spark, output).dim_product().count() == 3

@@ -3,16 +3,19 @@
 import csv
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallymart import StagedStar, Warehouse
 from tallymart.quality.audit import audit_tables
 from tallymart.quality.keys import orphan_report
+from tallymart.quality.queries import staging_audit
 from tallymart.reports import monitor, places, sales
+from tallymart.schemas import STAGING
 from tallymart.sources.tables import export_csv
 from tallymart.warehouse.refresh import refresh
 from tests.shop import shop_staging
-from tests.support import frame, lines, sorted_lines, staging_of
+from tests.support import assert_same_rows, frame, lines, sorted_lines, staging_of
 
 
 @pytest.fixture(scope="module", params=["staged", "stored"])
@@ -116,6 +119,16 @@ def test_audit_lists_every_column_even_of_an_empty_table(spark):
     assert lines(audit) == ["full,a.b,0,string,2,1", "full,n,1,int,2,0", "bare,x,0,decimal(10,2),0,0"]
 
 
+def test_staging_audit_agrees_with_the_files(spark, tables):
+    stored = {name: pq.read_table(f"{tables}/{name}.parquet") for name in STAGING}
+    expected = [
+        (name, field.name, position, field.dataType.simpleString(), len(table), table[position].null_count)
+        for name, table in stored.items()
+        for position, field in enumerate(STAGING[name])
+    ]
+    assert_same_rows(staging_audit(spark, tables).collect(), expected)
+
+
 def test_exported_csv_reads_back_unchanged(spark, tmp_path):
     cities = [" padded ", 'a, "b"', "two\nlines", "back\\slash\\"]
     export_csv(frame(spark, "id int, city string", enumerate(cities)), str(tmp_path), "cities")

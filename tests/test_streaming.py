@@ -1,5 +1,6 @@
 """The streaming jobs. Each is stopped after writing a batch but before recording it, and must replay it cleanly."""
 
+import os
 from itertools import count
 
 import pytest
@@ -71,12 +72,13 @@ def feed(spark, tmp_path):
     return run
 
 
-def test_each_delivered_file_is_ingested_once(spark, tmp_path, location):
+def test_each_delivered_file_is_ingested_once_whatever_its_folder_and_age(spark, tmp_path, location):
     job, landing = CsvIngest(spark, location), tmp_path / "landing"
     write_delivery(landing / "d 1", {"orders.csv": 'order_id,order_status\no1,"two\nlines"\nragged'})
     write_delivery(landing / "d[2]", {"orders.csv": "order.status,order id\nshipped,o2", "old/orders.csv": "a\nb"})
     job.run(job.watch(str(landing)))
     write_delivery(landing / "d3", {"orders.csv": "order_id,order_purchase_timestamp\no3,2018-01-01 10:00:00\no4,soon"})
+    os.utime(landing / "d3" / "orders.csv", (10**9, 10**9))
     run_with_a_stop(job, job.watch(str(landing)))
     assert sorted_lines(job.result()) == [
         "d 1,o1,,two\nlines,,",
@@ -120,6 +122,17 @@ def test_orders_and_items_match_up_to_exactly_seven_days_apart(spark, tmp_path,
     ]
 
 
+def test_rows_leave_the_join_state_once_no_partner_can_come(spark, tmp_path, location):
+    job = SalesFact(spark, location, salts=2)
+    orders, items = (Inbox(spark, tmp_path / name, STAGING[name]) for name in ("stg_orders", "stg_items"))
+    for month in (1, 2, 3):
+        orders.land(f"o{month},c1,shipped,2018-01-01,,2018-0{month}-01")
+        items.land(f"o{month},1,p1,s1,1,1,2018-0{month}-01")
+        [query] = job.start(orders.stream, items.stream)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 3
+
+
 def test_a_late_item_corrects_its_day_without_counting_the_order_again(spark, location, feed):
     job = DailyRevenue(spark, location, shop_staging(spark).orders)
     first = "o1,1,p1,s1,9,1,2018-01-01\no8,1,p1,s1,9,1,2018-01-01"

@@ -95,6 +95,10 @@ def test_batches_wait_for_partners_and_survive_stops_and_repeats(warehouse, stag
     for batch in (second, second, first):
         incremental.load_batch(warehouse, staging, batch)
 
+    for mistaken in (Batch(2, since=datetime(2018, 4, 2)), Batch(3, since=CUTOFF)):
+        with pytest.raises(ValueError, match="conflicts"):
+            incremental.load_batch(warehouse, staging, mistaken)
+
     assert fact_ids(warehouse) == [1, 2, 3, 4]
     assert first_rows < set(lines(warehouse.fact_sales()))
     assert sorted_lines(warehouse.sales()) == sorted_lines(StagedStar(staging).sales())
