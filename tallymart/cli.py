@@ -104,6 +104,11 @@ def _merge_updates(spark: SparkSession, args: Namespace) -> None:
     print(f"{merge_fact_status(Warehouse(spark, args.warehouse), updates).count()} fact rows changed.")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the months of the stored fact that batches have left in small files."""
+    print(f"Compacted months: {', '.join(Warehouse(spark, args.warehouse).fact_table.compact()) or 'none'}.")
+
+
 def _reports(spark: SparkSession, args: Namespace) -> bool:
     """Rebuild the star from staging and write the ten standing reports."""
     dates = ReportDates(args.as_of, args.year, args.month, args.day)
@@ -192,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, ["--staging", "--warehouse"], ["--week-mode"])
     command("load-batch", _load_batch, ["--staging", "--warehouse", "--number"], ["--since", "--before", "--week-mode"])
     command("merge-updates", _merge_updates, ["--staging", "--warehouse"])
+    command("compact", _compact, ["--warehouse"])
     command("reports", _reports, ["--staging", "--output"], ["--as-of", "--year", "--month", "--day"])
     command("sql", _sql, ["--sql"], ["--staging", "--warehouse", "--param", "--on-error"])
     command("ingest", _ingest, ["--inbox", "--output"], ["--file", "--interval"])

@@ -39,14 +39,19 @@ def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi") if _looks_large(table) and fits_broadcast(keys) else table
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one value of ``key`` may dominate, to one row per key.
+def splittable(dimension: DataFrame, key: str) -> DataFrame:
+    """The same rows, in a form that lets adaptive execution split a skewed join to them on ``key``.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A dimension that was
-    just reduced by ``key`` is already partitioned by it and would skip that shuffle, leaving the hot key to one
-    task. Rebuilding the key as an expression hides the partitioning. Small dimensions are still broadcast.
+    It splits a join only if both sides come straight from a shuffle. A dimension that was just reduced by ``key``
+    is already partitioned by it and would skip that shuffle, leaving the hot key to one task. Rebuilding the key as
+    an expression hides the partitioning. Small dimensions are still broadcast.
     """
-    return rows.join(dimension.withColumn(key, F.greatest(key, key)), key, how)
+    return dimension.withColumn(key, F.greatest(key, key))
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one value of ``key`` may dominate, to one row per key."""
+    return rows.join(splittable(dimension, key), key, how)
 
 
 def lookup_few(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:

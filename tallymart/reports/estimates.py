@@ -1,12 +1,14 @@
 """Quick looks at very large facts: sketches and samples whose size does not grow with the data."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.calendar import year_and_quarter
+from tallymart.functions.calendar import Period, year_and_quarter
 from tallymart.functions.measures import distinct_orders, money_sum, or_zero
+from tallymart.operators.frames import local_frame
 from tallymart.reports.buyers import BUYER, buyer_sales
 from tallymart.schemas import TOTAL
 from tallymart.warehouse.star import Star
@@ -95,16 +97,11 @@ def sample_orders(star: Star, one_in: int = 10) -> DataFrame:
 
 def yearly_estimates(star: Star, sample: DataFrame, one_in: int = 10) -> DataFrame:
     """Orders and revenue per year, scaled up from :func:`sample_orders`. A year that the sample misses shows 0."""
-    year = F.year("full_date").alias("year")
-    sampled = sample.groupBy(year).agg(distinct_orders().alias("orders"), money_sum().alias("revenue"))
-    return (
-        star.sales()
-        .select(year)
-        .distinct()
-        .join(sampled, "year", "left")
-        .select(
-            "year",
-            (or_zero("orders") * one_in).alias("estimated_orders"),
-            (or_zero("revenue") * one_in).cast(TOTAL).alias("estimated_revenue"),
-        )
+    estimated = sample.groupBy(F.year("full_date").alias("year")).agg(
+        (distinct_orders() * one_in).alias("estimated_orders"),
+        (or_zero(money_sum()) * one_in).cast(TOTAL).alias("estimated_revenue"),
     )
+    # The full sales are consulted only for years with orders but no sampled sale, and those have few orders.
+    unsampled = star.dim_date().select("year").subtract(sample.select(F.year("full_date"))).collect()
+    missed = [(year, 0, Decimal(0)) for (year,) in unsampled if not star.sales(Period.year(year)).isEmpty()]
+    return estimated.union(local_frame(sample.sparkSession, missed, estimated.schema))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallymart.functions import csv
 from tallymart.functions.conversion import INTEGER, PLAIN_DECIMAL, convert
@@ -88,6 +88,17 @@ class CsvRecords:
         ragged = self._body(self.headers).where(F.col("fields_found") != F.col("fields_expected"))
         return ragged.select(*FILE, "record_no", "fields_expected", "fields_found", "raw_text")
 
+    def rejected_values(self, file_name: str, schema: StructType) -> DataFrame:
+        """The values that :func:`typed` turns into null, each with its place, to send back to their source."""
+        converted = [field for field in schema if not isinstance(field.dataType, StringType)]
+        text = self.scan(file_name, [field.name for field in converted])
+        rejects = [
+            F.when(F.isnull(convert(text[field.name], field.dataType)), text[field.name]).alias(field.name)
+            for field in converted
+        ]
+        place = {"folder": text[SOURCE_FOLDER], "file_name": F.lit(file_name), "record_no": text[SOURCE_RECORD]}
+        return text.withColumns(place).unpivot(list(place), rejects, "column_name", "value").dropna()
+
     def infer_schemas(self) -> DataFrame:
         """Per file and column: its raw and cleaned name, and the narrowest type that fits all its values."""
         value = F.col("value")

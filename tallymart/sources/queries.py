@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.schemas import CSV_RECORDS
+from tallymart.operators.frames import stack
+from tallymart.schemas import CSV_RECORDS, DELIVERED_FILES
 from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_RECORD, CsvRecords
 from tallymart.sources.staging import read_table
 
@@ -23,6 +24,13 @@ def csv_ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive(spark, data_dir).ragged_records()
 
 
+def csv_rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered time, amount and measure that does not convert to its declared type."""
+    archive = _archive(spark, data_dir)
+    with_typed_columns = ("orders.csv", "order_items.csv", "products.csv")
+    return stack(archive.rejected_values(name, DELIVERED_FILES[name]) for name in with_typed_columns)
+
+
 def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered products, read without a declared schema in the types that their values suggest."""
     products = _archive(spark, data_dir).scan_inferred("products.csv")

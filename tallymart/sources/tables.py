@@ -4,7 +4,10 @@ A table is a plain Parquet folder that any tool can read. Work in progress lies
 underscore, which readers ignore. One job writes to a table at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
+from statistics import median
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from tallymart.session import split_skewed_joins
 from tallymart.sources.files import Files, literal_path
 
 LOAD_NO = "load_no"
+SMALL_FILE_BYTES = 8 << 20
 
 
 def table_path(location: str, name: str) -> str:
@@ -39,6 +43,7 @@ class StoredTable:
         self.schema = schema
         self.partition_by = partition_by
         self._files = Files(spark)
+        self._data_files = "*=*/part-*" if partition_by else "part-*"
         self._rewrite_folder = f"{self.path}/_rewrite/rows"
 
     def exists(self) -> bool:
@@ -99,13 +104,26 @@ class StoredTable:
         if not self._files.exists(f"{staged}/_COMPLETE"):
             self._writer(conform(new_rows().withColumn(LOAD_NO, F.lit(load_no)), self._traced_schema)).parquet(staged)
             self._files.touch(f"{staged}/_COMPLETE")
-        for file in self._files.matching(staged, "*=*/part-*" if self.partition_by else "part-*"):
+        for file in self._files.matching(staged, self._data_files):
             self._files.move(file.path, f"{self.path}/{file.name}")
 
     def insert_absent(self, load_no: int, rows: DataFrame) -> None:
         """Append those ``rows`` whose key, the table's first column, is not stored. Stored rows never change."""
         self.append(load_no, lambda: absent_from(rows, self.read(), self.schema.names[0]))
 
+    def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
+        """Rewrite the partitions that appends have left with several small files, and return their values."""
+        if not self.partition_by:
+            raise ValueError(f"{self.name} has no partitions to compact.")
+        stored = self.read_for_rewrite()
+        sizes = defaultdict(list)
+        for file in self._files.matching(self.path, self._data_files):
+            sizes[unquote(file.name.partition("/")[0].partition("=")[2])].append(file.size)
+        fragmented = [value for value, found in sizes.items() if len(found) > 1 and median(found) < small_file_bytes]
+        if fragmented:
+            self.rewrite_partitions(stored.where(F.col(self.partition_by).cast("string").isin(fragmented)))
+        return fragmented
+
     @property
     def _traced_schema(self) -> StructType:
         return columns(self.schema, **{LOAD_NO: INT})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymart.defaults import LOAD_CUTOFF
 from tallymart.functions.measures import money_sum, or_zero
+from tallymart.operators.joins import broadcast_if_small
 from tallymart.schemas import DIM_CUSTOMER, ORDER_UPDATES, ORDERS
 from tallymart.session import materialize, scratch_folder
 from tallymart.sources.staging import Staging, read_table
@@ -130,6 +131,19 @@ def fact_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the sales in two loads and compact the fact; return each month's loads, rows and revenue afterwards."""
+    staging, warehouse = Staging.from_parquet(spark, data_dir), _new_warehouse(spark)
+    for batch in incremental.batches_between(LOAD_CUTOFF):
+        incremental.append_sales(warehouse, incremental.new_sales(staging, batch), batch.number)
+    warehouse.fact_table.compact()
+    return (
+        warehouse.fact_table.read_with_load_no()
+        .groupBy(PURCHASE_MONTH)
+        .agg(F.count_distinct(LOAD_NO).alias("loads"), F.count("*").alias("row_count"), money_sum().alias("revenue"))
+    )
+
+
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders after merging the update feed, each marked 'kept', 'updated' or 'inserted'."""
     table = merges.current_orders_table(spark, scratch_folder(spark, "warehouse"))
@@ -144,7 +158,7 @@ def fact_status_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     changed = merges.merge_fact_status(warehouse, read_table(spark, data_dir, "order_updates", ORDER_UPDATES))
     return (
         warehouse.fact_sales()
-        .join(changed.withColumn("changed", F.lit(True)), "fact_id", "left")
+        .join(broadcast_if_small(changed).withColumn("changed", F.lit(True)), "fact_id", "left")
         .fillna({"changed": False})
         .select("order_id", "date_key", "product_key", "revenue", "order_status", "delivered_date_key", "changed")
     )

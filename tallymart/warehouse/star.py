@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.calendar import ALL_TIME, Period
-from tallymart.operators.joins import prefilter
+from tallymart.operators.joins import prefilter, splittable
 from tallymart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, INT, columns
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import StoredTable
@@ -72,10 +72,10 @@ class StagedStar(Star):
         return dimensions.dim_date(self.staging.orders, self.week_mode)
 
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.staging.customers)
+        return splittable(dimensions.dim_customer(self.staging.customers), "customer_key")
 
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self.staging.products, self.staging.translation)
+        return splittable(dimensions.dim_product(self.staging.products, self.staging.translation), "product_key")
 
     def fact_sales(self) -> DataFrame:
         return facts.fact_rows(self.sales()).drop(facts.PURCHASE_MONTH)

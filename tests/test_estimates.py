@@ -7,7 +7,7 @@ import pytest
 
 from tallymart import StagedStar, Staging
 from tallymart.reports import estimates, queries
-from tests.support import ask, data_dir, sorted_lines
+from tests.support import ask, data_dir, sorted_lines, staging_of
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -99,3 +99,11 @@ def test_the_sample_holds_whole_orders_whatever_the_input_order(spark, sample_ta
     chosen = estimates.sample_orders(StagedStar(shuffled))
     assert sorted_lines(chosen) == sorted_lines(estimates.sample_orders(StagedStar(staging)))
     assert sorted_lines(chosen) == sorted_lines(StagedStar(staging).sales().join(chosen, "order_id", "left_semi"))
+
+
+def test_a_year_that_the_sample_misses_shows_zero_only_if_it_has_sales(spark):
+    orders = "\n".join(f"o{year},c1,shipped,{year}-06-01,,2018-06-01" for year in (2016, 2017, 2018))
+    items = "\n".join(f"o{year},1,p1,s1,2,1,2018-06-01" for year in (2017, 2018))
+    star = StagedStar(staging_of(spark, orders=orders, items=items))
+    sample = star.sales().where("order_id = 'o2018'")
+    assert sorted_lines(estimates.yearly_estimates(star, sample)) == ["2017,0,0.00", "2018,10,30.00"]

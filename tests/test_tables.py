@@ -1,6 +1,7 @@
 """Stored tables: whatever point a write is stopped at, repeating it loses and doubles nothing."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -50,6 +51,15 @@ def test_replacing_forgets_earlier_partitions_and_loads(spark, table):
     assert sorted_lines(table.read()) == ["4,d,1", "9,z,1"]
 
 
+def test_compaction_merges_small_files_and_changes_no_row(spark, table):
+    for load_no in (1, 2):
+        table.append(load_no, partial(frame, spark, SCHEMA, f"{load_no + 2},late,1"))
+    rows, files = sorted_lines(table.read_with_load_no()), data_files(table.path)
+    assert [table.compact(small_file_bytes=1), table.compact(), table.compact()] == [[], ["1"], []]
+    assert sorted_lines(table.read_with_load_no()) == rows
+    assert (len(files), len(data_files(table.path)), len(files & data_files(table.path))) == (4, 2, 1)
+
+
 def test_a_rewrite_stopped_after_losing_its_partition_is_finished_by_the_next_write(spark, table):
     before = data_files(table.path)
     revised = table.read_for_rewrite().where("part = 1").withColumn("note", F.lit("new"))
