@@ -35,6 +35,17 @@ def raw_fields(record: Column) -> Column:
     )
 
 
+def field_count(record: Column) -> Column:
+    """The number of :func:`raw_fields`, found without building them."""
+    quoted_field = rf'(?<![^,])"{_QUOTED_TEXT}"?'
+    outside_quotes = F.when(record.contains('"'), F.regexp_replace(record, quoted_field, "")).otherwise(record)
+    return F.when(record.isin("", "\r"), 0).otherwise(_occurrences(outside_quotes, ",") + 1)
+
+
+def _occurrences(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def field_value(raw_field: Column) -> Column:
     """A raw field without its quoting; null if it is empty."""
     inside = raw_field.substr(F.lit(2), F.length(raw_field) - 1 - raw_field.endswith('"').cast("int"))
@@ -44,8 +55,7 @@ def field_value(raw_field: Column) -> Column:
 
 def has_unpaired_quote(line: Column) -> Column:
     """Whether the line holds an odd number of quotes. Only such a line can start or end a multi-line record."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes.bitwiseAND(1) == 1
+    return _occurrences(line, '"').bitwiseAND(1) == 1
 
 
 def ends_inside_quotes(line: Column) -> Column:

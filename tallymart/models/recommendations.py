@@ -11,7 +11,7 @@ from tallymart.operators.frames import stack
 from tallymart.operators.joins import lookup
 from tallymart.operators.keys import top_per_key
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.reports.buyers import BUYER, buyer_sales
+from tallymart.reports.buyers import BUYER, with_buyer
 from tallymart.session import materialize
 from tallymart.warehouse.star import Star
 
@@ -28,7 +28,7 @@ PRIOR_BUYERS = 10
 def purchase_histories(star: Star, as_of: date) -> DataFrame:
     """The different products that each buyer bought before ``as_of``, numbered by ``step`` in order of purchase."""
     first_purchases = (
-        buyer_sales(star, Period(last=as_of - timedelta(1)))
+        with_buyer(star.sales(Period(last=as_of - timedelta(1))), star)
         .where(F.col("product_key").isNotNull())
         .groupBy(BUYER, "product_key")
         .agg(F.min("full_date").alias("since"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.defaults import AS_OF
-from tallymart.functions.calendar import ALL_TIME, Period, year_month
+from tallymart.functions.calendar import Period, year_month
 from tallymart.functions.measures import distinct_orders, money_sum, or_zero
 from tallymart.operators.joins import lookup
 from tallymart.operators.ordered import OrderedGroups
@@ -17,16 +17,16 @@ from tallymart.warehouse.star import Star
 BUYER = "customer_unique_id"
 
 
-def buyer_sales(star: Star, period: Period = ALL_TIME) -> DataFrame:
-    """The sales whose buyer is known, with ``customer_unique_id``."""
+def with_buyer(sold: DataFrame, star: Star) -> DataFrame:
+    """Those of the given sales whose buyer is known, with ``customer_unique_id``."""
     accounts = star.dim_customer().where(F.col(BUYER).isNotNull()).select("customer_key", BUYER)
-    return lookup(star.sales(period), accounts, "customer_key", "inner")
+    return lookup(sold, accounts, "customer_key", "inner")
 
 
 def cohort_retention(star: Star) -> DataFrame:
     """Of the buyers who first bought in a month, how many bought in each later month, and for how much."""
     buyer_months = (
-        buyer_sales(star)
+        with_buyer(star.order_sales(), star)
         .groupBy(BUYER, F.trunc("full_date", "month").alias("month"))
         .agg(money_sum().alias("revenue"))
         .withColumn("first_month", F.min("month").over(Window.partitionBy(BUYER)))
@@ -49,7 +49,7 @@ def cohort_retention(star: Star) -> DataFrame:
 def buyer_activity(star: Star, as_of: date = AS_OF) -> DataFrame:
     """How recently, how often and for how much each buyer had bought by the end of ``as_of``."""
     return (
-        buyer_sales(star, Period(last=as_of))
+        with_buyer(star.order_sales(Period(last=as_of)), star)
         .groupBy(BUYER)
         .agg(
             F.datediff(F.lit(as_of), F.max("full_date")).alias("recency_days"),

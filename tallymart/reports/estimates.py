@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.calendar import Period, year_and_quarter
 from tallymart.functions.measures import distinct_orders, money_sum, or_zero
 from tallymart.operators.frames import local_frame
-from tallymart.reports.buyers import BUYER, buyer_sales
+from tallymart.reports.buyers import BUYER, with_buyer
 from tallymart.schemas import TOTAL
 from tallymart.warehouse.star import Star
 
@@ -34,7 +34,7 @@ def quarterly_counts(star: Star) -> DataFrame:
 
 def daily_buyer_sketches(star: Star) -> DataFrame:
     """One mergeable summary per day of who bought on it."""
-    return buyer_sales(star).groupBy("full_date").agg(_distinct_sketch(BUYER).alias("buyers"))
+    return with_buyer(star.order_sales(), star).groupBy("full_date").agg(_distinct_sketch(BUYER).alias("buyers"))
 
 
 def trailing_buyers(sketches: DataFrame, days_back: Sequence[int] = (0, 7, 30, 90)) -> DataFrame:

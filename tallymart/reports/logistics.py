@@ -26,7 +26,7 @@ def ordered_vs_delivered(star: Star) -> DataFrame:
     """
     roles = F.create_map(F.lit("ordered"), "full_date", F.lit("delivered"), "delivered_date")
     per_role = (
-        star.sales()
+        star.order_sales()
         .select("order_id", "revenue", F.explode(roles).alias("role", "full_date"))
         .where(F.col("full_date").isNotNull())
         .groupBy("full_date", "role")

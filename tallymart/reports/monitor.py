@@ -135,10 +135,11 @@ def delayed_orders(star: Star, as_of: date = AS_OF) -> DataFrame:
 
 def kpi_backfill(star: Star, days: int = WINDOW_DAYS, older_than: int = DELAY_DAYS) -> DataFrame:
     """The monitor's figures with every sales day in turn as ``as_of``, from one pass over the sales."""
+    open_items = F.when(F.col("order_status").isin(*OPEN_STATUSES), F.col("quantity"))
     order_days = (
-        star.sales()
+        star.order_sales()
         .groupBy("order_id", "full_date")
-        .agg(money_sum().alias("revenue"), F.count_if(F.col("order_status").isin(*OPEN_STATUSES)).alias("open_items"))
+        .agg(money_sum().alias("revenue"), F.sum(open_items).alias("open_items"))
     )
     # Distinct orders do not add up over days, because repeated rows can date an order twice. So each of an
     # order's dates counts only until its next one takes over: for ``reach`` days after it.
@@ -177,7 +178,7 @@ def revenue_drop_alerts(star: Star, days: int = WINDOW_DAYS, drop_factor: int =
     A day without any sales is the worst drop, so each day's revenue is spread over the days it is a base for
     instead of being looked up from them.
     """
-    sold = lookup(star.sales(), star.dim_customer(), "customer_key")
+    sold = lookup(star.order_sales(), star.dim_customer(), "customer_key")
     daily = materialize(sold.groupBy("customer_state", "full_date").agg(money_sum().alias("revenue")))
     first_examined = daily.agg(F.date_add(F.min("full_date"), days)).scalar()
     last_examined = daily.agg(F.max("full_date")).scalar()

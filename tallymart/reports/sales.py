@@ -19,10 +19,10 @@ from tallymart.warehouse.star import Star
 def quarterly_sales(star: Star) -> DataFrame:
     """Per quarter, the sum of prices, the revenue (which adds freight) and the distinct orders."""
     return (
-        star.sales()
+        star.order_sales()
         .groupBy(*calendar.year_and_quarter("full_date"))
         .agg(
-            money_sum("unit_price").alias("total_sales_amount"),
+            money_sum("sales_amount").alias("total_sales_amount"),
             money_sum().alias("total_revenue"),
             distinct_orders().alias("total_orders"),
         )
@@ -48,9 +48,9 @@ def quarterly_series(star: Star) -> DataFrame:
 def monthly_sales(star: Star, period: Period = ALL_TIME) -> DataFrame:
     """Revenue and units of every month with sales."""
     months = (
-        star.sales(period)
+        star.order_sales(period)
         .groupBy(F.trunc("full_date", "month").alias("first_day"))
-        .agg(money_sum().alias("revenue"), F.count("*").alias("units"))
+        .agg(money_sum().alias("revenue"), F.sum("quantity").alias("units"))
     )
     return months.select(
         *calendar.year_and_quarter("first_day"),
@@ -87,7 +87,7 @@ def drilldown_month(star: Star, year: int = DRILL_YEAR) -> DataFrame:
 def drilldown_day(star: Star, year: int = DRILL_YEAR, month: int = DRILL_MONTH) -> DataFrame:
     """Revenue on each day of one month that has sales."""
     return (
-        star.sales(Period.month(year, month))
+        star.order_sales(Period.month(year, month))
         .groupBy("full_date")
         .agg(F.dayofmonth("full_date").alias("day"), money_sum().alias("daily_revenue"))
         .orderBy("full_date")
@@ -104,7 +104,7 @@ def drilldown_items(star: Star, day: date = DRILL_DAY) -> DataFrame:
 def weekday_performance(star: Star) -> DataFrame:
     """Orders, revenue and the average value of an order (not of an item) per day of the week, best first."""
     weekdays = (
-        star.sales()
+        star.order_sales()
         .groupBy(F.weekday("full_date"))
         .agg(
             F.min("full_date").alias("any_day"),

@@ -27,9 +27,9 @@ def _cell(**values: Column) -> Column:
 def _totals_per_period(star: Star, periods_of: Callable[[str], list[Column]]) -> DataFrame:
     """Units, revenue and distinct orders per period. ``periods_of`` names the unbroken periods that hold a date."""
     days = (
-        star.sales()
+        star.order_sales()
         .groupBy("order_id", "full_date")
-        .agg(F.count("*").alias("units"), money_sum().alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), money_sum().alias("revenue"))
         .withColumn("date_before", F.lag("full_date").over(Window.partitionBy("order_id").orderBy("full_date")))
         .groupBy("full_date", "date_before")
         .agg(F.sum("units").alias("units"), money_sum().alias("revenue"), F.count("*").alias("orders"))

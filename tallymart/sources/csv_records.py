@@ -69,7 +69,7 @@ class CsvRecords:
         located = headers.where(F.col("file_name") == file_name).withColumn(
             "positions", F.array(*map(position, spellings.values()))
         )
-        kept = self._body(located).where(F.col("fields_found") == F.col("fields_expected"))
+        kept = self._fitting(located)
         values = [csv.field_value(F.get("fields", F.col("positions")[index])) for index in range(len(spellings))]
         return kept.select(*values, "folder", "record_no").toDF(*spellings, SOURCE_FOLDER, SOURCE_RECORD)
 
@@ -77,7 +77,7 @@ class CsvRecords:
         """Per file, its header and how many of the records after it are kept and dropped."""
         fits = F.col("fields_found") == F.col("fields_expected")
         counts = (
-            self._body(self.headers)
+            self._measured()
             .groupBy(*FILE)
             .agg(F.count_if(fits).alias("rows_loaded"), F.count_if(~fits).alias("rows_dropped"))
         )
@@ -85,7 +85,7 @@ class CsvRecords:
 
     def ragged_records(self) -> DataFrame:
         """The records that loading leaves out, as they were sent."""
-        ragged = self._body(self.headers).where(F.col("fields_found") != F.col("fields_expected"))
+        ragged = self._measured().where(F.col("fields_found") != F.col("fields_expected"))
         return ragged.select(*FILE, "record_no", "fields_expected", "fields_found", "raw_text")
 
     def rejected_values(self, file_name: str, schema: StructType) -> DataFrame:
@@ -103,8 +103,7 @@ class CsvRecords:
         """Per file and column: its raw and cleaned name, and the narrowest type that fits all its values."""
         value = F.col("value")
         observed = (
-            self._body(self.headers)
-            .where(F.col("fields_found") == F.col("fields_expected"))
+            self._fitting(self.headers)
             .select(*FILE, F.posexplode("fields").alias("position", "value"))
             .withColumn("value", csv.field_value(value))
             .groupBy(*FILE, "position")
@@ -145,12 +144,16 @@ class CsvRecords:
             schema.add(name, "string" if not types or "text" in types else "double" if "real" in types else "long")
         return typed(self.scan(file_name, schema.names), schema)
 
-    def _body(self, headers: DataFrame) -> DataFrame:
-        """The records after the given headers, split into fields and joined to their header."""
-        headers = headers.withColumn("fields_expected", F.size("names"))
-        return (
-            self.records.withColumn("fields", csv.raw_fields(F.col("raw_text")))
-            .join(F.broadcast(headers) if self._headers_are_small else headers, FILE)
-            .where(F.col("record_no") > F.col("header_no"))
-            .withColumn("fields_found", F.size("fields"))
-        )
+    def _fitting(self, headers: DataFrame) -> DataFrame:
+        """The records that have as many ``fields`` as their header, among the given ones."""
+        split = self.records.withColumn("fields", csv.raw_fields(F.col("raw_text")))
+        return self._after_headers(split, headers).where(F.size("fields") == F.size("names"))
+
+    def _measured(self) -> DataFrame:
+        """All records after a header, with ``fields_found`` and ``fields_expected``."""
+        counted = self.records.withColumn("fields_found", csv.field_count(F.col("raw_text")))
+        return self._after_headers(counted, self.headers).withColumn("fields_expected", F.size("names"))
+
+    def _after_headers(self, records: DataFrame, headers: DataFrame) -> DataFrame:
+        joined = records.join(F.broadcast(headers) if self._headers_are_small else headers, FILE)
+        return joined.where(F.col("record_no") > F.col("header_no"))

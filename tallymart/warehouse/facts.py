@@ -10,25 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions.calendar import ALL_TIME, Period, date_from_key, date_key, month_key
-from tallymart.functions.measures import checked_amount, line_revenue
+from tallymart.functions.measures import checked_amount, line_revenue, money_sum
+from tallymart.operators.joins import lookup
 from tallymart.operators.numbering import number_rows
 
 # The stored fact's partition column: the month of purchase as the integer yyyymm.
 PURCHASE_MONTH = "purchase_month"
 
 
-def sales(
-    orders: DataFrame, items: DataFrame, order_columns: Sequence[str] = (), item_columns: Sequence[str] = ()
-) -> DataFrame:
-    """One row per sale, with any further columns of either side carried along."""
-    dated_orders = orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
+def _dated_orders(orders: DataFrame, *further_columns: str) -> DataFrame:
+    return orders.where(F.col("order_purchase_timestamp").isNotNull()).select(
         "order_id",
         "order_status",
         F.col("customer_id").alias("customer_key"),
         F.to_date("order_purchase_timestamp").alias("full_date"),
         F.to_date("order_delivered_customer_date").alias("delivered_date"),
-        *order_columns,
+        *further_columns,
     )
+
+
+def sales(
+    orders: DataFrame, items: DataFrame, order_columns: Sequence[str] = (), item_columns: Sequence[str] = ()
+) -> DataFrame:
+    """One row per sale, with any further columns of either side carried along."""
     units = items.select(
         "order_id",
         F.col("product_id").alias("product_key"),
@@ -37,7 +41,21 @@ def sales(
         line_revenue().alias("revenue"),
         *item_columns,
     )
-    return dated_orders.join(units, "order_id")
+    return _dated_orders(orders, *order_columns).join(units, "order_id")
+
+
+def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The sales of each order row, summed.
+
+    Items are summed before they are shuffled and joined. So a hot order costs one row, and an order that is
+    repeated as well is never paired with its single items.
+    """
+    totals = items.groupBy("order_id").agg(
+        F.count("*").alias("quantity"),
+        money_sum("price").alias("sales_amount"),
+        money_sum(line_revenue()).alias("revenue"),
+    )
+    return lookup(_dated_orders(orders), totals, "order_id", "inner")
 
 
 def fact_rows(sold: DataFrame) -> DataFrame:

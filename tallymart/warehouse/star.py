@@ -46,6 +46,14 @@ class Star(ABC):
         them instead of joining it.
         """
 
+    def order_sales(self, period: Period = ALL_TIME) -> DataFrame:
+        """:meth:`sales` for reports that need no product.
+
+        A row may stand for several sales of one order, so sum ``quantity``, ``sales_amount`` (the prices) and
+        ``revenue`` rather than counting rows.
+        """
+        return self.sales(period).drop("product_key").withColumnRenamed("unit_price", "sales_amount")
+
     def table(self, name: str) -> DataFrame:
         """One of ``STAR_TABLES``."""
         if name not in STAR_TABLES:
@@ -81,14 +89,22 @@ class StagedStar(Star):
         return facts.fact_rows(self.sales()).drop(facts.PURCHASE_MONTH)
 
     def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
-        orders = _in_statuses(self.staging.orders, statuses).where(period.contains(F.col("order_purchase_timestamp")))
+        orders, items = _in_statuses(self._orders(period), statuses), self.staging.items
         # Items have no date or status of their own, so only the chosen orders' ids can narrow them.
-        items = self.staging.items
         return facts.sales(orders, prefilter(items, orders, "order_id") if period.first or statuses else items)
 
+    def order_sales(self, period: Period = ALL_TIME) -> DataFrame:
+        # Summing all items ahead of the join pays only if most of them will find an order.
+        if period.first:
+            return super().order_sales(period)
+        return facts.order_sales(self._orders(period), self.staging.items)
+
     def product_categories(self) -> DataFrame:
         return dimensions.product_rows(self.staging.products).select("product_key", "category_name")
 
+    def _orders(self, period: Period) -> DataFrame:
+        return self.staging.orders.where(period.contains(F.col("order_purchase_timestamp")))
+
 
 class Warehouse(Star):
     """The star stored as four Parquet tables under ``location``, with the fact partitioned by purchase month."""

@@ -46,12 +46,14 @@ def test_any_text_survives_a_round_trip(read):
     records = read(files)
     for name in files:
         assert rows_in_order(records, name, ["a", "b", "c"]) == rows
+    assert records.ragged_records().isEmpty()
 
 
 def test_a_quote_inside_an_unquoted_field_is_an_ordinary_character(read):
     text = "a,b\n" + 'disk 5",1\n12" pizza,2\n"two\nlines",3\nend,4"\n' * 9
-    expected = list(csv.reader(io.StringIO(text)))[1:]
-    assert rows_in_order(read({"t.csv": text}), "t.csv", ["a", "b"]) == expected
+    records = read({"t.csv": text})
+    assert rows_in_order(records, "t.csv", ["a", "b"]) == list(csv.reader(io.StringIO(text)))[1:]
+    assert records.ragged_records().isEmpty()
 
 
 def test_ragged_records_are_dropped_whatever_is_selected(read):

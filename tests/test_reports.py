@@ -10,7 +10,7 @@ from tallymart import StagedStar, Warehouse
 from tallymart.quality.audit import audit_tables
 from tallymart.quality.keys import orphan_report
 from tallymart.quality.queries import staging_audit
-from tallymart.reports import monitor, places, sales
+from tallymart.reports import buyers, logistics, monitor, places, products, sales, subtotals
 from tallymart.schemas import STAGING
 from tallymart.sources.tables import export_csv
 from tallymart.warehouse.refresh import refresh
@@ -137,3 +137,28 @@ def test_exported_csv_reads_back_unchanged(spark, tmp_path):
         with path.open(newline="") as file:
             found += [row["city"] for row in csv.DictReader(file)]
     assert found == cities
+
+
+@pytest.fixture(scope="module")
+def both_stars(spark, awkward_tables, tmp_path_factory):
+    staged = StagedStar.from_parquet(spark, awkward_tables)
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    refresh(warehouse, staged.staging)
+    return staged, warehouse
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        buyers.cohort_retention,
+        logistics.ordered_vs_delivered,
+        monitor.kpi_backfill,
+        products.freight_by_weight,
+        sales.monthly_sales,
+        subtotals.time_rollup,
+    ],
+)
+def test_a_stored_warehouse_answers_like_staging(both_stars, report):
+    staged, stored = map(report, both_stars)
+    assert stored.dtypes == staged.dtypes
+    assert_same_rows(stored.collect(), staged.collect())

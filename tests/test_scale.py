@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallymart import StagedStar, Staging, Warehouse
 from tallymart.mining import baskets
 from tallymart.operators import joins
-from tallymart.reports import buyers, monitor, products, sales
+from tallymart.reports import buyers, estimates, monitor, products, sales
 from tallymart.session import CHECKPOINT_DIR, scratch_folder, session_settings, shared_folder
 from tallymart.warehouse.refresh import refresh
 from tests.shop import shop_staging
-from tests.support import data_dir, final_plan, frame, lines, sorted_lines
+from tests.support import data_dir, final_plan, frame, lines, sorted_lines, staging_of
 
 # Makes a few megabytes behave like a large input: nothing is broadcast unasked, and a small partition is skewed.
 AS_IF_LARGE = {
@@ -66,7 +66,7 @@ def test_few_orders_narrow_items_and_customers_before_any_shuffle(spark, sample_
 @pytest.mark.parametrize(
     "table, column, report, join_key",
     [
-        ("stg_items", "order_id", sales.quarterly_sales, "order_id"),
+        ("stg_items", "order_id", estimates.order_value_quantiles, "order_id"),
         ("stg_orders", "order_id", sales.quarterly_sales, "order_id"),
         ("stg_items", "product_id", products.period_to_date_revenue, "product_key"),
         ("stg_orders", "customer_id", buyers.buyer_activity, "customer_key"),
@@ -80,6 +80,13 @@ def test_a_join_key_with_a_third_of_the_rows_is_split(spark, as_if_large, table,
     assert f"SortMergeJoin(skew=true) [{join_key}#" in final_plan(report(StagedStar(skewed)))
 
 
+def test_an_order_that_is_hot_on_both_sides_is_summed_and_never_multiplied_out(spark, as_if_large):
+    one = staging_of(spark, orders="o1,c1,shipped,2018-01-05,,2018-01-05", items="o1,1,p1,s1,2,1,2018-01-05")
+    copies = F.explode(F.sequence(F.lit(1), F.lit(10**6)))
+    star = StagedStar(Staging(lambda name: one.table(name).withColumn("copy", copies)))
+    assert lines(sales.quarterly_sales(star)) == ["2018,Q1,2000000000000.00,3000000000000.00,1"]
+
+
 def test_a_bulk_order_of_a_hundred_thousand_products_is_never_paired(spark):
     bulk = spark.range(100_000).select(F.lit("bulk"), F.concat(F.lit("p"), F.col("id").cast("string")))
     items = frame(spark, "order_id string, product_id string", "o1,p1\no1,p2\no1,other\no2,p1").union(bulk)
