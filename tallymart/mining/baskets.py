@@ -1,79 +1,53 @@
 """Products that are bought together. A basket is the set of different products in one order.
 
-Pairing everything in a basket is quadratic in its size, and one bulk order could outweigh all others. So every
-product sets its largest basket aside: products are matched only through their other baskets, and what the
-largest contributes is added by counting or by a lookup. The results are exact, and the largest basket of all
-is never paired.
+Pairing everything in a basket is quadratic in its size, and one bulk order could outweigh all others. Each job here
+avoids pairing bulk orders in its own way, and all of them still count every order in full.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import broadcast_if_small, lookup, splittable
 from tallymart.session import materialize
 
-# A basket is matched in tiles of about this many products, spread over at most this many tasks.
-TILE_SIZE = 200
+# A basket with more products is a bulk order. It is matched in tiles of this size, in at most this many tasks.
+BULK_SIZE = 100
 MAX_TILES = 500
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """Which products lie in which baskets.
-
-    ``members`` has ``order_id``, ``product_key`` and the basket's ``size``. ``products`` has, per product, its
-    number of baskets (``orders``), of those with other products (``shared_orders``) and of other products in them
-    (``copurchases``), and its ``largest`` basket as size and id.
-    """
-
-    members: DataFrame
-    products: DataFrame
-
-    @classmethod
-    def of(cls, items: DataFrame) -> "Baskets":
-        contents = items.select("order_id", F.col("product_id").alias("product_key")).dropna().distinct()
-        sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
-        members = materialize(lookup(contents, sizes, "order_id"))
-        products = members.groupBy("product_key").agg(
-            F.count("*").alias("orders"),
-            F.count_if(F.col("size") > 1).alias("shared_orders"),
-            F.sum(F.col("size") - 1).alias("copurchases"),
-            F.max(F.struct("size", "order_id")).alias("largest"),
-        )
-        return cls(members, materialize(products))
-
-    def shared(self) -> DataFrame:
-        """The members of baskets with at least two products."""
-        return self.members.where(F.col("size") > 1)
-
-    def outside_largest(self) -> DataFrame:
-        """Those of :meth:`shared` that are not their product's largest basket, with the product's figures."""
-        described = lookup(self.shared(), self.products, "product_key", "inner")
-        return described.where(F.col("order_id") != F.col("largest.order_id"))
+def basket_members(items: DataFrame) -> DataFrame:
+    """One row per basket and product in it: ``order_id``, ``product_key`` and the basket's ``size``."""
+    contents = items.select("order_id", F.col("product_id").alias("product_key")).dropna().distinct()
+    sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
+    return materialize(lookup(contents, sizes, "order_id"))
 
 
-def _meet(seekers: DataFrame, partners: DataFrame) -> DataFrame:
-    """Match two sets of members by basket, giving the structs ``one`` and ``other``. Large baskets are tiled."""
-    tiles = F.least(F.ceil(F.col("size") / TILE_SIZE), F.lit(MAX_TILES)).cast("int")
+def _meet(seekers: DataFrame, members: DataFrame) -> DataFrame:
+    """Match rows to the members of their basket, as the structs ``one`` and ``other``."""
+    tiles = F.least(F.ceil(F.col("size") / BULK_SIZE), F.lit(MAX_TILES)).cast("int")
     every_tile, own_tile = F.explode(F.sequence(F.lit(0), tiles - 1)), F.pmod(F.hash("product_key"), tiles)
     ones = seekers.select("order_id", every_tile.alias("tile"), F.struct("*").alias("one"))
-    others = partners.select("order_id", own_tile.alias("tile"), F.struct("*").alias("other"))
+    others = members.select("order_id", own_tile.alias("tile"), F.struct("*").alias("other"))
     return ones.join(others, ["order_id", "tile"]).select("one", "other")
 
 
 def basket_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets, with their lift.
 
-    Of the baskets that two products share, only the smaller of their two largest can have been set aside. So a
-    pair that shares two always meets in the rest, and one lookup completes its count.
+    Candidates come from a prefix filter: every product sets its largest basket aside and is matched through the
+    rest. Of the baskets that two products share, only the smaller of their two largest can have been set aside.
+    So a pair that shares two always meets, one lookup completes its count, and a bulk order is paired only among
+    those of its products that also lie in a larger one.
     """
     if min_orders < 2:
         raise ValueError("min_orders must be at least 2.")
-    baskets = Baskets.of(items)
-    rest = baskets.outside_largest()
-    a_sets_aside = F.col("one.largest") <= F.col("other.largest")
+    members = basket_members(items)
+    shared = members.where(F.col("size") > 1)
+    products = members.groupBy("product_key").agg(
+        F.count("*").alias("orders"), F.max(F.struct("size", "order_id")).alias("largest")
+    )
+    rest = lookup(shared, products, "product_key", "inner").where(F.col("order_id") != F.col("largest.order_id"))
+    rest = materialize(rest)
     met = (
         _meet(rest, rest)
         .where(F.col("one.product_key") < F.col("other.product_key"))
@@ -83,14 +57,14 @@ def basket_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
             F.col("one.orders").alias("orders_a"),
             F.col("other.orders").alias("orders_b"),
             F.least("one.largest", "other.largest")["order_id"].alias("order_id"),
-            a_sets_aside.alias("look_for_b"),
+            (F.col("one.largest") <= F.col("other.largest")).alias("look_for_b"),
         )
         .count()
         .withColumn("product_key", F.when(F.col("look_for_b"), F.col("product_b")).otherwise(F.col("product_a")))
     )
-    basket_count = baskets.members.agg(F.count_distinct("order_id")).scalar()
+    basket_count = members.agg(F.count_distinct("order_id")).scalar()
     return (
-        met.join(baskets.shared(), ["order_id", "product_key"], "left")
+        met.join(shared, ["order_id", "product_key"], "left")
         .withColumn("orders_both", F.col("count") + F.col("size").isNotNull().cast("int"))
         .where(F.col("orders_both") >= min_orders)
         .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
@@ -98,21 +72,28 @@ def basket_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     )
 
 
-def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """Per product that shares a basket, the number of other products it shares one with."""
-    further = (
-        _meet(baskets.outside_largest(), baskets.shared())
-        .select(F.col("one.product_key").alias("seeker"), "one.largest.order_id", "other.product_key")
+def neighbour_counts(members: DataFrame) -> DataFrame:
+    """Per product of :func:`basket_members`, the number of other products that it shares a basket with.
+
+    Products that lie in the same bulk orders reach the same products through them, so that reach is worked out once
+    per set of bulk orders, named by a 128-bit fingerprint. Ordinary baskets add whatever it does not hold yet.
+    """
+    bulk, ordinary = members.where(F.col("size") > BULK_SIZE), members.where(F.col("size") <= BULK_SIZE)
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2)])
+    bulk_sets = broadcast_if_small(materialize(bulk.groupBy("product_key").agg(fingerprint.alias("bulk_set"))))
+    orders_of_sets = lookup(bulk, bulk_sets, "product_key").select("bulk_set", "order_id", "size").distinct()
+    reach = materialize(_meet(orders_of_sets, bulk).select("one.bulk_set", "other.product_key").distinct())
+    beyond_reach = (
+        _meet(lookup(ordinary, bulk_sets, "product_key"), ordinary)
+        .select(F.col("one.product_key").alias("seeker"), "one.bulk_set", "other.product_key")
         .distinct()
-        .join(baskets.shared(), ["order_id", "product_key"], "left_anti")
-        .groupBy(F.col("seeker").alias("product_key"))
-        .count()
-    )
-    return (
-        baskets.products.where(F.col("largest.size") > 1)
-        .join(further, "product_key", "left")
-        .select("product_key", (F.col("largest.size") - 1 + F.zeroifnull("count")).alias("neighbours"))
+        .join(splittable(broadcast_if_small(reach), "product_key"), ["bulk_set", "product_key"], "left_anti")
+        .select("seeker", F.lit(1))
     )
+    within_reach = lookup(bulk_sets, reach.groupBy("bulk_set").count(), "bulk_set", "inner")
+    # Between them, the two parts hold the product itself once.
+    met = within_reach.select("product_key", "count").union(beyond_reach)
+    return met.groupBy("product_key").agg((F.sum("count") - 1).alias("neighbours"))
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -121,20 +102,21 @@ def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.8
     The edges are never listed. A product puts an equal share of its score per co-purchase into each of its
     baskets, and receives all that those baskets hold, less what it put in itself.
     """
-    baskets = Baskets.of(items)
+    shared = basket_members(items).where(F.col("size") > 1)
+    products = shared.groupBy("product_key").agg(
+        F.count("*").alias("orders"), F.sum(F.col("size") - 1).alias("copurchases")
+    )
     # The iterations shuffle numbers instead of text ids. Read off a checkpoint, these are the same in every pass.
-    number = F.monotonically_increasing_id()
-    nodes = baskets.products.where(F.col("copurchases") > 0).withColumn("node", number)
-    orders = materialize(baskets.shared().select("order_id").distinct()).withColumn("basket", number)
-    members = lookup(lookup(baskets.shared(), orders, "order_id"), nodes, "product_key")
-    members = materialize(members.select("basket", "node"))
+    nodes = materialize(products).withColumn("node", F.monotonically_increasing_id())
+    baskets = materialize(shared.select("order_id").distinct()).withColumn("basket", F.monotonically_increasing_id())
+    members = materialize(lookup(lookup(shared, baskets, "order_id"), nodes, "product_key").select("basket", "node"))
 
     uniform = 1 / max(nodes.count(), 1)
-    ranks = nodes.select("node", "shared_orders", "copurchases", F.lit(uniform).alias("score"))
+    ranks = nodes.select("node", "orders", "copurchases", F.lit(uniform).alias("score"))
     share = F.col("score") / F.col("copurchases")
-    score = (1 - damping) * uniform + damping * (F.col("taken") - F.col("shared_orders") * share)
+    score = (1 - damping) * uniform + damping * (F.col("taken") - F.col("orders") * share)
     for _ in range(iterations):
         pots = lookup(members, ranks, "node", "inner").groupBy("basket").agg(F.sum(share).alias("pot"))
         takings = lookup(members, pots, "basket", "inner").groupBy("node").agg(F.sum("pot").alias("taken"))
         ranks = materialize(ranks.join(takings, "node").withColumn("score", score).drop("taken"))
-    return neighbour_counts(baskets).join(nodes.join(ranks, "node").select("product_key", "score"), "product_key")
+    return neighbour_counts(shared).join(nodes.join(ranks, "node").select("product_key", "score"), "product_key")

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart import StagedStar, Staging, Warehouse
+from tallymart.definitions import sql_definition
 from tallymart.mining import baskets
+from tallymart.mining import queries as mining_queries
 from tallymart.operators import joins
+from tallymart.operators.frames import stack
 from tallymart.reports import buyers, estimates, monitor, products, sales
 from tallymart.session import CHECKPOINT_DIR, scratch_folder, session_settings, shared_folder
 from tallymart.warehouse.refresh import refresh
 from tests.shop import shop_staging
-from tests.support import data_dir, final_plan, frame, lines, sorted_lines, staging_of
+from tests.support import assert_matches_sql, data_dir, final_plan, frame, lines, sorted_lines, staging_of
 
 # Makes a few megabytes behave like a large input: nothing is broadcast unasked, and a small partition is skewed.
 AS_IF_LARGE = {
@@ -97,16 +100,17 @@ def test_a_bulk_order_of_a_hundred_thousand_products_is_never_paired(spark):
     assert ranks.agg(F.sum("score")).first()[0] == pytest.approx(1)
 
 
-def test_tiling_large_baskets_changes_no_result(spark, awkward_tables, monkeypatch):
-    items = Staging.from_parquet(spark, awkward_tables).items
+def test_neighbours_in_overlapping_bulk_orders_are_counted_without_pairing_them(spark):
+    spans = {"a": (0, 60_000), "b": (30_000, 100_000)}
+    items = stack(spark.range(*span).withColumn("order_id", F.lit(name)) for name, span in spans.items())
+    counts = baskets.neighbour_counts(baskets.basket_members(items.withColumnRenamed("id", "product_id")))
+    assert sorted_lines(counts.groupBy("neighbours").count()) == ["59999,30000", "69999,40000", "99999,30000"]
 
-    def results():
-        neighbours = baskets.neighbour_counts(baskets.Baskets.of(items))
-        return sorted_lines(baskets.basket_pairs(items)), sorted_lines(neighbours)
 
-    untiled = results()
-    monkeypatch.setattr(baskets, "TILE_SIZE", 1)
-    assert results() == untiled
+@pytest.mark.parametrize("query", [mining_queries.basket_pairs, mining_queries.copurchase_rank])
+def test_treating_baskets_as_bulk_orders_changes_no_result(spark, awkward_tables, monkeypatch, query):
+    monkeypatch.setattr(baskets, "BULK_SIZE", 2)
+    assert_matches_sql(query(spark, awkward_tables), sql_definition(query), awkward_tables)
 
 
 def test_scratch_space_follows_the_session_setting(spark, tmp_path):
