@@ -19,7 +19,7 @@ def checked_amount(amount: Column) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
-    """The value, with 0 in place of null."""
+    """The value, with 0 in place of null. The zero is the narrowest number, so the value keeps its type."""
     return F.coalesce(value, F.lit(0).cast("tinyint"))
 
 

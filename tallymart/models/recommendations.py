@@ -18,8 +18,9 @@ from tallymart.warehouse.star import Star
 # Two purchases are related if they are at most this many steps apart in a buyer's history.
 REACH = 3
 
-# The model's size: the number of companions that it keeps per product.
-COMPANIONS = 20
+# A weaker affinity is taken for chance. A product's affinities add up to less than twice the reach, so however
+# popular it is, fewer than 2 * REACH / MIN_AFFINITY of them can be this strong.
+MIN_AFFINITY = 0.05
 
 # Imaginary buyers added to every product, so that one chance meeting of two rare products counts for little.
 PRIOR_BUYERS = 10
@@ -38,7 +39,7 @@ def purchase_histories(star: Star, as_of: date) -> DataFrame:
 
 
 def product_companions(histories: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per product, those most often bought around it; ``affinity`` estimates the share of its buyers who did.
+    """Per product, those often bought around it; ``affinity`` estimates the share of its buyers who did.
 
     Relating a purchase to its few neighbours in time keeps the work linear, even in a reseller's history.
     """
@@ -51,9 +52,10 @@ def product_companions(histories: DataFrame, popularity: DataFrame) -> DataFrame
         .groupBy("product_key", "companion")
         .count()
     )
-    closest = top_per_key(meetings, ["product_key"], [F.desc("count"), "companion"], COMPANIONS)
-    return closest.join(popularity, "product_key").select(
-        "product_key", "companion", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("affinity")
+    return (
+        lookup(meetings, popularity, "product_key", "inner")
+        .select("product_key", "companion", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("affinity"))
+        .where(F.col("affinity") >= MIN_AFFINITY)
     )
 
 

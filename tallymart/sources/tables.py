@@ -46,9 +46,6 @@ class StoredTable:
         self._data_files = "*=*/part-*" if partition_by else "part-*"
         self._rewrite_folder = f"{self.path}/_rewrite/rows"
 
-    def exists(self) -> bool:
-        return self._files.exists(self.path)
-
     def create(self) -> "StoredTable":
         """Make the table readable, with no rows, unless it exists."""
         self._files.make_folder(self.path)
@@ -86,7 +83,8 @@ class StoredTable:
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, which were worked out from :meth:`read_for_rewrite`.
 
-        The rows are saved before the table is touched, so after a stop the next write can finish the job.
+        The rows are saved before the table is touched, so after a stop the next write can finish the job. The saved
+        copy stays until the next rewrite.
         """
         revised = conform(rows, self._traced_schema).hint("rebalance", self.partition_by)
         self._writer(revised).parquet(self._rewrite_folder)

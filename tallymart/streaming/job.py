@@ -100,18 +100,23 @@ class BatchwiseJob(StreamJob):
 
 
 class RunningTotals:
-    """A small table of sums by ``keys``, beside the log of changes per batch from which it can be rebuilt."""
+    """A small table of sums by ``keys``, to which every batch of a stream adds its changes.
+
+    Two working copies take turns: a batch reads the one that the batch before wrote and replaces the other. So a
+    replay finds its input untouched, and the cost of a batch does not grow with the number before it.
+    """
 
     def __init__(self, spark: SparkSession, location: str, name: str, schema: StructType, keys: Sequence[str]):
-        self._totals = StoredTable(spark, location, name, schema).create()
-        self._changes = StoredTable(spark, location, f"{name}_changes", schema)
+        self._published = StoredTable(spark, location, name, schema).create()
+        self._copies = [StoredTable(spark, f"{location}/_totals", f"{name}_{turn}", schema).create() for turn in (0, 1)]
         self._keys = keys
         self._sums = [F.sum(name).alias(name) for name in schema.names if name not in keys]
 
     def add(self, batch_no: int, changes: DataFrame) -> None:
-        """Add a batch's signed changes, once however often the batch is replayed."""
-        self._changes.append(batch_no, lambda: changes.groupBy(*self._keys).agg(*self._sums))
-        self._totals.replace(self._changes.read().groupBy(*self._keys).agg(*self._sums))
+        """Add a batch's signed changes. Every batch must call this, in order."""
+        before, after = self._copies[(batch_no - 1) % 2].read(), self._copies[batch_no % 2]
+        after.replace(before.union(changes.select(*before.columns)).groupBy(*self._keys).agg(*self._sums))
+        self._published.replace(after.read())
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        return self._published.read()

@@ -73,7 +73,10 @@ def _register(warehouse: Warehouse, batch: Batch) -> None:
     """
     files, folder = Files(warehouse.spark), f"{warehouse.fact_table.path}/_batches"
     files.make_folder(folder)
-    for entry in files.entries(folder):
+    registered = files.entries(folder)
+    if not registered and batch.since is None and not warehouse.fact_sales().isEmpty():
+        raise ValueError(f"{batch} conflicts with the sales of an earlier refresh; give it a start.")
+    for entry in registered:
         number, *ends = entry.name.split("_")
         earlier = Batch(int(number), *[datetime.fromisoformat(end) if end else None for end in ends])
         if batch.conflicts_with(earlier):
@@ -97,8 +100,9 @@ def load_batch(warehouse: Warehouse, staging: Staging, batch: Batch, week_mode:
 def reload_months(warehouse: Warehouse, staging: Staging, batch: Batch) -> list[int]:
     """Rebuild the purchase months to which ``batch`` adds sales, and return them as yyyymm.
 
-    This is the alternative to appending: it writes more, but keeps each month in few files. Restated rows get new
-    fact ids. Both the months and their rows follow from staging alone, so a repeat doubles nothing.
+    This is the alternative to appending: it writes more, but keeps each month in few files. Both the months and
+    their rows follow from staging alone, so a repeat doubles nothing. Restated rows get new fact ids and staging's
+    status, so merge the order updates again afterwards.
     """
     months = facts.purchase_months(facts.fact_rows(new_sales(staging, batch)))
     if months:

@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what its plain SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymart.catalog import named_queries
@@ -13,14 +15,28 @@ DEFINED = {name: query for name, query in named_queries().items() if sql_definit
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "CollectLimit", "Python", "InPandas")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, tables, name):
-    result = DEFINED[name](spark, tables)
-    assert_matches_sql(result, sql_definition(DEFINED[name]), tables)
+def check(spark, name, folder):
+    result = DEFINED[name](spark, folder)
+    assert_matches_sql(result, sql_definition(DEFINED[name]), folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables"])
+def checks(request, spark):
+    """The checks of the selected queries, running side by side: one small query leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "checks" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, name, folder) for name in DEFINED if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(checks, name):
+    checks[name].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -38,5 +54,4 @@ def test_query_matches_its_definition(spark, tables, name):
     ],
 )
 def test_query_copes_with_empty_tables(spark, tmp_path, name):
-    folder = write_tables(tmp_path, {})
-    assert_matches_sql(DEFINED[name](spark, folder), sql_definition(DEFINED[name]), folder)
+    check(spark, name, write_tables(tmp_path, {}))

@@ -105,6 +105,14 @@ def test_batches_wait_for_partners_and_survive_stops_and_repeats(warehouse, stag
     assert sorted_lines(warehouse.dim_customer().select("customer_city")) == ["first to arrive", "new"]
 
 
+def test_batches_continue_a_refreshed_warehouse_but_cannot_load_its_history_again(warehouse, staging):
+    refresh(warehouse, staging.arrivals(before=CUTOFF))
+    with pytest.raises(ValueError, match="earlier refresh"):
+        incremental.load_batch(warehouse, staging, Batch(1))
+    incremental.load_batch(warehouse, staging, Batch(1, since=CUTOFF))
+    assert fact_ids(warehouse) == [1, 2, 3, 4]
+
+
 def test_month_reload_writes_only_touched_months(warehouse, staging):
     refresh(warehouse, staging.arrivals(before=CUTOFF), dimensions=[])
     before = data_files(warehouse.fact_table.path)
