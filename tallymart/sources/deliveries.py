@@ -30,6 +30,7 @@ STAR_FILES = ("orders.csv", "order_items.csv", "products.csv", "customers.csv",
 # A task holds a file up to this size in memory as a whole.
 SPLIT_ABOVE_BYTES = 16 << 20
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -72,7 +73,9 @@ def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], split_above: i
     records = stack([local_frame(spark, [], CSV_RECORDS), *parts])
     headers = records.where(F.col("record_no") == 1)
     if small:
-        texts = spark.read.text(small, wholetext=True)
+        # Left alone, Spark would start a task for every path just to look it up.
+        with session_settings(spark, _one_per_core(spark, _LISTING_TASKS)):
+            texts = spark.read.text(small, wholetext=True)
         records = records.union(records_of_files(texts))
         headers = headers.union(records_of_files(texts, headers_only=True))
     return CsvRecords(records, headers)
@@ -80,11 +83,15 @@ def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], split_above: i
 
 def _read_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # Split sizes follow the number of cores. Both passes must see the same splits, even if executors come or go.
-    min_splits = spark.conf.get(_MIN_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {_MIN_SPLITS: min_splits}):
+    with session_settings(spark, _one_per_core(spark, _MIN_SPLITS)):
         return materialize(records_of_lines(spark.read.text(paths, lineSep="\n")))
 
 
+def _one_per_core(spark: SparkSession, setting: str) -> dict[str, str]:
+    """The setting as the session has it, or else at the present number of cores."""
+    return {setting: spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)}
+
+
 def read_deliveries(spark: SparkSession, folders: Sequence[str], names: Collection[str] | None = None) -> CsvRecords:
     """Read all CSV files of ``folders``, or those with one of ``names``."""
     return read_csv_files(spark, find_csv_files(spark, folders, names))

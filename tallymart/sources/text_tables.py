@@ -4,6 +4,8 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
+from operator import call
 from typing import Literal
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -75,17 +77,18 @@ class TextTables:
             if file.usable or keep_unusable:
                 tables[file.file_name].append(file)
 
-        def write(file_name: str) -> None:
-            rows = csv.select_columns(file_name, headers, column_spellings(file.names for file in tables[file_name]))
+        writes = []
+        for file_name, files in tables.items():
+            rows = csv.select_columns(file_name, headers, column_spellings(file.names for file in files))
+            if any(file.rows_loaded for file in files):
+                writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FOLDER)
+                writes.append(partial(writer.parquet, self._table_path(file_name), mode="overwrite"))
             # A file without rows gives the partitioned write nothing to replace its earlier rows with.
-            no_rows = rows.drop(SOURCE_FOLDER).limit(0)
-            for file in tables[file_name]:
+            for file in files:
                 if not file.rows_loaded:
-                    no_rows.write.parquet(self._partition_path(file.folder, file_name), mode="overwrite")
-            writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FOLDER)
-            writer.parquet(self._table_path(file_name), mode="overwrite")
-
-        run_concurrently(self.spark, write, tables)
+                    writer = local_frame(self.spark, [], rows.drop(SOURCE_FOLDER).schema).write.mode("overwrite")
+                    writes.append(partial(writer.parquet, self._partition_path(file.folder, file_name)))
+        run_concurrently(self.spark, call, writes)
         return counts
 
     def _table_path(self, file_name: str) -> str:
