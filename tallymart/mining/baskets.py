@@ -63,12 +63,13 @@ def basket_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
         .withColumn("product_key", F.when(F.col("look_for_b"), F.col("product_b")).otherwise(F.col("product_a")))
     )
     basket_count = members.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("orders_both").cast("double") * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
         met.join(shared, ["order_id", "product_key"], "left")
         .withColumn("orders_both", F.col("count") + F.col("size").isNotNull().cast("int"))
         .where(F.col("orders_both") >= min_orders)
         .select("product_a", "product_b", "orders_both", "orders_a", "orders_b")
-        .withColumn("lift", F.col("orders_both") / F.col("orders_a") * basket_count / F.col("orders_b"))
+        .withColumn("lift", lift)
     )
 
 
