@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import ahocorasick
 
@@ -40,8 +41,9 @@ EXCEPTIONS = (
 class Lexicon:
     """Terms with weights, and phrases inside which they do not count.
 
-    A term or phrase is one or more whole words; with a closing ``*`` its last word may go on. A text's score is the
-    logistic function of ``bias`` plus the weights of all matches, divided by :func:`length_norm`.
+    A term or phrase is one or more whole words. With a closing ``*`` its last word may go on, and with ``+`` it must.
+    The weights of a text's matches are summed and divided by :func:`length_norm`. Its score is the logistic function
+    of that plus ``bias``.
     """
 
     weights: Mapping[str, float]
@@ -75,15 +77,24 @@ class _Letters(dict):
 _LETTERS = _Letters()
 
 
-def folded_words(text: str) -> list[str]:
-    """A text's words in lower case, with look-alike letters, and digits that touch letters, as plain letters."""
+def readings(text: str) -> list[list[str]]:
+    """A text's words in lower case, with look-alike letters, and digits and signs inside words, as plain letters.
+
+    Digits and signs at the edge of a word may be decoration or stand for letters. The first reading takes them for
+    decoration; if there are any, a second takes them for letters.
+    """
     plain = unicodedata.normalize("NFKC", text).translate(_LETTERS)
-    return _SUBSTITUTE_RUN.sub(_as_letters, plain).split()
+    first, runs = _SUBSTITUTE_RUN.subn(partial(_read_run, at_edges=False), plain)
+    second = _SUBSTITUTE_RUN.sub(partial(_read_run, at_edges=True), plain) if runs else first
+    return [first.split()] if first == second else [first.split(), second.split()]
 
 
-def _as_letters(run: re.Match) -> str:
+def _read_run(run: re.Match, at_edges: bool) -> str:
     neighbours = run.string[max(run.start() - 1, 0) : run.start()], run.string[run.end() : run.end() + 1]
-    return run[0].translate(_SUBSTITUTES) if any(map(str.isalpha, neighbours)) else run[0]
+    letters = sum(map(str.isalpha, neighbours))
+    if not letters:
+        return run[0]
+    return run[0].translate(_SUBSTITUTES) if letters == 2 or at_edges else ""
 
 
 def _skeleton(text: str) -> str:
@@ -96,25 +107,30 @@ class Matcher:
     def __init__(self, lexicon: Lexicon):
         entries = defaultdict(list)
         for phrase, term in [*zip(lexicon.weights, lexicon.weights), *[(name, None) for name in lexicon.exceptions]]:
-            if words := folded_words(phrase):
-                pattern = " " + " ".join(words) + ("" if phrase.endswith("*") else " ")
-                entries[_skeleton(pattern)].append((pattern, term))
+            if words := readings(phrase)[-1]:
+                pattern = " " + " ".join(words) + ("" if phrase.endswith(("*", "+")) else " ")
+                entries[_skeleton(pattern)].append((pattern, phrase.endswith("+"), term))
         self._automaton = ahocorasick.Automaton()
         for skeleton, alike in entries.items():
             self._automaton.add_word(skeleton, alike)
         self._automaton.make_automaton()
 
     def match(self, text: str) -> tuple[Counter[str], int]:
-        """How often each term occurs outside the exceptions, and the number of words."""
-        words = folded_words(text)
+        """How often each term occurs outside the exceptions, in the reading that has it most; and the word count."""
+        found = readings(text)
+        return reduce(Counter.__or__, map(self._count, found)), len(found[0])
+
+    def _count(self, words: list[str]) -> Counter[str]:
         folded = f" {' '.join(words)} "
         hits, excused = [], bytearray(len(folded))
         for last, alike in self._automaton.iter(_skeleton(folded)) if len(self._automaton) else ():
-            for pattern, term in alike:
+            for pattern, must_go_on, term in alike:
+                if must_go_on and folded[last + 1] == " ":
+                    continue
                 span = slice(last + 1 - len(pattern), last + 1)
                 if all(found in (wanted, "1") for found, wanted in zip(folded[span], pattern)):
                     if term is None:
                         excused[span] = b"\x01" * len(pattern)
                     else:
                         hits.append((term, span))
-        return Counter(term for term, span in hits if not all(excused[span])), len(words)
+        return Counter(term for term, span in hits if not all(excused[span]))

@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted lexicon, and learning such a lexicon from labelled documents."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -8,25 +8,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.llm import arrays
 from tallymart.llm.corpus import stash, text_or_empty, texts
-from tallymart.llm.lexicon import EXCEPTIONS, Lexicon, Matcher, folded_words, length_norm
+from tallymart.llm.lexicon import EXCEPTIONS, Lexicon, Matcher, length_norm, readings
 from tallymart.operators.keys import first_per_key
 
 MAX_TRAINING_DOCS = 20_000
 MAX_TERMS = 2_000
 
 _BLOCK_BYTES = 4 << 20
-_STEM_LENGTHS = range(4, 9)
+_STEM_LENGTHS = range(3, 11)
 # A term is a candidate if this many toxic documents hold it, and they are this share of all that hold it.
 _MIN_TOXIC_DOCS = 2
-_MIN_PRECISION = 0.8
+_MIN_PRECISION = 0.5
 # The first penalty drops terms that only keep toxic ones company. The second spreads weight over the real ones.
 _L1_PENALTY = 0.15
 _L2_PENALTY = 0.01
 _FIT_STEPS = 1500
 
+_TERM_COUNTS = pa.schema(
+    {
+        "term": pa.string(),
+        "docs": pa.int64(),
+        "toxic": pa.int64(),
+        "lowest_next": pa.string(),
+        "highest_next": pa.string(),
+    }
+)
+
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``score`` from 0 to 1, ``n_words`` and ``matches`` (term to count).
@@ -60,7 +71,7 @@ def learn_lexicon(
     """Learn terms and weights from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     At most ``max_training_docs`` labelled documents are used, chosen by a hash of their id. Words and word stems
-    that occur almost only in toxic ones are candidates, and the ``max_terms`` best are weighted by a logistic
+    that occur mostly in toxic ones are candidates, and the ``max_terms`` best are weighted by a logistic
     regression without negative weights.
 
     Null labels and ids are ignored. An id with conflicting labels is toxic, and copies of a text count once. Without
@@ -83,24 +94,31 @@ def learn_lexicon(
 
 
 def _candidate_terms(sample: DataFrame, limit: int) -> list[str]:
-    counted = sample.mapInArrow(_count_terms, "term string, docs long, toxic long").groupBy("term")
-    terms = counted.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+    counted = sample.mapInArrow(_count_terms, from_arrow_schema(_TERM_COUNTS)).groupBy("term")
+    branches = (F.min("lowest_next") < F.max("highest_next")).alias("branches")
+    terms = counted.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"), branches)
     telling = terms.where((F.col("toxic") >= _MIN_TOXIC_DOCS) & (F.col("toxic") >= _MIN_PRECISION * F.col("docs")))
+    # A stem that always goes on in the same way says no more than the longer one, and would match harmless words.
+    telling = telling.where(F.col("branches") | ~F.col("term").endswith("+"))
     return [row.term for row in telling.orderBy(F.desc("toxic"), "docs", "term").take(limit)]
 
 
 def _count_terms(batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each block a word or stem occurs, and in how many toxic ones."""
+    """In how many documents of each block a word or stem occurs, in how many toxic ones, and how it goes on there."""
     for block in arrays.text_blocks(batches, _BLOCK_BYTES):
-        docs, toxic = Counter(), Counter()
+        docs, toxic, sequels = Counter(), Counter(), defaultdict(set)
         for text, label in zip(block["text"].to_pylist(), block["toxic"].to_pylist()):
-            terms = set(folded_words(text))
-            terms |= {word[:length] + "*" for word in terms for length in _STEM_LENGTHS if length <= len(word)}
+            words = set(readings(text)[0])
+            stems = [(word[:size] + "+", word[size]) for word in words for size in _STEM_LENGTHS if size < len(word)]
+            terms = words.union(stem for stem, _ in stems)
             docs.update(terms)
             if label:
                 toxic.update(terms)
-        if docs:
-            yield pa.record_batch({"term": list(docs), "docs": list(docs.values()), "toxic": [toxic[t] for t in docs]})
+                for stem, letter in stems:
+                    sequels[stem].add(letter)
+        letters = [[pick(sequels[term]) if term in sequels else None for term in docs] for pick in (min, max)]
+        counts = list(docs.values()), [toxic.get(term, 0) for term in docs]
+        yield pa.record_batch([list(docs), *counts, *letters], schema=_TERM_COUNTS)
 
 
 def _features(batches: arrays.Batches, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
