@@ -8,18 +8,20 @@ in one place, so hubs are harmless.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.frames import without_idle_tasks
 from tallymart.operators.joins import lookup
 from tallymart.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of a two-column frame of text ids to its ``component``: the lowest id connected to it.
+    """Map each ``node`` of a two-column frame of ids to its ``component``: the lowest id connected to it.
 
     The lowest id itself gets no row, and neither does a node without edges; each is its own component.
     """
     ends = F.greatest(*edges.columns).alias("child"), F.least(*edges.columns).alias("parent")
     links = materialize(edges.select(*ends).where(F.col("child") != F.col("parent")).distinct())
-    while not _only_stars(links):
+    most_links = links.count()
+    while not _only_stars(links := without_idle_tasks(links, most_links)):
         links = materialize(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# So many narrow rows keep a task busy for long enough to be worth starting it.
+ROWS_PER_TASK = 250_000
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of job metadata, such as a file listing or step outcomes.
@@ -29,6 +32,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def without_idle_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows in no more partitions than they fill, for the rounds of an iterative job."""
+    return rows.coalesce(1 + count // ROWS_PER_TASK)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the declared columns by name, in declared order and with declared types."""
     return rows.select(*[F.col(quoted(field.name)).cast(field.dataType) for field in schema])

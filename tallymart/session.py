@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.sources.files import Files
+from tallymart.sources.files import Files, literal_path
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_CONCURRENT_JOBS = 8
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -105,6 +107,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder that lasts as long as the application.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and does not run its last stage twice. It
+    survives the loss of executors, so the shuffle files that led to it are released at once.
+    """
+    spark = rows.sparkSession
+    split_skewed_joins(spark)
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit ``job`` for all items side by side, so that one job's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
