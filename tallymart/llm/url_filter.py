@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.corpus import stash
-from tallymart.operators.frames import stack
+from tallymart.operators.frames import stack, without_idle_tasks
 from tallymart.operators.joins import broadcast_if_small, lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -92,15 +92,17 @@ def reputation(edges: DataFrame, seeds: DataFrame, settings: Propagation = Propa
         (settings.damping * F.col("along") / F.greatest("links_out", F.lit(1.0))).alias("along"),
         (settings.damping * F.col("against") / F.greatest("links_in", F.lit(1.0))).alias("against"),
     )
-    routes = broadcast_if_small(stash(routes, "host-routes"))
+    routes, waves = stash(routes, "host-routes"), [stash(_sum_by_host(seeds), "reputation-seeds")]
+    most_rows = routes.count() + waves[0].count()
+    routes = without_idle_tasks(routes, most_rows)
 
-    waves = [stash(_sum_by_host(seeds), "reputation-seeds")]
     seeded = _mass(waves[0])
     passed_on = F.col("trust") * F.col("along"), F.col("distrust") * F.col("against")
     for _ in range(settings.rounds):
-        sent = waves[-1].join(routes, "host").select("target", *passed_on).toDF("host", "trust", "distrust")
-        waves.append(stash(_sum_by_host(sent), "reputation-wave"))
-        if all(left <= settings.tolerance * start for left, start in zip(_mass(waves[-1]), seeded)):
+        sent = without_idle_tasks(waves[-1], most_rows).join(routes, "host").select("target", *passed_on)
+        waves.append(stash(_sum_by_host(sent.toDF("host", "trust", "distrust")), "reputation-wave"))
+        mass = _mass(without_idle_tasks(waves[-1], most_rows))
+        if all(left <= settings.tolerance * start for left, start in zip(mass, seeded)):
             break
     settled = {name: (1 - settings.damping) * F.col(name) for name in ("trust", "distrust")}
     return stash(_sum_by_host(stack(waves)).withColumns(settled), "reputation")
