@@ -29,7 +29,9 @@ _PROOF_POINTS = (0.25, 0.5, 0.625, 0.75, 0.875, 1.0)
 # Exact scoring takes over once at most this share of a shard may still be in the top k.
 _RESCORED_SHARE = 1 / 16
 
-_SHARD = "shard long, ids binary, vectors binary, step long, dimensions binary, impacts binary, bounds binary, postings binary"
+_SHARD = """
+    shard long, ids binary, vectors binary, step long, dimensions binary, impacts binary, bounds binary, postings binary
+"""
 
 
 def quantise(vector: Column, scale: int) -> Column:

@@ -22,6 +22,8 @@ from tallymart.operators.joins import broadcast_if_small, lookup
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Whether two contents are linked.
 Confirm = Callable[[bytes, bytes], bool]
+# What is found in a batch of whole tiles, given their offsets.
+Solve = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 SLICE_BYTES = 32 << 20
 _STRIP_ROWS = 64
@@ -38,7 +40,7 @@ def deal_tiles(members: DataFrame, own: Column, partners: Column) -> DataFrame:
     return dealt.withColumns({"tile": tile, "side": side}).drop("own", "other")
 
 
-def map_tiles(tiles: DataFrame, solve: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+def map_tiles(tiles: DataFrame, solve: Solve, schema: str) -> DataFrame:
     """Call ``solve`` with batches of whole tiles, each sorted by ``side`` and ``node``, and with their offsets."""
     ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", "side", "node")
     return ordered.mapInArrow(lambda batches: (solve(*whole) for whole in _whole_tiles(batches)), schema)
@@ -140,7 +142,9 @@ def _strays_against_all(labelled: DataFrame) -> DataFrame:
     return deal_tiles(rows, own, F.when(in_main, strays).otherwise(strays + main))
 
 
-def _spanning_links(rows: pa.RecordBatch, bounds: np.ndarray, screen: Screen, confirm: Confirm | None) -> pa.RecordBatch:
+def _spanning_links(
+    rows: pa.RecordBatch, bounds: np.ndarray, screen: Screen, confirm: Confirm | None
+) -> pa.RecordBatch:
     """Just enough links to connect what is linked within each tile: fewer than it has rows."""
     nodes, sides, all_labels = rows["node"].to_numpy(), rows["side"].to_numpy(), rows["label"].to_numpy().copy()
     if pa.types.is_integer(rows["sketch"].type):

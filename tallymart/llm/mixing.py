@@ -112,7 +112,7 @@ def mix_sources(
     return Mix(rows, packed, _spans(packed, slots, block_words))
 
 
-def capped_targets(sizes: Mapping[Source, int], weights: Weights, budget: float, max_epochs: int) -> dict[Source, float]:
+def capped_targets(sizes: Mapping[Source, int], weights: Weights, budget: float, max_epochs: int) -> Weights:
     """Share ``budget`` by weight, with no target above ``max_epochs`` times its source's size."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights must not be negative.")

@@ -60,7 +60,8 @@ def _load_ranks(content: bytes) -> Split:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=_BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def _load_pieces(content: bytes) -> Split:
@@ -116,7 +117,7 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
     amounts = F.lit(1), F.coalesce("n_tokens", F.lit(0)), F.coalesce("n_bytes", F.lit(0))
-    return counts.select(*GROUPS, *[(sign * amount).cast("long").alias(name) for name, amount in zip(MEASURES, amounts)])
+    return counts.select(*GROUPS, *[sign * amount.cast("long") for amount in amounts]).toDF(*GROUPS, *MEASURES)
 
 
 class TokenLedger:

@@ -23,7 +23,7 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents from (id, text) or (id, text, source), over a few partitions."""
-    full = [(doc_id, text, "en", source[0] if source else "web", text and len(text) or 0) for doc_id, text, *source in rows]
+    full = [(doc_id, text, "en", (*source, "web")[0], len(text or "")) for doc_id, text, *source in rows]
     return frame(spark, DOCUMENTS, full).coalesce(3)
 
 

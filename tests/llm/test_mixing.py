@@ -41,7 +41,7 @@ def test_excess_over_the_cap_is_shared_by_weight():
 
 def test_every_key_and_size_gives_a_permutation(spark):
     cases = spark.createDataFrame([(size, key) for size in (1, 2, 7, 1000) for key in (1, 2)], "size long, key long")
-    places = F.transform(F.sequence(F.lit(0), cases["size"] - 1), lambda index: permute(index, cases["size"], cases.key))
+    places = F.transform(F.sequence(F.lit(0), cases.size - 1), lambda index: permute(index, cases.size, cases.key))
     orders = [order for (order,) in cases.select(places).collect()]
     assert all(sorted(order) == list(range(len(order))) for order in orders)
     assert np.abs(np.corrcoef([range(1000), *orders[-2:]]) - np.eye(3)).max() < 0.15

@@ -27,7 +27,8 @@ def library(model):
 @pytest.mark.parametrize("block_bytes", [1, 2_000, pieces.BLOCK_BYTES])
 def test_odd_rows_get_the_ids_of_the_library_at_any_block_size(spark, model, library, block_bytes):
     # Made-up strings of everything that could confuse the cutting into chunks.
-    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\r", "\t", "\0", "the", "ing", "1", "é", "ﬁ", "😀", "<s>", "\xa0", ";"]
+    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\r", "\t", "\0", "\xa0"]
+    parts += ["the", "ing", "1", "é", "ﬁ", "😀", "<s>", ";"]
     rng = random.Random(0)
     rows = [(number, "".join(rng.choices(parts, k=rng.randrange(12)))) for number in range(120)]
     rows += [(200, None), (201, " "), (None, "no id"), (202, "twice"), (202, "twice"), (202, "same id")]

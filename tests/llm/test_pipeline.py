@@ -16,7 +16,8 @@ FOOTER = "\nAll rights reserved."
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
     """Each stage's rows, on documents 0 to 29 that are toxic, 30 to 99 that are clean, and some odd ones."""
-    rows = [(seed, " ".join(prose(seed, 120) + ["blork"] * 3 * (seed < 30)) + FOOTER, "abc"[seed % 3]) for seed in range(100)]
+    texts = [" ".join(prose(seed, 120) + ["blork"] * 3 * (seed < 30)) + FOOTER for seed in range(100)]
+    rows = [(doc_id, text, "abc"[doc_id % 3]) for doc_id, text in enumerate(texts)]
     # Broken into other lines, a near copy gets past the removal of lines.
     near = edited(prose(40, 120), 0, 1)
     rows += [(100, " ".join(near[:60]) + "\n" + " ".join(near[60:]), "a"), (101, rows[41][1], "a")]

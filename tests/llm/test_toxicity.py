@@ -50,12 +50,13 @@ def test_odd_rows_are_scored_and_length_dilutes_a_match(spark):
 def test_words_and_stems_are_learned_from_untidy_labels(spark):
     insults = ["blork", "zanka", "zankel", "zankum"]
     texts = [" ".join(prose(seed % 7, 30) + [f"no{seed}", insults[seed % 4] * (seed < 40)]) for seed in range(200)]
-    labels = [(seed, int(seed < 40)) for seed in range(200)] + [(0, 0), (1, 1), (50, None), (None, 1), (200, 0), (999, 1)]
+    labels = [(seed, int(seed < 40)) for seed in range(200)]
+    labels += [(0, 0), (1, 1), (50, None), (None, 1), (200, 0), (999, 1)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (0, texts[0]), (200, None)]))
     lexicon = learn_lexicon(docs, with_clashing_columns(frame(spark, LABELS, labels)))
     assert {"blork", "zank+"} <= set(lexicon.weights) <= {"zank+", *insults}
-    verdicts = [lexicon.score(*Matcher(lexicon).match(text)) >= 0.5 for text in ("bl0rk", "zankish", "blorky", texts[99])]
-    assert verdicts == [True, True, False, False]
+    scores = [lexicon.score(*Matcher(lexicon).match(text)) for text in ("bl0rk", "zankish", "blorky", texts[99])]
+    assert [score >= 0.5 for score in scores] == [True, True, False, False]
 
 
 def test_without_examples_nothing_is_toxic(spark):
