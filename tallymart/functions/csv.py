@@ -12,17 +12,6 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_RECORD = rf"(?!\z)(?:{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
-
-
-def all_records(text: Column) -> Column:
-    """The records in the text of a whole file. Each ends at a line feed outside quotes, or at the end."""
-    return F.regexp_extract_all(text, F.lit(_RECORD))
-
-
-def first_record(text: Column) -> Column:
-    """The first of :func:`all_records`, found without matching the others."""
-    return F.regexp_extract(text, _RECORD, 1)
 
 
 def raw_fields(record: Column) -> Column:
@@ -53,11 +42,6 @@ def field_value(raw_field: Column) -> Column:
     return F.when(raw_field.isin("", '""'), None).when(raw_field.startswith('"'), unquoted).otherwise(raw_field)
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether the line holds an odd number of quotes. Only such a line can start or end a multi-line record."""
-    return _occurrences(line, '"').bitwiseAND(1) == 1
-
-
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the line, read as the start of a record, stops in the middle of a quoted field."""
     return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')

@@ -1,7 +1,9 @@
 """A first look at deliveries: SQL straight over the CSV files, with no warehouse in between."""
 
+import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain, count
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from tallymart.operators.frames import stack
 from tallymart.plans.statements import Step, register_views, run_statements
 from tallymart.schemas import DELIVERED_FILES
-from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_RECORD, CsvRecords, table_name
+from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_HEADER, SOURCE_RECORD, CsvRecords, table_name
 from tallymart.sources.deliveries import read_deliveries
-from tallymart.sources.text_tables import column_spellings
+
+log = logging.getLogger(__name__)
 
 SAMPLE_QUERIES = {
     "customer_states": """
@@ -39,16 +42,31 @@ SAMPLE_QUERIES = {
 }
 
 
+def sql_names(names: Iterable[str]) -> dict[str, str]:
+    """A name for each that SQL, which ignores case, can tell from the others.
+
+    The first of its kind keeps its name. Later ones get a number, like ``Customers-2``.
+    """
+    given, taken = {}, set()
+    for name in dict.fromkeys(names):
+        numbered = (f"{name}-{number}" for number in count(2))
+        given[name] = next(choice for choice in chain([name or "no-name"], numbered) if choice.lower() not in taken)
+        taken.add(given[name].lower())
+        if given[name] != name:
+            log.warning("%r is called %r in SQL.", name, given[name])
+    return given
+
+
 def text_views(csv: CsvRecords) -> dict[str, DataFrame]:
     """One all-text table per file name. The storefront's usual tables and columns are there even if not sent."""
-    usable = csv.headers.where("usable")
-    headers = defaultdict(list, {file_name: [schema.names] for file_name, schema in DELIVERED_FILES.items()})
-    for file_name, names in sorted(usable.select("file_name", "names").distinct().collect()):
-        headers[file_name].append(names)
-    views = {}
-    for file_name, names in headers.items():
-        rows = csv.select_columns(file_name, usable, column_spellings(names))
-        views[table_name(file_name)] = rows.drop(SOURCE_FOLDER, SOURCE_RECORD)
+    sent = defaultdict(list, {file_name: list(schema.names) for file_name, schema in DELIVERED_FILES.items()})
+    for file_name, names in sorted(csv.headers.where("usable").select("file_name", "names").distinct().collect()):
+        sent[file_name] += names
+    views, view_names = {}, sql_names(map(table_name, sent))
+    for file_name, names in sent.items():
+        spellings = {column: [name] for name, column in sql_names(names).items()}
+        rows = csv.select_columns(file_name, csv.headers.where("usable"), spellings)
+        views[view_names[table_name(file_name)]] = rows.drop(SOURCE_FOLDER, SOURCE_RECORD, SOURCE_HEADER)
     return views
 
 

@@ -1,99 +1,141 @@
-"""Cutting CSV files into records, with a large file spread over as many tasks as its size needs.
+"""Cutting the lines of CSV files into records, with every file spread over as many tasks as its size needs.
 
 A quoted field may hold line breaks, and Spark's own CSV reader can only honour those by giving a whole file to
-one task. That is fine for a small file. A large one is read as plain lines, which splits it. A first pass
-summarises each split in one row, from which follows whether the split starts inside a quoted field; a second pass
-finds the lines that belong together.
+one task. Here files are read as plain lines, in splits. A line is described by whether it ends inside quotes if it
+starts outside them (``from_outside``) and if it starts inside them (``from_inside``). The same two flags describe a
+whole split, so one row per split tells which splits start inside a field, and which files never close their last.
+The records are the same wherever the splits fall, and none is ever cut.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymart.functions.csv import all_records, ends_inside_quotes, first_record, has_unpaired_quote
+from tallymart.functions.csv import ends_inside_quotes
+from tallymart.operators.joins import broadcast_if_small
 from tallymart.schemas import CSV_RECORDS
+from tallymart.session import materialize, stash
+from tallymart.sources.csv_records import FILE
 
-# A quote that is never closed would pull the rest of its file into one record. Lines this far from the opening
-# quote become records of their own instead, to be kept or reported as ragged like any other.
-MAX_RECORD_LINES = 100_000
-
-
-def records_of_files(texts: DataFrame, headers_only: bool = False) -> DataFrame:
-    """The records of a text source that was read with one row per file. Nothing is shuffled."""
-    text = F.col("value")
-    found = F.array(first_record(text)) if headers_only else all_records(text)
-    files = texts.select(*_folder_and_name(F.col("_metadata.file_path")), text)
-    records = files.select("folder", "file_name", F.posexplode(found))
-    return records.withColumn("pos", F.col("pos").cast("bigint") + 1).toDF(*CSV_RECORDS.names)
-
-
-def records_of_lines(texts: DataFrame) -> DataFrame:
-    """The records of a text source that was read with one row per line, numbered by the line they start on."""
-    # Only a line with an unpaired quote matters. If it reads as the start of an unfinished record, it opens a
-    # field or closes the open one (``toggles``); otherwise no field is open after it, whatever came before.
-    lines = texts.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.when(has_unpaired_quote(F.col("value")), ends_inside_quotes(F.col("value"))).alias("toggles"),
-        "value",
-    )
-    in_split = Window.partitionBy("folder", "file_name", "split").orderBy("line_id")
-    toggles, line_no = F.col("toggles"), F.col("line_no")
-    # The broadcast has one row per split, no more than the scan has tasks and files.
-    placed = (
-        lines.join(F.broadcast(_split_starts(lines)), ["path", "split"])
-        .withColumn("line_no", F.col("lines_before") + F.row_number().over(in_split))
-        .withColumns({"closes": ~toggles, "toggle_count": toggles.cast("int"), "last_toggle": F.when(toggles, line_no)})
-    )
-    placed = _with_open_since(placed, in_split).withColumn(
-        "starts_on",
-        F.when(line_no - F.col("open_since") < MAX_RECORD_LINES, F.col("open_since")).when(toggles, line_no),
+# The reasons for which a file is refused whole, and what they mean.
+FAULTS = {
+    "unreadable": "The file could not be read to its end.",
+    "not_utf8": "The file holds bytes that are not UTF-8.",
+    "open_quote": "A quoted field is still open at the end of the file.",
+}
+
+_SPLIT = [*FILE, "part", "start"]
+# A file's lines and their ends add up to its size, less a byte order mark, which the reader drops.
+_BYTE_ORDER_MARK_BYTES = 3
+
+
+def cut_records(lines: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the sound files, numbered by the line they start on, and the ``fault`` of each other file.
+
+    ``lines`` has a row per line that could be read: its file, the ``part`` and ``start`` of its split, a ``line_id``
+    that counts up within the split, and its ``value``. ``sizes`` has the ``size`` of every file in bytes.
+    """
+    value = F.col("value")
+    has_quote = value.contains('"')
+    flags = {
+        "bytes": F.octet_length(value) + 1,
+        "valid": F.is_valid_utf8(value),
+        "from_outside": has_quote & ends_inside_quotes(value),
+        "from_inside": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), value)),
+    }
+    # The files are read only once, so that what is loaded is what was checked.
+    lines = stash(lines.withColumns(flags), "csv-lines")
+    splits = materialize(_summarise_splits(lines))
+    faults = materialize(_faults(splits, sizes))
+    sound = splits.join(faults, FILE, "left_anti").select(*_SPLIT, "shift", "starts_inside", "tangled")
+    placed = lines.join(broadcast_if_small(materialize(sound)), _SPLIT)
+    placed = placed.withColumn("line_no", F.col("line_id") + F.col("shift"))
+    # Only splits that hold part of a multi-line record are shuffled.
+    plain = placed.where(~F.col("tangled")).select(*FILE, "line_no", "value")
+    return plain.union(stash(_join_lines(placed.where("tangled")), "csv-records")).toDF(*CSV_RECORDS.names), faults
+
+
+def _summarise_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its size, whether it starts and ends inside quotes, and the ``shift`` from line id to number."""
+    line_id, last = F.col("line_id"), F.col("last_settling")
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.min(line_id).alias("first_id"),
+        F.sum("bytes").alias("bytes"),
+        F.bool_and("valid").alias("valid"),
+        F.bool_or("from_outside").alias("opens_quotes"),
+        F.max(F.when(_settles(), F.struct(line_id, "from_outside"))).alias("last_settling"),
+        F.collect_list(F.when(_toggles(), line_id)).alias("toggle_ids"),
     )
-    whole = placed.where(F.col("starts_on").isNull()).select("folder", "file_name", "line_no", "value")
-    joined = (
-        placed.where(F.col("starts_on").isNotNull())
-        .groupBy("folder", "file_name", "starts_on")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n"))
+    toggled = F.size(F.filter("toggle_ids", lambda toggle: toggle > F.coalesce(last["line_id"], F.lit(-1)))) % 2 == 1
+    flags = {
+        name: F.coalesce(last["from_outside"], F.lit(at_start)) != toggled
+        for name, at_start in [("from_outside", False), ("from_inside", True)]
+    }
+    in_file = Window.partitionBy(*FILE).orderBy("part", "start")
+    shift = F.sum("lines").over(in_file) - F.col("lines") + 1 - F.col("first_id")
+    return _with_quote_states(splits.withColumns(flags), in_file, F.lit(False)).select(
+        *_SPLIT,
+        "bytes",
+        "valid",
+        "starts_inside",
+        "ends_inside",
+        shift.alias("shift"),
+        (F.col("starts_inside") | F.col("opens_quotes")).alias("tangled"),
     )
-    return whole.union(joined).toDF(*CSV_RECORDS.names)
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: its file, the number of lines before it, and the first line of a record that runs into it."""
-    toggles, line_id = F.col("toggles"), F.col("line_id")
-    splits = lines.groupBy("path", "split").agg(
-        F.count("*").alias("lines"),
-        F.max(F.when(~toggles, line_id)).alias("last_close"),
-        F.collect_list(F.when(toggles, line_id)).alias("toggle_ids"),
-        (F.max(F.when(toggles, line_id)) - F.min(line_id) + 1).alias("last_toggle"),
+def _faults(splits: DataFrame, sizes: DataFrame) -> DataFrame:
+    read = splits.groupBy(*FILE).agg(
+        F.sum("bytes").alias("bytes"),
+        F.bool_and("valid").alias("valid"),
+        F.max_by("ends_inside", F.struct("part", "start")).alias("left_open"),
     )
-    after_last_close = F.filter("toggle_ids", lambda toggle_id: toggle_id > F.coalesce("last_close", F.lit(-1)))
-    in_file = Window.partitionBy("path").orderBy("split")
-    summaries = (
-        splits.withColumns({"closes": F.col("last_close").isNotNull(), "toggle_count": F.size(after_last_close)})
-        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
-        .withColumns({"last_toggle": F.col("lines_before") + F.col("last_toggle"), "open_since": F.lit(None)})
+    fault = (
+        F.when(F.zeroifnull("bytes") + _BYTE_ORDER_MARK_BYTES < F.col("size"), "unreadable")
+        .when(~F.col("valid"), "not_utf8")
+        .when(F.col("left_open"), "open_quote")
     )
-    return _with_open_since(summaries, in_file).select(
-        "path", "split", *_folder_and_name(F.col("path")), "lines_before", "open_since"
+    return sizes.join(read, FILE, "left").select(*FILE, fault.alias("fault")).where(F.col("fault").isNotNull())
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record within its split, and then the few pieces that a split boundary left apart."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
+    lines = _with_quote_states(lines.withColumnRenamed("starts_inside", "at_start"), in_split, F.col("at_start"))
+    record_no = F.max(F.when(~F.col("starts_inside"), F.col("line_no")))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n").alias("value")
+    pieces = (
+        lines.withColumn("record_no", record_no.over(in_split))
+        .groupBy(*_SPLIT, "record_no")
+        .agg(F.min("line_no").alias("line_no"), F.max_by("ends_inside", "line_no").alias("goes_on"), text)
     )
+    is_whole = F.col("record_no").isNotNull() & ~F.col("goes_on")
+    in_file = Window.partitionBy(*FILE).orderBy("line_no")
+    crossing = pieces.where(~is_whole).withColumn("record_no", F.max("record_no").over(in_file))
+    whole = pieces.where(is_whole).select(*FILE, "record_no", "value")
+    return whole.union(crossing.groupBy(*FILE, "record_no").agg(text))
 
 
-def _with_open_since(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Set ``open_since`` to the first line of the record that is unfinished just before each step, if any.
+def _settles() -> Column:
+    """Whether a step ends in the same state however it starts."""
+    return F.col("from_outside") == F.col("from_inside")
 
-    A step is a line or a whole split. It first ``closes`` any open field or not, then toggles ``toggle_count``
-    times, the last time on line ``last_toggle``. On entry ``open_since`` describes the point before the first step.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = F.zeroifnull(F.sum("toggle_count").over(earlier)) + F.col("open_since").isNotNull().cast("int")
-    at_last_close = F.zeroifnull(F.max(F.when(F.col("closes"), F.col("so_far"))).over(earlier))
-    is_open = (F.col("so_far") - at_last_close).bitwiseAND(1) == 1
-    opened_on = F.coalesce(F.max("last_toggle").over(earlier), "open_since")
-    return steps.withColumn("so_far", so_far).withColumn("open_since", F.when(is_open, opened_on))
 
+def _toggles() -> Column:
+    """Whether a step ends in the state that it does not start in."""
+    return F.col("from_outside") & ~F.col("from_inside")
 
-def _folder_and_name(uri: Column) -> list[Column]:
-    """The last two segments of a file's URI, decoded. In a path, a plus sign stands for itself."""
-    segments = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/")
-    return [F.element_at(segments, -2).alias("folder"), F.element_at(segments, -1).alias("file_name")]
+
+def _with_quote_states(steps: DataFrame, order: WindowSpec, at_start: Column) -> DataFrame:
+    """Add whether each step, a line or a split, ``starts_inside`` and ``ends_inside`` quotes.
+
+    The state is that of the last step that settled it, flipped once for each toggle since.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.col("flipped")
+    unflipped = F.last(F.when(_settles(), F.col("from_outside") != flipped), ignorenulls=True).over(earlier)
+    return (
+        steps.withColumn("flipped", F.count(F.when(_toggles(), 1)).over(earlier) % 2 == 1)
+        .withColumn("starts_inside", F.coalesce(unflipped, at_start) != flipped)
+        .withColumn("ends_inside", F.expr("if(starts_inside, from_inside, from_outside)"))
+    )

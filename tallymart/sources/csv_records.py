@@ -11,16 +11,19 @@ from pyspark.sql.types import StringType, StructType
 
 from tallymart.functions import csv
 from tallymart.functions.conversion import INTEGER, PLAIN_DECIMAL, convert
-from tallymart.operators.frames import quoted
+from tallymart.operators.frames import local_frame, quoted
 from tallymart.operators.joins import fits_broadcast
 from tallymart.operators.keys import top_per_key
+from tallymart.schemas import TEXT, columns
 from tallymart.session import materialize
 
 FILE = ["folder", "file_name"]
+REFUSED_FILES = columns(folder=TEXT, file_name=TEXT, fault=TEXT)
 
 # Where a row came from. Cleaning removes hyphens, so no delivered column can have these names.
 SOURCE_FOLDER = "source-folder"
 SOURCE_RECORD = "source-record"
+SOURCE_HEADER = "source-header"
 
 
 def table_name(file_name: str) -> str:
@@ -28,6 +31,11 @@ def table_name(file_name: str) -> str:
     return file_name.removesuffix(".csv")
 
 
+def spelled_exactly(name: str) -> Column:
+    """The column ``name`` of rows from :meth:`CsvRecords.select_columns`; null where their file spells it otherwise."""
+    return F.when(F.col(SOURCE_HEADER).contains(f"-{name}-"), F.col(quoted(name))).alias(name)
+
+
 def typed(text: DataFrame, schema: StructType) -> DataFrame:
     """Convert the text columns that ``schema`` declares; ``bad_fields`` counts the values that became null."""
     values = {field.name: convert(F.col(quoted(field.name)), field.dataType) for field in schema}
@@ -38,12 +46,16 @@ def typed(text: DataFrame, schema: StructType) -> DataFrame:
 class CsvRecords:
     """Any number of CSV files, held as rows of ``folder``, ``file_name``, ``record_no`` and ``raw_text``."""
 
-    def __init__(self, records: DataFrame, first_records: DataFrame | None = None):
-        """A file's header is its first record. A caller that has those at hand saves the search for them."""
+    def __init__(self, records: DataFrame, first_records: DataFrame | None = None, refused: DataFrame | None = None):
+        """A file's header is its first record. A caller that has those at hand saves the search for them.
+
+        ``refused`` names the files that have no records here because of a ``fault``.
+        """
         if first_records is None:
             first_records = top_per_key(records, FILE, ["record_no"], 1)
         names = F.col("names")
         self.records = records
+        self.refused = local_frame(records.sparkSession, [], REFUSED_FILES) if refused is None else refused
         self.headers = materialize(
             first_records.withColumn("raw_names", csv.header_names(F.col("raw_text")))
             .withColumn("names", F.transform("raw_names", csv.clean_name))
@@ -52,26 +64,31 @@ class CsvRecords:
         )
         self._headers_are_small = fits_broadcast(self.headers)
 
-    def scan(self, file_name: str, columns: Sequence[str]) -> DataFrame:
+    def scan(self, file_name: str, names: Sequence[str]) -> DataFrame:
         """The named columns of all files called ``file_name``, as unchanged text, and each row's source.
 
         A column that a file lacks is null. A file whose header is blank or has clashing names gives no rows.
         """
         headers = self.headers.where("usable")
-        return self.select_columns(file_name, headers, {name: [name] for name in columns})
+        return self.select_columns(file_name, headers, {name: [name] for name in names}).drop(SOURCE_HEADER)
 
     def select_columns(self, file_name: str, headers: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
-        """Like :meth:`scan`, for the files in ``headers``, with each column found under any of its spellings."""
+        """Like :meth:`scan`, for the files in ``headers``, with each column found under any of its spellings.
+
+        Each row also tells how its own file spells its columns; see :func:`spelled_exactly`.
+        """
 
         def position(variants: Sequence[str]) -> Column:
             return F.array_max(F.array(*[F.array_position("names", name) for name in variants])).cast("int") - 1
 
-        located = headers.where(F.col("file_name") == file_name).withColumn(
-            "positions", F.array(*map(position, spellings.values()))
+        header = F.concat(F.lit("-"), F.array_join("names", "-"), F.lit("-"))
+        located = headers.where(F.col("file_name") == file_name).withColumns(
+            {"positions": F.array(*map(position, spellings.values())), "header": header}
         )
         kept = self._fitting(located)
         values = [csv.field_value(F.get("fields", F.col("positions")[index])) for index in range(len(spellings))]
-        return kept.select(*values, "folder", "record_no").toDF(*spellings, SOURCE_FOLDER, SOURCE_RECORD)
+        traced = kept.select(*values, "folder", "record_no", "header")
+        return traced.toDF(*spellings, SOURCE_FOLDER, SOURCE_RECORD, SOURCE_HEADER)
 
     def record_counts(self) -> DataFrame:
         """Per file, its header and how many of the records after it are kept and dropped."""

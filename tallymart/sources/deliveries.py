@@ -1,21 +1,30 @@
-"""Finding and reading deliveries: folders of CSV files, named so that they sort in order of delivery."""
+"""Finding and reading deliveries: folders of CSV files, named so that they sort in order of delivery.
 
+A long file may be delivered in parts that end at line ends: ``orders.csv``, ``orders.csv.part-1`` and so on.
+"""
+
+import logging
+import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.frames import local_frame, stack
+from tallymart.operators.frames import local_frame
+from tallymart.operators.joins import broadcast_if_small
 from tallymart.operators.keys import lowest_per_key
-from tallymart.schemas import CSV_RECORDS, DELIVERED_FILES
-from tallymart.session import materialize, session_settings
-from tallymart.sources.csv_files import records_of_files, records_of_lines
+from tallymart.schemas import BIGINT, DELIVERED_FILES, INT, TEXT, columns
+from tallymart.session import scratch_folder, session_settings
+from tallymart.sources.csv_files import FAULTS, cut_records
 from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_RECORD, CsvRecords, typed
-from tallymart.sources.files import Files, literal_path
+from tallymart.sources.files import Entry, Files, literal_path
 from tallymart.sources.staging import Staging
 
+log = logging.getLogger(__name__)
+
 # The file behind each staging table, and the files without which the star cannot be built.
 STAGING_FILES = {
     "stg_orders": "orders.csv",
@@ -27,11 +36,17 @@ STAGING_FILES = {
 }
 STAR_FILES = ("orders.csv", "order_items.csv", "products.csv", "customers.csv", "translation.csv")
 
-# A task holds a file up to this size in memory as a whole.
-SPLIT_ABOVE_BYTES = 16 << 20
-
+_PART_NAME = re.compile(r"(.*?)(?:\.part-(\d+))?", re.DOTALL)
+# Spark takes files with such names for hidden, or cannot open them.
+_AWKWARD_NAME = re.compile(r"^[._]|:")
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+_FILE_NAME = columns(folder=TEXT, file_name=TEXT)
+_LINES = columns(place=TEXT, start=BIGINT, line_id=BIGINT, value=TEXT)
+
+
+class RefusedFileError(RuntimeError):
+    """A file that a job needs cannot be read, is not UTF-8 or leaves a quote open."""
 
 
 class CsvFile(NamedTuple):
@@ -39,8 +54,11 @@ class CsvFile(NamedTuple):
 
     folder: str
     file_name: str
-    path: str
-    size: int
+    parts: Sequence[Entry]
+
+    @property
+    def size(self) -> int:
+        return sum(part.size for part in self.parts)
 
 
 def delivery_name(folder: str) -> str:
@@ -53,56 +71,90 @@ def find_csv_files(spark: SparkSession, folders: Sequence[str], names: Collectio
     unclear = [name for name, n in Counter(map(delivery_name, folders)).items() if n > 1 or name in ("", ".", "..")]
     if unclear:
         raise ValueError(f"Every delivery folder needs a name of its own; got {unclear}.")
-    files = Files(spark)
-    return [
-        CsvFile(delivery_name(folder), entry.name, entry.path, entry.size)
-        for folder in folders
-        for entry in files.entries(folder)
-        if not entry.is_folder and (entry.name.endswith(".csv") if names is None else entry.name in names)
-    ]
-
-
-def read_csv_files(spark: SparkSession, files: Sequence[CsvFile], split_above: int = SPLIT_ABOVE_BYTES) -> CsvRecords:
-    """Read UTF-8 files. Each one of more than ``split_above`` bytes is spread over several tasks."""
-    small, large = [], defaultdict(list)
+    files, found = Files(spark), []
+    for folder in folders:
+        parts = defaultdict(list)
+        for entry in files.entries(folder):
+            if not entry.is_folder:
+                name, number = _PART_NAME.fullmatch(entry.name).groups(default="-1")
+                parts[name].append((int(number), entry))
+        for name, numbered in parts.items():
+            ordered = [entry for _, entry in sorted(numbered)]
+            if ordered[0].name == name and (name.endswith(".csv") if names is None else name in names):
+                found.append(CsvFile(delivery_name(folder), name, ordered))
+    return found
+
+
+def file_sizes(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """The ``folder``, ``file_name`` and ``size`` of each file."""
+    rows = [(file.folder, file.file_name, file.size) for file in files]
+    return local_frame(spark, rows, columns(_FILE_NAME, size=BIGINT))
+
+
+def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> CsvRecords:
+    """Read UTF-8 files. One with a fault gives no records at all, and is listed in the result's ``refused``."""
+    parts = list(_parts_to_read(spark, files))
+    # A part is recognised by the last two segments of its path.
+    places = [(*owner, "/".join(path.split("/")[-2:])) for *owner, path in parts]
+    owners = broadcast_if_small(local_frame(spark, places, columns(_FILE_NAME, part=INT, place=TEXT)))
+    lines = _read_lines(spark, [path for *_, path in parts]).join(owners, "place").drop("place")
+    records, refused = cut_records(lines, file_sizes(spark, files))
+    return CsvRecords(records, records.where(F.col("record_no") == 1), refused)
+
+
+def _parts_to_read(spark: SparkSession, files: Sequence[CsvFile]) -> Iterator[tuple[str, str, int, str]]:
+    """The folder, file name, number and path of each part. One with an awkward name is read from a copy."""
     for file in files:
-        (large[file.file_name] if file.size > split_above else small).append(literal_path(file.path))
-
-    # Stating the name as a constant lets a scan of one table skip the records of all others.
-    parts = [_read_in_splits(spark, paths).withColumn("file_name", F.lit(name)) for name, paths in large.items()]
-    records = stack([local_frame(spark, [], CSV_RECORDS), *parts])
-    headers = records.where(F.col("record_no") == 1)
-    if small:
-        # Left alone, Spark would start a task for every path just to look it up.
-        with session_settings(spark, _one_per_core(spark, _LISTING_TASKS)):
-            texts = spark.read.text(small, wholetext=True)
-        records = records.union(records_of_files(texts))
-        headers = headers.union(records_of_files(texts, headers_only=True))
-    return CsvRecords(records, headers)
-
-
-def _read_in_splits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    # Split sizes follow the number of cores. Both passes must see the same splits, even if executors come or go.
-    with session_settings(spark, _one_per_core(spark, _MIN_SPLITS)):
-        return materialize(records_of_lines(spark.read.text(paths, lineSep="\n")))
-
-
-def _one_per_core(spark: SparkSession, setting: str) -> dict[str, str]:
-    """The setting as the session has it, or else at the present number of cores."""
-    return {setting: spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)}
+        for number, part in enumerate(file.parts):
+            path = part.path
+            if _AWKWARD_NAME.search(part.name):
+                path = f"{scratch_folder(spark, 'renamed-file')}/copy"
+                try:
+                    Files(spark).copy(part.path, path)
+                except Py4JJavaError as error:
+                    log.warning("Could not read %s: %s", part.path, error.java_exception)
+                    continue
+            yield file.folder, file.file_name, number, path
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files. A read error ends only its own split, and shows in the bytes that are then missing."""
+    if not paths:
+        return local_frame(spark, [], _LINES)
+    reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    # Left alone, Spark would start a task for every path just to look it up.
+    listing_tasks = spark.conf.get(_LISTING_TASKS, None) or str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LISTING_TASKS: listing_tasks}):
+        texts = reader.text([literal_path(path) for path in paths])
+    # The path comes as a URI, in which a plus sign stands for itself.
+    tail = F.substring_index("_metadata.file_path", "/", -2)
+    place = F.when(tail.contains("%"), F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))).otherwise(tail)
+    lines = texts.select(place, "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    return lines.toDF(*_LINES.names)
 
 
 def read_deliveries(spark: SparkSession, folders: Sequence[str], names: Collection[str] | None = None) -> CsvRecords:
-    """Read all CSV files of ``folders``, or those with one of ``names``."""
-    return read_csv_files(spark, find_csv_files(spark, folders, names))
+    """Read all CSV files of ``folders``, or those with one of ``names``. Refused files are left out with a warning."""
+    csv = read_csv_files(spark, find_csv_files(spark, folders, names))
+    if refusals := _describe_refusals(csv):
+        log.warning(refusals)
+    return csv
 
 
 def read_required(spark: SparkSession, folders: Sequence[str], names: Collection[str]) -> CsvRecords:
-    """Read the named files, each of which at least one folder must hold."""
+    """Read the named files. At least one folder must hold each, and none may be refused."""
     files = find_csv_files(spark, folders, names)
     if missing := sorted(set(names) - {file.file_name for file in files}):
         raise FileNotFoundError(f"No delivery folder holds {', '.join(missing)}.")
-    return read_csv_files(spark, files)
+    csv = read_csv_files(spark, files)
+    if refusals := _describe_refusals(csv):
+        raise RefusedFileError(refusals)
+    return csv
+
+
+def _describe_refusals(csv: CsvRecords) -> str | None:
+    count, first = csv.refused.agg(F.count("*"), F.min(F.struct("*"))).first()
+    return first and f"Files refused: {count}. The first is {first.folder}/{first.file_name}. {FAULTS[first.fault]}"
 
 
 def staging_from_text(scan: Callable[[str, Sequence[str]], DataFrame]) -> Staging:

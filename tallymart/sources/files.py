@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,17 @@ class Files:
     """Hadoop's file systems, configured like the session's readers and writers."""
 
     def __init__(self, spark: SparkSession):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._new_path = self._hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
         location = self._new_path(path)
-        return location.getFileSystem(self._configuration), location
+        system = location.getFileSystem(self._configuration)
+        # The local file system keeps a checksum file beside each file, and cannot name one with a colon.
+        if ":" in path.rpartition("/")[2] and system.getScheme() == "file":
+            system = system.getRawFileSystem()
+        return system, location
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -72,6 +78,18 @@ class Files:
         system, location = self._locate(path)
         system.createNewFile(location)
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        system, location = self._locate(path)
+        with closing(system.create(location)) as stream:
+            stream.write(content)
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file. Its bytes pass through the application's own machine, so this is for the odd file only."""
+        (source_system, source_location), (system, location) = self._locate(source), self._locate(target)
+        with closing(source_system.open(source_location)) as reading, closing(system.create(location)) as writing:
+            self._hadoop.io.IOUtils.copyBytes(reading, writing, self._configuration, False)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken, creating the folders above it."""
         system, location = self._locate(target)

@@ -9,19 +9,22 @@ from collections.abc import Callable
 from statistics import median
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.operators.frames import conform
-from tallymart.operators.joins import absent_from
+from tallymart.operators.joins import absent_from, broadcast_if_small
 from tallymart.schemas import INT, columns
-from tallymart.session import split_skewed_joins
+from tallymart.session import materialize, split_skewed_joins
 from tallymart.sources.files import Files, literal_path
 
 LOAD_NO = "load_no"
 SMALL_FILE_BYTES = 8 << 20
 
+# The subfolder with an empty file for each write, named by the highest serial number in it.
+_SERIALS = "_serials"
+
 
 def table_path(location: str, name: str) -> str:
     """A table's own folder. It always lies below ``location``, so replacing a table touches nothing else."""
@@ -31,10 +34,19 @@ def table_path(location: str, name: str) -> str:
 
 
 class StoredTable:
-    """The table ``name`` inside ``location``, with declared columns and at most one partition column."""
+    """The table ``name`` inside ``location``, with declared columns and at most one partition column.
+
+    If a column is named as the ``serial``, every write notes its highest value, so that numbering can go on from there.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, name: str, schema: StructType, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        serial: str | None = None,
     ):
         split_skewed_joins(spark)
         self.spark = spark
@@ -42,6 +54,7 @@ class StoredTable:
         self.path = table_path(location, name)
         self.schema = schema
         self.partition_by = partition_by
+        self.serial = serial
         self._files = Files(spark)
         self._data_files = "*=*/part-*" if partition_by else "part-*"
         self._rewrite_folder = f"{self.path}/_rewrite/rows"
@@ -59,13 +72,22 @@ class StoredTable:
         """The stored rows with ``load_no``: the load that appended each, or null if none did."""
         return self._scan(self.path, self._traced_schema)
 
-    def read_load(self, load_no: int) -> DataFrame:
-        """The rows that one load appended."""
-        return self.read_with_load_no().where(F.col(LOAD_NO) == load_no).drop(LOAD_NO)
+    def read_partitions(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """:meth:`read_with_load_no` for the partitions whose number is wanted. Other files are not even listed."""
+        partitions = self._files.matching(self.path, f"{self.partition_by}=*")
+        folders = [partition.path for partition in partitions if wanted(int(partition.name.partition("=")[2]))]
+        reader = self.spark.read.schema(self._traced_schema).option("basePath", self.path)
+        return reader.parquet(*map(literal_path, folders)).select(*self._traced_schema.names)
+
+    def last_serial(self) -> int:
+        """The highest serial number handed out, or 0. The rows are read only if no write has noted one."""
+        if markers := self._files.matching(f"{self.path}/{_SERIALS}", "*"):
+            return max(int(marker.name) for marker in markers)
+        return self.read().agg(F.max(self.serial)).first()[0] or 0
 
     def replace(self, rows: DataFrame) -> None:
         """Drop what is stored and store ``rows``."""
-        self._writer(conform(rows, self.schema)).parquet(self.path)
+        self._write_new(conform(rows, self.schema), self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others unwritten.
@@ -73,7 +95,7 @@ class StoredTable:
         ``rows`` must not come from this table: a stop can lose a partition, which the rerun has to rebuild.
         """
         self._finish_rewrite()
-        self._writer(conform(rows, self.schema), "dynamic").parquet(self.path)
+        self._write_new(conform(rows, self.schema), self.path, "dynamic")
 
     def read_for_rewrite(self) -> DataFrame:
         """Finish a rewrite that was stopped, then return the stored rows with their load numbers."""
@@ -91,6 +113,14 @@ class StoredTable:
         self._files.touch(f"{self._rewrite_folder}/_PENDING")
         self._finish_rewrite()
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of those with their key, the table's first column. A key must keep its partition."""
+        key, changes = self.schema.names[0], materialize(conform(rows, self.schema))
+        if touched := [value for (value,) in changes.select(self.partition_by).distinct().collect()]:
+            neighbours = self.read_for_rewrite().where(F.col(self.partition_by).isin(touched))
+            untouched = neighbours.join(broadcast_if_small(changes.select(key)), key, "left_anti")
+            self.rewrite_partitions(untouched.unionByName(changes, allowMissingColumns=True))
+
     def append(self, load_no: int, new_rows: Callable[[], DataFrame]) -> None:
         """Add the rows of load ``load_no`` exactly once, matching columns by name.
 
@@ -100,9 +130,9 @@ class StoredTable:
         self.create()._finish_rewrite()
         staged = f"{self.path}/_loads/{load_no}"
         if not self._files.exists(f"{staged}/_COMPLETE"):
-            self._writer(conform(new_rows().withColumn(LOAD_NO, F.lit(load_no)), self._traced_schema)).parquet(staged)
+            self._write_new(conform(new_rows().withColumn(LOAD_NO, F.lit(load_no)), self._traced_schema), staged)
             self._files.touch(f"{staged}/_COMPLETE")
-        for file in self._files.matching(staged, self._data_files):
+        for file in self._files.matching(staged, f"{_SERIALS}/*") + self._files.matching(staged, self._data_files):
             self._files.move(file.path, f"{self.path}/{file.name}")
 
     def insert_absent(self, load_no: int, rows: DataFrame) -> None:
@@ -133,6 +163,14 @@ class StoredTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
+    def _write_new(self, rows: DataFrame, path: str, overwrite_mode: str = "static") -> None:
+        written = Observation()
+        if self.serial:
+            rows = rows.observe(written, F.max(self.serial).alias("highest"))
+        self._writer(rows, overwrite_mode).parquet(path)
+        if self.serial and (highest := written.get.get("highest")):
+            self._files.touch(f"{path}/{_SERIALS}/{highest}")
+
     def _finish_rewrite(self) -> None:
         pending = f"{self._rewrite_folder}/_PENDING"
         if self._files.exists(pending):

@@ -5,28 +5,47 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import chain
 from operator import call
 from typing import Literal
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymart.functions.measures import or_zero
 from tallymart.operators.frames import local_frame, stack
-from tallymart.schemas import BIGINT, INT, TEXT, columns
+from tallymart.schemas import BIGINT, TEXT, columns
 from tallymart.session import materialize, run_concurrently
-from tallymart.sources.csv_records import FILE, SOURCE_FOLDER, SOURCE_RECORD, CsvRecords, table_name
-from tallymart.sources.deliveries import delivery_name, find_csv_files, read_csv_files
+from tallymart.sources.csv_files import FAULTS
+from tallymart.sources.csv_records import (
+    FILE,
+    SOURCE_FOLDER,
+    SOURCE_HEADER,
+    SOURCE_RECORD,
+    CsvRecords,
+    spelled_exactly,
+    table_name,
+)
+from tallymart.sources.deliveries import CsvFile, delivery_name, file_sizes, find_csv_files, read_csv_files
 from tallymart.sources.files import Files, literal_path
 
 log = logging.getLogger(__name__)
 
-FOLDER_LOAD_REPORT = columns(
-    folder=TEXT, file_name=TEXT, table_name=TEXT, status=TEXT, column_count=INT, rows_loaded=BIGINT, rows_dropped=BIGINT
-)
+_BAD_HEADER = "The header is blank, or two of its names differ only in case."
 
 # The characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]"""
+# A table's folder must not look hidden either.
+_ESCAPED_IN_TABLES = rf"^[._]|{_ESCAPED_IN_PARTITIONS}"
+
+
+def _escape(name: str, pattern: str) -> str:
+    return re.sub(pattern, lambda match: f"%{ord(match[0]):02X}", name)
 
 
 def column_spellings(headers: Iterable[Sequence[str]]) -> dict[str, list[str]]:
@@ -46,77 +65,98 @@ class TextTables:
         self.location = location.rstrip("/")
         self._files = Files(spark)
 
-    def holds(self, folder: str, file_name: str) -> bool:
-        """Whether this delivery's file has been stored, even if with no rows."""
-        return self._files.exists(self._partition_path(folder, file_name))
+    def deliveries(self, file_name: str) -> set[str]:
+        """The deliveries whose file of this name has been stored, even if with no rows."""
+        partitions = self._files.matching(self._table_path(file_name), f"{SOURCE_FOLDER}=*")
+        return {unquote(partition.name.partition("=")[2]) for partition in partitions}
 
     def read(self, file_name: str) -> DataFrame:
         """The stored rows of all files of one name, with every column that any of them has."""
         stored = self.spark.read.parquet(literal_path(self._table_path(file_name)), mergeSchema=True)
-        return stored.drop(SOURCE_FOLDER, SOURCE_RECORD)
+        return stored.where(F.isnotnull(SOURCE_RECORD)).drop(SOURCE_FOLDER, SOURCE_RECORD, SOURCE_HEADER)
 
     def scan(self, file_name: str, names: Sequence[str]) -> DataFrame:
-        """The named columns of a table and each row's source. What was never stored is null, or has no rows."""
-        schema = columns(**dict.fromkeys(names, TEXT), **{SOURCE_RECORD: BIGINT, SOURCE_FOLDER: TEXT})
-        if not self._files.exists(self._table_path(file_name)):
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(literal_path(self._table_path(file_name)))
+        """The columns with exactly these names, and each row's source. What was never stored is null, or no row."""
+        sources = {SOURCE_RECORD: BIGINT, SOURCE_HEADER: TEXT, SOURCE_FOLDER: TEXT}
+        schema, path = columns(**dict.fromkeys(names, TEXT), **sources), self._table_path(file_name)
+        if self._files.exists(path):
+            stored = self.spark.read.schema(schema).parquet(literal_path(path)).where(F.isnotnull(SOURCE_RECORD))
+        else:
+            stored = local_frame(self.spark, [], schema)
+        return stored.select(*map(spelled_exactly, names), SOURCE_RECORD, SOURCE_FOLDER)
 
-    def store(self, csv: CsvRecords, keep_unusable: bool = False) -> list[Row]:
-        """Store each file's kept rows in place of any earlier ones, and return one row of counts per file.
+    def store(self, files: Sequence[CsvFile], keep_unusable: bool = False) -> DataFrame:
+        """Store each file's kept rows in place of any earlier ones, and tell what became of it.
 
-        Files whose header cannot name their columns are passed over, or with ``keep_unusable`` stored under the
-        positional names ``_c0``, ``_c1`` and so on.
+        The result has each file's ``size``, ``fault``, column ``names``, ``rows_loaded`` and ``rows_dropped``, and
+        whether it was ``stored``. A file with a fault is not, and what was stored for it earlier stays. Files whose
+        header cannot name their columns are passed over too, or with ``keep_unusable`` stored under the positional
+        names ``_c0``, ``_c1`` and so on. It takes one write per table, however many deliveries there are.
         """
+        csv = read_csv_files(self.spark, files)
         positional = F.transform("names", lambda _, index: F.concat(F.lit("_c"), index.cast(TEXT)))
         names = F.when(F.col("usable"), F.col("names")).otherwise(positional)
-        headers = csv.headers.where(F.col("usable") | F.lit(keep_unusable)).withColumn("names", names)
-        counts = sorted(csv.record_counts().withColumn("names", names).collect())
-        tables = defaultdict(list)
-        for file in counts:
-            if file.usable or keep_unusable:
-                tables[file.file_name].append(file)
-
-        writes = []
-        for file_name, files in tables.items():
-            rows = csv.select_columns(file_name, headers, column_spellings(file.names for file in files))
-            if any(file.rows_loaded for file in files):
-                writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FOLDER)
-                writes.append(partial(writer.parquet, self._table_path(file_name), mode="overwrite"))
-            # A file without rows gives the partitioned write nothing to replace its earlier rows with.
-            for file in files:
-                if not file.rows_loaded:
-                    writer = local_frame(self.spark, [], rows.drop(SOURCE_FOLDER).schema).write.mode("overwrite")
-                    writes.append(partial(writer.parquet, self._partition_path(file.folder, file_name)))
+        accepted = F.col("usable").eqNullSafe(True) | F.lit(keep_unusable)
+        known = file_sizes(self.spark, files).join(csv.refused, FILE, "left").join(csv.record_counts(), FILE, "left")
+        outcomes = materialize(known.withColumns({"names": names, "stored": accepted & F.isnull("fault")}))
+
+        layouts, rowless = defaultdict(list), defaultdict(list)
+        without_rows = F.collect_list(F.when(or_zero("rows_loaded") == 0, F.col("folder")))
+        found = outcomes.where("stored").groupBy("file_name", "names").agg(F.min("folder"), without_rows).collect()
+        for file_name, layout, _, folders in sorted(found, key=lambda row: row[2]):
+            layouts[file_name].append(layout or [])
+            rowless[file_name] += folders
+        headers = csv.headers.where(accepted).withColumn("names", names)
+        writes = [partial(self._write, csv, headers, name, layouts[name], rowless[name]) for name in layouts]
         run_concurrently(self.spark, call, writes)
-        return counts
+        return outcomes
+
+    def _write(
+        self, csv: CsvRecords, headers: DataFrame, file_name: str, layouts: list[list[str]], rowless: list[str]
+    ) -> None:
+        # A partitioned write replaces only the partitions that it has rows for. So a file without rows gets a
+        # placeholder, which is then blanked out. Should the job stop in between, reading skips it.
+        rows = csv.select_columns(file_name, headers, column_spellings(layouts))
+        placeholders = local_frame(self.spark, zip(rowless), columns(**{SOURCE_FOLDER: TEXT}))
+        padded = placeholders.select(*[name if name == SOURCE_FOLDER else F.lit(None) for name in rows.columns])
+        writer = rows.union(padded).write.option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE_FOLDER)
+        writer.parquet(self._table_path(file_name), mode="overwrite")
+        blank = _empty_parquet_file(rows.drop(SOURCE_FOLDER).schema)
+        for folder in rowless:
+            partition = f"{self._table_path(file_name)}/{SOURCE_FOLDER}={_escape(folder, _ESCAPED_IN_PARTITIONS)}"
+            for placeholder in self._files.entries(partition):
+                self._files.write(placeholder.path, blank)
 
     def _table_path(self, file_name: str) -> str:
-        return f"{self.location}/{table_name(file_name)}"
+        return f"{self.location}/{_escape(table_name(file_name), _ESCAPED_IN_TABLES) or '%'}"
 
-    def _partition_path(self, folder: str, file_name: str) -> str:
-        value = _ESCAPED_IN_PARTITIONS.sub(lambda match: f"%{ord(match[0]):02X}", folder)
-        return f"{self._table_path(file_name)}/{SOURCE_FOLDER}={value}"
+
+def _empty_parquet_file(schema: StructType) -> bytes:
+    content = pa.BufferOutputStream()
+    pq.ParquetWriter(content, to_arrow_schema(schema)).close()
+    return content.getvalue().to_pybytes()
 
 
 def load_folders(spark: SparkSession, folders: Sequence[str], location: str) -> DataFrame:
-    """Store every CSV file of ``folders`` as text and report, per file, 'loaded', 'empty' or 'failed'.
+    """Store every CSV file of ``folders`` as text and report, per file, the ``status`` 'loaded', 'empty' or 'failed'.
 
-    A file fails if its header is blank or has clashing names, or if its name starts with a dot or underscore,
-    which hides it from Spark. The others load regardless, and loading a folder again replaces its rows.
+    A file fails if its header is blank or has clashing names, or if it has a ``fault``: 'unreadable', 'not_utf8' or
+    'open_quote'. None of its rows is stored, and ``error_message`` says why. The others load regardless, and loading
+    a folder again replaces its rows.
     """
-    files = find_csv_files(spark, folders)
-    stored = TextTables(spark, location).store(read_csv_files(spark, files))
-    loaded = {(file.folder, file.file_name): file for file in stored if file.usable}
-    report = []
-    for file in files:
-        if counts := loaded.get((file.folder, file.file_name)):
-            outcome = ("loaded", len(counts.names), counts.rows_loaded, counts.rows_dropped)
-        else:
-            outcome = ("failed" if file.size else "empty", None, None, None)
-            log.warning("Not loaded (%s): %s", outcome[0], file.path)
-        report.append((file.folder, file.file_name, table_name(file.file_name), *outcome))
-    return local_frame(spark, report, FOLDER_LOAD_REPORT)
+    outcomes = TextTables(spark, location).store(find_csv_files(spark, folders))
+    stored = F.col("stored")
+    status = F.when(stored, "loaded").when(F.col("size") == 0, "empty").otherwise("failed")
+    cause = F.coalesce(F.create_map(*map(F.lit, chain(*FAULTS.items())))[F.col("fault")], F.lit(_BAD_HEADER))
+    return outcomes.select(
+        *FILE,
+        F.left("file_name", F.length("file_name") - len(".csv")).alias("table_name"),
+        status.alias("status"),
+        F.when(stored, F.size("names")).alias("column_count"),
+        *[F.when(stored, F.col(name)).alias(name) for name in ("rows_loaded", "rows_dropped")],
+        "fault",
+        F.when(status == "failed", cause).alias("error_message"),
+    ).orderBy(*FILE)
 
 
 def load_required(
@@ -129,13 +169,14 @@ def load_required(
 ) -> DataFrame:
     """Store the named files of each folder as text; return the ``action`` taken and ``stored_rows`` per file.
 
-    The action is 'loaded', 'skipped', 'replaced' or 'missing'. With ``on_missing='stop'`` a folder's load ends at
-    its first missing file, and the names after it are 'not_reached'.
+    The action is 'loaded', 'skipped', 'replaced' or 'missing', or the fault for which the file was refused. With
+    ``on_missing='stop'`` a folder's load ends at its first missing file, and the names after it are 'not_reached'.
     """
     if if_loaded not in ("skip", "replace") or on_missing not in ("report", "stop"):
         raise ValueError(f"Unknown policy in if_loaded={if_loaded!r}, on_missing={on_missing!r}.")
     tables = TextTables(spark, location)
     found = {(file.folder, file.file_name): file for file in find_csv_files(spark, folders, names)}
+    held = {name: tables.deliveries(name) for name in names}
     actions = {}
     for folder in map(delivery_name, folders):
         stopped = False
@@ -145,20 +186,20 @@ def load_required(
             elif (folder, name) not in found:
                 log.warning("Delivery %s lacks %s.", folder, name)
                 action, stopped = "missing", on_missing == "stop"
-            elif tables.holds(folder, name):
+            elif folder in held[name]:
                 action = "skipped" if if_loaded == "skip" else "replaced"
             else:
                 action = "loaded"
             actions[folder, name] = action
 
-    if to_store := [found[key] for key, action in actions.items() if action in ("loaded", "replaced")]:
-        tables.store(read_csv_files(spark, to_store), keep_unusable=True)
-
     outcomes = local_frame(
         spark,
         [(*key, action, 0 if key in found else None) for key, action in actions.items()],
         columns(folder=TEXT, file_name=TEXT, action=TEXT, stored_rows=BIGINT),
     )
+    if to_store := [found[key] for key, action in actions.items() if action in ("loaded", "replaced")]:
+        faults = tables.store(to_store, keep_unusable=True).select(*FILE, "fault")
+        outcomes = outcomes.join(faults, FILE, "left").withColumn("action", F.coalesce("fault", "action")).drop("fault")
     stored = stack(tables.scan(name, []).select(SOURCE_FOLDER, F.lit(name)).toDF(*FILE) for name in names)
     report = outcomes.join(stored.groupBy(*FILE).count(), FILE, "left")
     return materialize(report.withColumn("stored_rows", F.col("stored_rows") + or_zero("count")).drop("count"))

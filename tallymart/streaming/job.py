@@ -1,14 +1,15 @@
 """What the streaming jobs share: their source, their checkpoints and tables of running totals."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallymart.session import session_settings
+from tallymart.session import materialize, session_settings
 from tallymart.sources.tables import StoredTable
 
 # Used unless the session says otherwise. State lives on disk rather than on the heap, so it can grow with the
@@ -80,10 +81,24 @@ class StreamJob(ABC):
         with session_settings(self.spark, unset):
             return writer.option("checkpointLocation", f"{self.location}/_checkpoints/{name}").start()
 
+    def _launch_together(
+        self, name: str, streams: Sequence[DataFrame], process: Callable[..., None], output_mode: str
+    ) -> StreamingQuery:
+        """Call ``process`` with the rows that each of ``streams`` has in a micro-batch, and then the batch's number."""
+        boxed = [rows.select(F.struct("*").alias(f"stream_{number}")) for number, rows in enumerate(streams)]
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), boxed)
+
+        def unbox(batch: DataFrame, batch_no: int) -> None:
+            # Computing the batch is what advances keyed state, so it happens exactly once, even in a replay.
+            rows = materialize(batch)
+            process(*[rows.where(F.isnotnull(box)).select(f"{box}.*") for box in rows.columns], batch_no)
+
+        return self._launch(name, together.writeStream.outputMode(output_mode).foreachBatch(unbox))
+
     def _launch_append(self, rows: DataFrame, table: StoredTable) -> StreamingQuery:
         """Stream into ``table`` through Spark's file sink, whose own log makes every row appear once."""
         writer = rows.select(*table.schema.names).writeStream.format("parquet").option("path", table.path)
-        return self._launch(table.name, writer.partitionBy(table.partition_by) if table.partition_by else writer)
+        return self._launch(table.name, writer)
 
 
 class BatchwiseJob(StreamJob):
@@ -99,23 +114,56 @@ class BatchwiseJob(StreamJob):
         return [self._launch(self.name, stream.writeStream.foreachBatch(self.process))]
 
 
+class KeyedJob(StreamJob):
+    """A batchwise job that asks Spark's keyed state about the past, so that a batch never scans all history."""
+
+    name: str
+
+    @abstractmethod
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        """An aggregate by key. Being reduced in each task first, it stays small under a hot key."""
+
+    @abstractmethod
+    def process(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> None:
+        """Take in one micro-batch, given the summary of all rows so far for the keys that it holds."""
+
+    def start(self, stream: DataFrame) -> list[StreamingQuery]:
+        return [self._launch_together(self.name, [stream, self.summarise(stream)], self.process, "update")]
+
+    def _first_seen(self, batch: DataFrame, so_far: DataFrame) -> DataFrame:
+        """The summaries of the keys that no earlier batch held. The summary must count rows."""
+        return so_far.intersect(self.summarise(batch))
+
+
 class RunningTotals:
-    """A small table of sums by ``keys``, to which every batch of a stream adds its changes.
+    """A small table of sums, or other aggregates, by ``keys``, to which every batch of a stream adds its changes.
 
     Two working copies take turns: a batch reads the one that the batch before wrote and replaces the other. So a
     replay finds its input untouched, and the cost of a batch does not grow with the number before it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, name: str, schema: StructType, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        combine: Callable[[str], Column] = F.sum,
+    ):
         self._published = StoredTable(spark, location, name, schema).create()
         self._copies = [StoredTable(spark, f"{location}/_totals", f"{name}_{turn}", schema).create() for turn in (0, 1)]
         self._keys = keys
-        self._sums = [F.sum(name).alias(name) for name in schema.names if name not in keys]
+        self._totals = [combine(name).alias(name) for name in schema.names if name not in keys]
+
+    def before(self, batch_no: int) -> DataFrame:
+        """The totals as the batch that is under way found them."""
+        return self._copies[(batch_no - 1) % 2].read()
 
     def add(self, batch_no: int, changes: DataFrame) -> None:
         """Add a batch's signed changes. Every batch must call this, in order."""
-        before, after = self._copies[(batch_no - 1) % 2].read(), self._copies[batch_no % 2]
-        after.replace(before.union(changes.select(*before.columns)).groupBy(*self._keys).agg(*self._sums))
+        before, after = self.before(batch_no), self._copies[batch_no % 2]
+        after.replace(before.union(changes.select(*before.columns)).groupBy(*self._keys).agg(*self._totals))
         self._published.replace(after.read())
 
     def read(self) -> DataFrame:

@@ -1,26 +1,32 @@
 """Streams that fill staging tables, the product dimension and the fact."""
 
+import logging
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymart.functions.calendar import as_instant
-from tallymart.schemas import DELIVERED_FILES, DIM_PRODUCT, FACT_SALES, INT, ITEMS, STAGING, TEXT, columns
-from tallymart.session import materialize
-from tallymart.sources.csv_records import SOURCE_FOLDER, table_name, typed
-from tallymart.sources.deliveries import CsvFile, read_csv_files
+from tallymart.functions.calendar import as_instant, time_literal
+from tallymart.schemas import DELIVERED_FILES, DIM_PRODUCT, FACT_SALES, INT, ITEMS, STAGING, TEXT, TIME, columns
+from tallymart.sources.csv_records import REFUSED_FILES, SOURCE_FOLDER, table_name, typed
+from tallymart.sources.deliveries import read_deliveries
 from tallymart.sources.files import literal_path
-from tallymart.streaming.job import BatchwiseJob, StreamJob, file_stream_reader
+from tallymart.streaming.job import BatchwiseJob, KeyedJob, RunningTotals, StreamJob, file_stream_reader
 from tallymart.warehouse import dimensions, facts
 
+log = logging.getLogger(__name__)
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _MICROSECOND = timedelta(microseconds=1)
 
 
 class CsvIngest(BatchwiseJob):
-    """Appends the typed rows of one kind of delivered file to a staging table, each file exactly once."""
+    """Appends the typed rows of one kind of delivered file to a staging table, each file exactly once.
+
+    Files that cannot be loaded are listed in the table ``refused``.
+    """
 
     def __init__(self, spark: SparkSession, location: str, file_name: str = "orders.csv", interval: str | None = None):
         super().__init__(spark, location, interval)
@@ -28,16 +34,19 @@ class CsvIngest(BatchwiseJob):
         self.file_name = file_name
         self.schema = DELIVERED_FILES[file_name]
         self.table = self._table(self.name, columns(columns(folder=TEXT), self.schema))
+        self.refused = self._table(f"refused_{self.name}", REFUSED_FILES)
 
     def watch(self, landing_folder: str) -> DataFrame:
-        """The stream of the job's files, as path and length, in the deliveries that appear in ``landing_folder``."""
+        """The stream of the paths of the job's files, in the deliveries that appear in ``landing_folder``."""
         reader = file_stream_reader(self.spark).format("binaryFile").schema(_FILE_LISTING)
-        return reader.load(f"{literal_path(landing_folder)}/*/{self.file_name}").select("path", "length")
+        return reader.load(f"{literal_path(landing_folder)}/*/{self.file_name}").select("path")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         def typed_rows() -> DataFrame:
-            files = [CsvFile(*path.split("/")[-2:], path, length) for path, length in batch.collect()]
-            csv = read_csv_files(self.spark, files)
+            folders = [path.rpartition("/")[0] for (path,) in batch.collect()]
+            csv = read_deliveries(self.spark, folders, [self.file_name])
+            if not csv.refused.isEmpty():
+                self.refused.append(batch_no, lambda: csv.refused)
             text = csv.scan(self.file_name, self.schema.names).withColumnRenamed(SOURCE_FOLDER, "folder")
             return typed(text, self.schema)
 
@@ -47,7 +56,7 @@ class CsvIngest(BatchwiseJob):
         return self.table.read()
 
 
-class ProductDimension(BatchwiseJob):
+class ProductDimension(KeyedJob):
     """Adds each new product of a stream in ``row_no`` order to the dimension, and ignores its later versions."""
 
     name = "dim_product"
@@ -57,39 +66,40 @@ class ProductDimension(BatchwiseJob):
         self.translation = translation
         self.table = self._table(self.name, DIM_PRODUCT)
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.insert_absent(batch_no, dimensions.dim_product(batch, self.translation))
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("product_id").alias("product_key")).count()
+
+    def process(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> None:
+        def new_products() -> DataFrame:
+            if batch_no == 0 and not self.table.read().isEmpty():
+                raise ValueError(f"{self.table.path} holds products that this stream would add a second time.")
+            products = dimensions.dim_product(batch, self.translation)
+            return products.join(self._first_seen(batch, so_far), "product_key", "left_semi")
+
+        self.table.append(batch_no, new_products)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class ItemDedup(StreamJob):
+class ItemDedup(KeyedJob):
     """Stores each item once, with the time it first arrived. Further units differ in ``item_no`` and stay.
 
     A copy may come arbitrarily late, so every item stays in the state store; a batch touches only its own.
     """
 
+    name = "items"
+
     def __init__(self, spark: SparkSession, location: str, interval: str | None = None):
         super().__init__(spark, location, interval)
-        self.table = self._table("items", STAGING["stg_items"])
-
-    def start(self, items: DataFrame) -> list[StreamingQuery]:
-        # dropDuplicates would keep an arbitrary copy within a batch and send all copies to one task. In a stream,
-        # current_timestamp is the batch's own logged time, the same in a replay, so it tells which batch saw an
-        # item first.
-        first_seen = (
-            items.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*ITEMS.names)
-            .agg(F.min("received_at").alias("received_at"), F.min("batch_time").alias("first_batch_time"))
-            .where(F.col("first_batch_time") == F.current_timestamp())
-        )
-        return [self._launch(self.table.name, first_seen.writeStream.outputMode("update").foreachBatch(self._append))]
-
-    def _append(self, batch: DataFrame, batch_no: int) -> None:
-        # Computing the batch is what advances the state, so it happens even if the rows are already stored.
-        rows = materialize(batch)
-        self.table.append(batch_no, lambda: rows)
+        self.table = self._table(self.name, STAGING["stg_items"])
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        # dropDuplicates would keep an arbitrary copy within a batch and send all copies to one task.
+        return rows.groupBy(*ITEMS.names).agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
+
+    def process(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> None:
+        self.table.append(batch_no, lambda: self._first_seen(batch, so_far))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -99,8 +109,9 @@ class SalesFact(StreamJob):
     """Matches the streams of orders and items into fact rows. Either side may come first.
 
     Rows match if they arrived at most ``max_gap`` apart, and leave the state once no partner can come any more.
-    Both streams must be in order of ``received_at``, give or take ``disorder``. Adaptive execution does not reach
-    into a stream join, so an order's items are spread over ``salts`` tasks and the order is copied to each.
+    Both streams should be in order of ``received_at``, give or take ``disorder``. A row that is further behind may
+    miss its partners, so it is stored in ``late_orders`` or ``late_items`` with a warning. Adaptive execution does
+    not reach into a stream join, so an order's items are spread over ``salts`` tasks and the order is copied to each.
     """
 
     def __init__(
@@ -109,7 +120,7 @@ class SalesFact(StreamJob):
         location: str,
         interval: str | None = None,
         max_gap: timedelta = timedelta(days=7),
-        disorder: str = "1 day",
+        disorder: timedelta = timedelta(days=1),
         salts: int = 4,
     ):
         super().__init__(spark, location, interval)
@@ -117,19 +128,37 @@ class SalesFact(StreamJob):
         self.disorder = disorder
         self.salts = salts
         self.table = self._table("fact_sales", columns(FACT_SALES[1:], purchase_month=INT), facts.PURCHASE_MONTH)
+        self.late_orders = self._table("late_orders", STAGING["stg_orders"])
+        self.late_items = self._table("late_items", STAGING["stg_items"])
+        self._arrivals = RunningTotals(spark, location, "latest_arrivals", columns(orders=TIME, items=TIME), [], F.max)
 
     def start(self, orders: DataFrame, items: DataFrame) -> list[StreamingQuery]:
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
         one_salt = F.pmod(F.hash(*items.columns), F.lit(self.salts))
-        orders = orders.withColumns({"order_time": as_instant("received_at"), "order_salt": every_salt})
-        items = items.withColumns({"item_time": as_instant("received_at"), "item_salt": one_salt})
+        salted_orders = orders.withColumns({"order_time": as_instant("received_at"), "order_salt": every_salt})
+        salted_items = items.withColumns({"item_time": as_instant("received_at"), "item_salt": one_salt})
+        delay = f"{self.disorder // _MICROSECOND} microseconds"
         sold = facts.sales(
-            orders.withWatermark("order_time", self.disorder),
-            items.withWatermark("item_time", self.disorder),
+            salted_orders.withWatermark("order_time", delay),
+            salted_items.withWatermark("item_time", delay),
             order_columns=["order_time", "order_salt"],
             item_columns=["item_time", "item_salt"],
         ).where((F.col("order_salt") == F.col("item_salt")) & self._close_enough())
-        return [self._launch_append(facts.fact_rows(sold), self.table)]
+        return [self._launch_together(self.table.name, [facts.fact_rows(sold), orders, items], self._store, "append")]
+
+    def _store(self, matched: DataFrame, orders: DataFrame, items: DataFrame, batch_no: int) -> None:
+        self.table.append(batch_no, lambda: matched.hint("rebalance", facts.PURCHASE_MONTH))
+        # The watermark trails the slower stream, and does not move until both have had a row.
+        latest = self._arrivals.before(batch_no).first()
+        if latest and all(latest):
+            is_late = F.col("received_at") <= time_literal(min(latest) - self.disorder)
+            for rows, table in [(orders, self.late_orders), (items, self.late_items)]:
+                if count := rows.where(is_late).count():
+                    log.warning("%d rows of batch %d are behind the watermark; see %s.", count, batch_no, table.path)
+                    table.append(batch_no, partial(rows.where, is_late))
+        order_times = orders.select(F.col("received_at").alias("orders"))
+        item_times = items.select(F.col("received_at").alias("items"))
+        self._arrivals.add(batch_no, order_times.unionByName(item_times, allowMissingColumns=True))
 
     def _close_enough(self) -> Column:
         # Spark evicts state by a range written with intervals, but adds their days in the session's zone, where a

@@ -1,60 +1,75 @@
 """Streams over the feed of order updates, which may arrive late, twice or out of order."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.defaults import DELAY_DAYS, OPEN_STATUSES
-from tallymart.functions.calendar import time_literal
+from tallymart.functions.calendar import month_key, time_literal
 from tallymart.functions.measures import rounded_percent
-from tallymart.operators.joins import broadcast_if_small, lookup, prefilter
+from tallymart.operators.joins import broadcast_if_small, lookup
 from tallymart.operators.keys import first_per_key
 from tallymart.operators.ordered import OrderedGroups
-from tallymart.schemas import BIGINT, FLAG, TEXT, TIME, columns
+from tallymart.schemas import BIGINT, INT, TEXT, TIME, columns
 from tallymart.session import materialize
-from tallymart.sources.tables import LOAD_NO
-from tallymart.streaming.job import BatchwiseJob, RunningTotals
+from tallymart.sources.tables import LOAD_NO, StoredTable
+from tallymart.streaming.job import KeyedJob, RunningTotals
 from tallymart.warehouse.merges import latest_updates
 
 STATUS_CHANGE = columns(update_no=BIGINT, order_id=TEXT, order_status=TEXT, changed_at=TIME)
 ALERT = columns(update_no=BIGINT, order_id=TEXT, order_status=TEXT, stalled_since=TIME, resolved_at=TIME)
 
+# The partition column of stored history: the month of the change as the integer yyyymm.
+CHANGE_MONTH = "change_month"
+COMPACT_EVERY_BATCHES = 100
 
-class StatusBoard(BatchwiseJob):
-    """How many orders are in each status right now.
 
-    The table ``status_moves`` records every update that became an order's current one. A batch looks up only its
-    own orders there, and each move takes one off the board's old status and adds one to the new.
+class OrderHistoryJob(KeyedJob):
+    """A job that stores all updates, by month.
+
+    Keyed state knows in which months each order has changed, so a batch opens only the months of its own orders.
     """
 
+    def __init__(self, spark: SparkSession, location: str, interval: str | None = None):
+        super().__init__(spark, location, interval)
+        self.updates = self._table(f"{self.name}_changes", columns(STATUS_CHANGE, change_month=INT), CHANGE_MONTH)
+
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        of_orders = rows.where(F.col("order_id").isNotNull())
+        return of_orders.groupBy("order_id").agg(F.collect_set(month_key("changed_at")).alias("months"))
+
+    def _record(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> set[int]:
+        """Store a batch, and return the months in which its orders have changed. The calendar bounds them."""
+        _append_by_month(self.updates, batch_no, lambda: batch.where(F.col("order_id").isNotNull()), "changed_at")
+        return {month for (month,) in so_far.select(F.explode("months")).distinct().collect()}
+
+
+def _append_by_month(table: StoredTable, batch_no: int, rows: Callable[[], DataFrame], moment: str) -> None:
+    table.append(batch_no, lambda: rows().withColumn(CHANGE_MONTH, month_key(moment)).hint("rebalance", CHANGE_MONTH))
+    if (batch_no + 1) % COMPACT_EVERY_BATCHES == 0:
+        table.compact()
+
+
+class StatusBoard(OrderHistoryJob):
+    """How many orders are in each status right now. A batch moves its orders from their old status to their new."""
+
     name = "status_board"
 
     def __init__(self, spark: SparkSession, location: str, interval: str | None = None):
         super().__init__(spark, location, interval)
-        self.moves = self._table("status_moves", columns(STATUS_CHANGE, was_known=FLAG, status_before=TEXT))
         schema = columns(order_status=TEXT, current_orders=BIGINT)
         self.board = RunningTotals(spark, location, self.name, schema, ["order_status"])
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.moves.append(batch_no, lambda: self._moves_in(batch))
-        moves = self.moves.read_load(batch_no)
-        entered = moves.select("order_status", F.lit(1).alias("current_orders"))
-        left = moves.where("was_known").select("status_before", F.lit(-1))
+    def process(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> None:
+        months = self._record(batch, so_far, batch_no)
+        stored = self.updates.read_partitions(lambda month: month in months)
+        histories = stored.join(broadcast_if_small(so_far.select("order_id")), "order_id", "left_semi")
+        entered = latest_updates(histories).select("order_status", F.lit(1).alias("current_orders"))
+        left = latest_updates(histories.where(F.col(LOAD_NO) < batch_no)).select("order_status", F.lit(-1))
         self.board.add(batch_no, entered.union(left))
 
-    def _moves_in(self, batch: DataFrame) -> DataFrame:
-        version = F.struct("changed_at", "update_no")
-        known = latest_updates(prefilter(self.moves.read(), batch, "order_id")).select(
-            "order_id", version.alias("version_before"), F.col("order_status").alias("status_before")
-        )
-        return (
-            latest_updates(batch)
-            .join(known, "order_id", "left")
-            .withColumn("was_known", F.col("version_before").isNotNull())
-            .where(~F.col("was_known") | (version > F.col("version_before")))
-        )
-
     def result(self) -> DataFrame:
         board = self.board.read().where(F.col("current_orders") > 0)
         all_orders = board.agg(F.sum("current_orders")).scalar()
@@ -75,7 +90,7 @@ def stalled_updates(updates: DataFrame, now: Column, patience: timedelta) -> Dat
     )
 
 
-class StallAlerts(BatchwiseJob):
+class StallAlerts(OrderHistoryJob):
     """Alerts for orders that sit in an open status without news. The feed's latest change time is the clock.
 
     The table ``alert_events`` tells when an alert was 'raised', 'resolved' by a later update, or 'withdrawn'
@@ -94,23 +109,35 @@ class StallAlerts(BatchwiseJob):
     ):
         super().__init__(spark, location, interval)
         self.patience = patience
-        self.updates = self._table("status_changes", STATUS_CHANGE)
-        self.events = self._table("alert_events", columns(ALERT, event=TEXT))
-
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        self.updates.append(batch_no, lambda: batch)
-        self.events.append(batch_no, lambda: self._events_of(batch_no))
-
-    def _events_of(self, batch_no: int) -> DataFrame:
-        updates = self.updates.read_with_load_no()
-        is_new, changed_at = F.col(LOAD_NO) == batch_no, F.col("changed_at")
-        clocks = updates.agg(F.max(F.when(~is_new, changed_at)), F.max(changed_at)).first()
-        before, now = (time_literal(clock) if clock else F.lit(None).cast(TIME) for clock in clocks)
-        ran_out = (changed_at + F.lit(self.patience)).between(before, now)
-        orders = broadcast_if_small(materialize(updates.where(is_new | ran_out).select("order_id").distinct()))
-
-        due = stalled_updates(lookup(updates, orders, "order_id", "left_semi"), now, self.patience)
-        standing = self._standing(lookup(self.events.read_with_load_no(), orders, "order_id", "left_semi"))
+        self.events = self._table("alert_events", columns(ALERT, event=TEXT, change_month=INT), CHANGE_MONTH)
+        self._clock = RunningTotals(spark, location, "alert_clock", columns(changed_at=TIME), [], F.max)
+
+    def process(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> None:
+        months = self._record(batch, so_far, batch_no)
+        self._clock.add(batch_no, batch)
+        if not batch.isEmpty():
+            _append_by_month(self.events, batch_no, lambda: self._events_of(so_far, months, batch_no), "stalled_since")
+
+    def _events_of(self, mentioned: DataFrame, months: set[int], batch_no: int) -> DataFrame:
+        (now,) = self._clock.read().first()
+        (before,) = self._clock.before(batch_no).first() or [None]
+        # Patience with anything older had run out before this batch, so only news of its order can affect it.
+        horizon = (before or now) - self.patience
+        updates, events = (
+            table.read_partitions(lambda month: month in months or month >= horizon.year * 100 + horizon.month)
+            for table in (self.updates, self.events)
+        )
+        ran_out = updates.where(F.col("changed_at").between(time_literal(horizon), time_literal(now - self.patience)))
+        with_news = mentioned.select("order_id", F.lit(True).alias("has_news"))
+        orders = with_news.union(ran_out.select("order_id", F.lit(False)))
+        orders = broadcast_if_small(materialize(orders.groupBy("order_id").agg(F.max("has_news").alias("has_news"))))
+
+        def affected(rows: DataFrame, moment: str) -> DataFrame:
+            is_recent = F.col(moment) >= time_literal(horizon)
+            return lookup(rows, orders, "order_id", "inner").where(F.col("has_news") | is_recent)
+
+        due = stalled_updates(affected(updates, "changed_at"), time_literal(now), self.patience)
+        standing = self._standing(affected(events, "stalled_since"))
         alert = F.struct(*ALERT.names)
         new, old = F.col("new"), F.col("old")
         event = F.when(old.isNull(), "raised").when(new.isNull(), "withdrawn").when(new != old, "resolved")

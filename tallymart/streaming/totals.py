@@ -12,12 +12,11 @@ from tallymart.functions.measures import money_sum
 from tallymart.operators.joins import lookup_few, prefilter
 from tallymart.operators.keys import top_per_key
 from tallymart.schemas import BIGINT, DATE, STAGING, TEXT, TIME, TOTAL, columns
-from tallymart.session import materialize
-from tallymart.streaming.job import BatchwiseJob, RunningTotals, StreamJob
+from tallymart.streaming.job import BatchwiseJob, KeyedJob, RunningTotals, StreamJob
 from tallymart.warehouse import dimensions, facts
 
 
-class DailyRevenue(BatchwiseJob):
+class DailyRevenue(KeyedJob):
     """Units, revenue and exact distinct orders per purchase date, from a stream of items and static orders."""
 
     name = "daily_revenue"
@@ -25,19 +24,20 @@ class DailyRevenue(BatchwiseJob):
     def __init__(self, spark: SparkSession, location: str, orders: DataFrame, interval: str | None = None):
         super().__init__(spark, location, interval)
         self.orders = orders
-        self.counted_orders = self._table("counted_orders", columns(order_id=TEXT))
         schema = columns(full_date=DATE, units=BIGINT, daily_revenue=TOTAL, total_orders=BIGINT)
         self.days = RunningTotals(spark, location, self.name, schema, ["full_date"])
 
-    def process(self, batch: DataFrame, batch_no: int) -> None:
-        order_days = materialize(
-            facts.sales(prefilter(self.orders, batch, "order_id"), batch)
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").count()
+
+    def process(self, batch: DataFrame, so_far: DataFrame, batch_no: int) -> None:
+        order_days = (
+            facts.order_sales(prefilter(self.orders, so_far, "order_id"), batch)
             .groupBy("order_id", "full_date")
-            .agg(F.count("*").alias("units"), money_sum().alias("daily_revenue"))
+            .agg(F.sum("quantity").alias("units"), money_sum().alias("daily_revenue"))
         )
         # An order counts in the batch that brings its first item.
-        self.counted_orders.insert_absent(batch_no, order_days.select("order_id").distinct())
-        new_orders = self.counted_orders.read_load(batch_no).withColumn("total_orders", F.lit(1))
+        new_orders = self._first_seen(batch, so_far).withColumn("total_orders", F.lit(1))
         self.days.add(batch_no, order_days.join(new_orders, "order_id", "left").fillna({"total_orders": 0}))
 
     def result(self) -> DataFrame:

@@ -6,25 +6,27 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymart.plans.csv_analysis import text_views
 from tallymart.schemas import ITEMS
 from tallymart.session import session_settings
-from tallymart.sources import csv_files
 from tallymart.sources.csv_records import SOURCE_RECORD, typed
-from tallymart.sources.deliveries import find_csv_files, read_csv_files, read_deliveries, read_required
+from tallymart.sources.deliveries import RefusedFileError, find_csv_files, read_deliveries, read_required
 from tallymart.sources.queries import csv_inferred_scan
 from tallymart.sources.text_tables import TextTables, load_folders, load_required
 from tests.support import ask, data_files, lines, sorted_lines, write_delivery
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
-@pytest.fixture(params=["whole", "in splits"])
+
+@pytest.fixture(params=["128m", "64"])
 def read(request, spark, tmp_path):
-    """Reads files either as small ones, or as large ones in splits of 64 bytes."""
+    """Reads files either whole or in splits of 64 bytes."""
 
     def read_files(files):
-        found = find_csv_files(spark, [write_delivery(tmp_path / "drop [1]+%20", files)])
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
-            return read_csv_files(spark, found, split_above=10**6 if request.param == "whole" else 0)
+        with session_settings(spark, {SPLIT_BYTES: request.param}):
+            return read_deliveries(spark, [write_delivery(tmp_path / "drop [1]+%20", files)])
 
     return read_files
 
@@ -63,20 +65,78 @@ def test_ragged_records_are_dropped_whatever_is_selected(read):
     assert sorted_lines(records.ragged_records().select("record_no", "fields_found")) == ["3,1", "4,0", "6,4", "7,0"]
 
 
-def test_very_long_fields_are_read_whole(spark, tmp_path):
-    remark = 'say "hi",\n' * 30_000
-    text = io.StringIO()
-    csv.writer(text).writerows([["a", "b"], [remark, "end"]])
-    files = find_csv_files(spark, [write_delivery(tmp_path / "d", {"t.csv": text.getvalue()})])
-    for split_above in (0, 10**7):
-        assert rows_in_order(read_csv_files(spark, files, split_above), "t.csv", ["a", "b"]) == [[remark, "end"]]
+def test_broken_quoting_is_cut_into_the_same_records_at_any_split_size(read):
+    text = 'a,b\n5" disk,"two\nlines"\n' + "".join(random.Random(0).choices('x"",\n', k=1500)) + '\nx"x\n'
+    reader, physical, expected, done = csv.reader(io.StringIO(text)), text.split("\n"), [], 0
+    for _ in reader:
+        expected.append((done + 1, "\n".join(physical[done : reader.line_num])))
+        done = reader.line_num
+    assert sorted(read({"t.csv": text}).records.select("record_no", "raw_text").collect()) == expected
+
+
+@pytest.mark.parametrize("padding_rows, split_bytes", [(0, "100k"), (17_000, "128m")])
+def test_a_field_of_very_many_lines_is_read_whole_from_any_file(spark, tmp_path, padding_rows, split_bytes):
+    remark, text = '"hi",\n' * 100_010, io.StringIO()
+    csv.writer(text).writerows([["a", "b"], [remark, "end"], *[["x" * 1000, "padding"]] * padding_rows])
+    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
+        records = read_deliveries(spark, [write_delivery(tmp_path / "d", {"t.csv": text.getvalue()})])
+    assert records.scan("t.csv", ["a", "b"]).where("b != 'padding'").select("a", "b").collect() == [(remark, "end")]
+    assert lines(records.record_counts().select("rows_loaded", "rows_dropped")) == [f"{1 + padding_rows},0"]
+
+
+def test_the_parts_of_a_file_are_read_in_order_even_through_a_field(spark, tmp_path):
+    parts = {"t.csv": 'a\n"one\n', "t.csv.part-2": "two\n", "t.csv.part-10": 'three"\nlast', "stray.csv.part-1": "a\n1"}
+    records = read_deliveries(spark, [write_delivery(tmp_path / "d", parts)])
+    assert rows_in_order(records, "t.csv", ["a"]) == [["one\ntwo\nthree"], ["last"]]
+    assert lines(records.headers.select("file_name")) == ["t.csv"]
+
+
+def test_a_file_with_a_fault_is_refused_whole_and_the_others_load(spark, tmp_path):
+    sound = {"export 10:30.csv": "a\n\ufffd", "...csv": "a\n1"}
+    folder = write_delivery(tmp_path / "d", {"open.csv": 'a\n1\n"never\n2', "damaged.csv": "a\n1\n2", **sound})
+    (tmp_path / "d" / "latin.csv").write_bytes("city\nRio\nSão Paulo".encode("latin-1"))
+    # A checksum that does not match makes reading fail.
+    (tmp_path / "d" / ".damaged.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+
+    report = load_folders(spark, [folder], str(tmp_path / "text"))
+    assert lines(report.select("file_name", "status", "fault", F.isnull("error_message"))) == [
+        "...csv,loaded,,True",
+        "damaged.csv,failed,unreadable,False",
+        "export 10:30.csv,loaded,,True",
+        "latin.csv,failed,not_utf8,False",
+        "open.csv,failed,open_quote,False",
+    ]
+    assert len(list((tmp_path / "text").iterdir())) == len(sound)
+    assert [lines(TextTables(spark, str(tmp_path / "text")).read(name)) for name in sound] == [["\ufffd"], ["1"]]
+    assert lines(load_required(spark, [folder], str(tmp_path / "text"), ["latin.csv"])) == ["d,latin.csv,not_utf8,0"]
+    with pytest.raises(RefusedFileError, match="d/latin.csv"):
+        read_required(spark, [folder], ["latin.csv"])
+
+
+def test_names_that_differ_in_case_are_different_in_every_job(spark, tmp_path):
+    folders = [
+        write_delivery(tmp_path / "d1", {"orders.csv": "Order_ID\nshouted", "Orders.csv": "order_id\nstray"}),
+        write_delivery(tmp_path / "d2", {"orders.csv": "order_id\no1"}),
+    ]
+    records, tables = read_deliveries(spark, folders), TextTables(spark, str(tmp_path / "text"))
+    tables.store(find_csv_files(spark, folders))
+    views = text_views(records)
+    for rows in (records.scan("orders.csv", ["order_id"]), tables.scan("orders.csv", ["order_id"]), views["orders"]):
+        assert sorted_lines(rows.select("order_id")) == ["", "o1"]
+    assert sorted_lines(views["orders"].select("Order_ID-2")) == ["", "shouted"]
+    assert lines(views["Orders-2"]) == ["stray"]
+
 
+def test_more_deliveries_take_no_more_spark_jobs(spark, tmp_path):
+    def jobs(deliveries):
+        files = {"filled.csv": "a\n1", "bare.csv": "a"}
+        folders = [write_delivery(tmp_path / f"{deliveries}-{number}", files) for number in range(deliveries)]
+        spark.sparkContext.setJobGroup(folders[0], "Counted jobs")
+        load_folders(spark, folders, str(tmp_path / f"text-{deliveries}"))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(folders[0]))
 
-def test_a_quote_that_never_closes_does_not_swallow_a_large_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
-    files = find_csv_files(spark, [write_delivery(tmp_path / "d", {"t.csv": 'a,b\n1,"open\n2,x\n3,x\n4,x\n5,x'})])
-    records = read_csv_files(spark, files, split_above=0)
-    assert rows_in_order(records, "t.csv", ["a", "b"]) == [["1", "open\n2,x\n3,x"], ["4", "x"], ["5", "x"]]
+    # Adaptive execution may plan a join either way, which is worth a job or two.
+    assert 0 < jobs(15) <= jobs(2) + 2
 
 
 def test_columns_are_found_by_cleaned_name_in_each_file(spark, tmp_path):
@@ -123,15 +183,16 @@ def test_a_required_file_must_be_in_some_folder(spark, tmp_path):
 
 def test_folder_load_reports_each_file_and_a_rerun_replaces_rows(spark, tmp_path):
     strays = {"LOUD.CSV": "a\n1", "notes.txt": "hi", "old/t.csv": "a\n1"}
-    bad = {"clash.csv": "a-b,A.B\n1,2", "zero.csv": "", "blank.csv": "\n1", "_hidden.csv": "a\n1"}
+    bad = {"clash.csv": "a-b,A.B\n1,2", "zero.csv": "", "blank.csv": "\n1"}
+    sound = {"t.csv": "id,zip code\n1,01001\n\n2", "bare.csv": "x,y", "_extra.csv": "a\n1"}
     folders = [
-        write_delivery(tmp_path / "007", {"t.csv": "id,zip code\n1,01001\n\n2", "bare.csv": "x,y", **strays, **bad}),
+        write_delivery(tmp_path / "007", sound | strays | bad),
         write_delivery(tmp_path / "a=b", {"t.csv": "extra,ID\nmore,2\nmore,2"}),
     ]
     location = str(tmp_path / "text")
     tables = TextTables(spark, location)
-    assert lines(load_folders(spark, folders, location)) == [
-        "007,_hidden.csv,_hidden,failed,,,",
+    assert lines(load_folders(spark, folders, location).drop("fault", "error_message")) == [
+        "007,_extra.csv,_extra,loaded,1,1,0",
         "007,bare.csv,bare,loaded,2,0,0",
         "007,blank.csv,blank,failed,,,",
         "007,clash.csv,clash,failed,,,",
@@ -140,6 +201,8 @@ def test_folder_load_reports_each_file_and_a_rerun_replaces_rows(spark, tmp_path
         "a=b,t.csv,t,loaded,2,2,0",
     ]
     assert tables.read("bare.csv").dtypes == [("x", "string"), ("y", "string")]
+    assert spark.read.parquet(f"{location}/bare").isEmpty()
+    assert lines(tables.read("_extra.csv")) == ["1"]
     assert tables.read("t.csv").columns == ["id", "zip_code", "extra"]
     assert sorted_lines(tables.read("t.csv")) == ["1,01001,", "2,,more", "2,,more"]
 
@@ -148,14 +211,15 @@ def test_folder_load_reports_each_file_and_a_rerun_replaces_rows(spark, tmp_path
         assert sorted_lines(tables.read("t.csv").select("id")) == expected
 
 
-def test_required_files_under_both_policies(spark, tmp_path):
+@pytest.mark.parametrize("rowless", ["x", ""])
+def test_required_files_under_both_policies(spark, tmp_path, rowless):
     folder, location = tmp_path / "d", str(tmp_path / "text")
 
     def load(*policies):
         report = load_required(spark, [str(folder)], location, ["a.csv", "b.csv", "c.csv"], *policies)
         return sorted_lines(report.drop("folder"))
 
-    write_delivery(folder, {"a.csv": "x\n1", "c.csv": "x"})
+    write_delivery(folder, {"a.csv": "x\n1", "c.csv": rowless})
     assert load("skip", "report") == ["a.csv,loaded,1", "b.csv,missing,", "c.csv,loaded,0"]
 
     written = data_files(location)
@@ -164,3 +228,4 @@ def test_required_files_under_both_policies(spark, tmp_path):
     assert data_files(location) == written
 
     assert load("replace", "stop") == ["a.csv,replaced,2", "b.csv,missing,", "c.csv,not_reached,0"]
+    assert load("replace", "report") == ["a.csv,replaced,2", "b.csv,missing,", "c.csv,replaced,1"]

@@ -1,7 +1,9 @@
 """The streaming jobs. Each is stopped after writing a batch but before recording it, and must replay it cleanly."""
 
 import os
+from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from tallymart.streaming.loads import CsvIngest, ItemDedup, ProductDimension, Sa
 from tallymart.streaming.order_status import StallAlerts, StatusBoard
 from tallymart.streaming.totals import DailyRevenue, HourlyOrders, TrailingCategories
 from tests.shop import shop_staging
-from tests.support import Stopped, frame, lines, sorted_lines, write_delivery
+from tests.support import Stopped, frame, lines, sorted_lines, unreadable, write_delivery
 
 
 class Inbox:
@@ -133,6 +135,35 @@ def test_rows_leave_the_join_state_once_no_partner_can_come(spark, tmp_path, loc
     assert query.lastProgress.stateOperators[0].numRowsRemoved == 3
 
 
+def test_rows_of_a_late_file_are_stored_and_reported(spark, tmp_path, location, caplog):
+    job = SalesFact(spark, location, disorder=timedelta(days=2), salts=1)
+    orders, items = (Inbox(spark, tmp_path / name, STAGING[name]) for name in ("stg_orders", "stg_items"))
+    orders.land("o1,c1,shipped,2018-01-01,,2018-01-01\no2,c1,shipped,2018-03-10,,2018-03-10")
+    for arrivals in (["o2,03-10"], ["o2,03-11"], ["o1,01-02", "o2,03-09"]):
+        items.land("\n".join(arrival.replace(",", ",1,p1,s1,1,1,2018-") for arrival in arrivals))
+        job.run(orders.stream, items.stream)
+    assert lines(job.result().select("order_id")) == ["o2"] * 3
+    assert lines(job.late_items.read().select("order_id")) == ["o1"]
+    assert "behind the watermark" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "make_job, feed_name, row",
+    [
+        (ItemDedup, "stg_items", "o{0},1,p1,s1,5,1,2018-01-01"),
+        (lambda *place: ProductDimension(*place, shop_staging(place[0]).translation), "stg_products", "{0},p{0},,,,,,"),
+    ],
+)
+def test_a_batch_knows_seen_keys_without_reading_what_was_stored(spark, tmp_path, location, make_job, feed_name, row):
+    job, inbox = make_job(spark, location), Inbox(spark, tmp_path / "inbox", STAGING[feed_name])
+    inbox.land(row.format(1))
+    job.run(inbox.stream)
+    inbox.land("\n".join(map(row.format, [1, 2, 2])))
+    with unreadable(Path(job.table.path).rglob("*.parquet")):
+        job.run(inbox.stream)
+    assert job.result().count() == 2
+
+
 def test_a_late_item_corrects_its_day_without_counting_the_order_again(spark, location, feed):
     job = DailyRevenue(spark, location, shop_staging(spark).orders)
     first = "o1,1,p1,s1,9,1,2018-01-01\no8,1,p1,s1,9,1,2018-01-01"
@@ -184,3 +215,20 @@ def test_alerts_are_raised_resolved_and_withdrawn(spark, location, feed):
     ]
     events = sorted_lines(job.events.read_with_load_no().select("load_no", "order_id", "event"))
     assert events == ["0,o1,raised", "0,o2,raised", "1,o1,resolved", "1,o2,withdrawn", "1,o3,raised"]
+
+
+@pytest.mark.parametrize(
+    "make_job, expected",
+    [
+        (StatusBoard, ["delivered,1,33.33", "shipped,2,66.67"]),
+        (StallAlerts, ["1,old,shipped,2018-02-01 00:00:00,", "2,o2,shipped,2018-01-01 00:00:00,2018-06-21 00:00:00"]),
+    ],
+)
+def test_a_batch_opens_only_the_months_of_its_own_orders(spark, tmp_path, location, make_job, expected):
+    job, inbox = make_job(spark, location), Inbox(spark, tmp_path / "inbox", ORDER_UPDATES)
+    inbox.land("1,old,,shipped,,,2018-02-01,\n2,o2,,shipped,,,2018-01-01,\n3,o3,,shipped,,,2018-06-20,")
+    job.run(inbox.stream)
+    inbox.land("4,o2,,delivered,,,2018-06-21,")
+    with unreadable(Path(location).glob("*/change_month=201802/*.parquet")):
+        job.run(inbox.stream)
+    assert sorted_lines(job.result()) == expected
