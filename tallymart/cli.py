@@ -4,7 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tallymart.plans import statements
 from tallymart.plans.csv_analysis import SAMPLE_QUERIES, run_csv_analysis
 from tallymart.plans.csv_warehouse import build_warehouse_from_csv
 from tallymart.plans.daily_monitor import run_daily_monitor
+from tallymart.plans.order_stages import run_order_stages
 from tallymart.plans.quarterly_chart import run_quarterly_chart
 from tallymart.plans.sales_reports import ReportDates, run_sales_reports
 from tallymart.schemas import DELIVERED_FILES, ORDER_UPDATES, STAGING
@@ -29,6 +30,7 @@ from tallymart.streaming.order_status import StallAlerts, StatusBoard
 from tallymart.streaming.totals import DailyRevenue, HourlyOrders, TrailingCategories
 from tallymart.warehouse import incremental
 from tallymart.warehouse.merges import merge_fact_status
+from tallymart.warehouse.quarantine import refresh_with_quarantine
 from tallymart.warehouse.refresh import refresh, verify
 from tallymart.warehouse.star import StagedStar, Warehouse
 
@@ -86,8 +88,8 @@ def _chart(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the warehouse from staging and check its keys."""
-    warehouse = Warehouse(spark, args.warehouse)
-    refresh(warehouse, Staging.from_parquet(spark, args.staging), args.week_mode)
+    warehouse, rebuild = Warehouse(spark, args.warehouse), refresh_with_quarantine if args.quarantine else refresh
+    rebuild(warehouse, Staging.from_parquet(spark, args.staging), args.week_mode)
     _show(verify(warehouse), args)
 
 
@@ -117,6 +119,11 @@ def _reports(spark: SparkSession, args: Namespace) -> bool:
     return not outcomes.where(outcomes.error_message.isNotNull()).isEmpty()
 
 
+def _stages(spark: SparkSession, args: Namespace) -> None:
+    """Store the orders' stays in each status, and report where they wait."""
+    _show(run_order_stages(read_table(spark, args.staging, "order_updates", ORDER_UPDATES), args.output), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> bool:
     """Run SQL over staging, a stored warehouse, or both."""
     if args.staging:
@@ -140,7 +147,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if static_tables and not args.staging:
         raise SystemExit(f"{args.job} needs --staging for {', '.join(static_tables)}.")
     staging = Staging.from_parquet(spark, args.staging)
-    job = make_job(spark, args.output, *map(staging.table, static_tables), interval=args.interval)
+    options = {name: getattr(args, name) for name in ("disorder", "salts") if getattr(args, name) is not None}
+    if options and make_job is not SalesFact:
+        raise SystemExit("--disorder and --salts apply only to fact-sales.")
+    job = make_job(spark, args.output, *map(staging.table, static_tables), interval=args.interval, **options)
     job.run(*[read_inbox(spark, f"{args.inbox}/{name}", _FEEDS[name]) for name in feeds])
     _show(job.result(), args)
 
@@ -155,6 +165,10 @@ def _statement(text: str) -> str:
     return Path(text).read_text("utf-8") if text.endswith(".sql") else text
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _ARGUMENTS = {
     "folders": dict(nargs="+", metavar="FOLDER", help="a delivery: a folder of CSV files"),
     "--staging": dict(help="folder of the staging tables"),
@@ -174,6 +188,9 @@ _ARGUMENTS = {
     "--inbox": dict(help="folder in which deliveries land, or which has one subfolder of Parquet files per feed"),
     "--file": dict(choices=list(DELIVERED_FILES), default="orders.csv"),
     "--interval": dict(help="time between micro-batches, like '1 minute'"),
+    "--disorder": dict(type=_hours, metavar="HOURS", help="how far out of order rows may land and still be matched"),
+    "--salts": dict(type=int, help="tasks over which one order's items are spread; fixed at the first start"),
+    "--quarantine": dict(action="store_true", help="set aside rows that break a declared size or key"),
 }
 
 
@@ -194,14 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, ["folders", "--warehouse"])
     command("monitor", _monitor, ["folders", "--output"], ["--as-of"])
     command("chart", _chart, ["folders", "--output"])
-    command("refresh", _refresh, ["--staging", "--warehouse"], ["--week-mode"])
+    command("refresh", _refresh, ["--staging", "--warehouse"], ["--week-mode", "--quarantine"])
     command("load-batch", _load_batch, ["--staging", "--warehouse", "--number"], ["--since", "--before", "--week-mode"])
     command("merge-updates", _merge_updates, ["--staging", "--warehouse"])
     command("compact", _compact, ["--warehouse"])
     command("reports", _reports, ["--staging", "--output"], ["--as-of", "--year", "--month", "--day"])
+    command("stages", _stages, ["--staging", "--output"])
     command("sql", _sql, ["--sql"], ["--staging", "--warehouse", "--param", "--on-error"])
     command("ingest", _ingest, ["--inbox", "--output"], ["--file", "--interval"])
-    stream = command("stream", _stream, ["--inbox", "--output"], ["--staging", "--interval"])
+    stream = command("stream", _stream, ["--inbox", "--output"], ["--staging", "--interval", "--disorder", "--salts"])
     stream.add_argument("job", choices=list(_STREAMS))
     query = command("query", _query, ["--staging"], ["--output"])
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")

@@ -4,16 +4,20 @@ Pairing everything in a basket is quadratic in its size, and one bulk order coul
 avoids pairing bulk orders in its own way, and all of them still count every order in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import broadcast_if_small, lookup, splittable
+from tallymart.operators.joins import lookup
+from tallymart.operators.keys import first_per_key
 from tallymart.session import materialize
 
 # A basket with more products is a bulk order. It is matched in tiles of this size, in at most this many tasks.
 BULK_SIZE = 100
 MAX_TILES = 500
 
+# Bulk orders of one tier differ in size by less than this factor.
+TIER_FACTOR = 3
+
 
 def basket_members(items: DataFrame) -> DataFrame:
     """One row per basket and product in it: ``order_id``, ``product_key`` and the basket's ``size``."""
@@ -76,25 +80,32 @@ def basket_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """Per product of :func:`basket_members`, the number of other products that it shares a basket with.
 
-    Products that lie in the same bulk orders reach the same products through them, so that reach is worked out once
-    per set of bulk orders, named by a 128-bit fingerprint. Ordinary baskets add whatever it does not hold yet.
+    Baskets are graded into tiers by size, and a product's neighbours are counted from its highest tier down. What a
+    tier adds depends only on the product's baskets in it and above it. So it is listed once per such set of baskets,
+    named by a 128-bit fingerprint. A bulk order is thus listed once, whatever smaller baskets its products are in.
     """
-    bulk, ordinary = members.where(F.col("size") > BULK_SIZE), members.where(F.col("size") <= BULK_SIZE)
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in range(2)])
-    bulk_sets = broadcast_if_small(materialize(bulk.groupBy("product_key").agg(fingerprint.alias("bulk_set"))))
-    orders_of_sets = lookup(bulk, bulk_sets, "product_key").select("bulk_set", "order_id", "size").distinct()
-    reach = materialize(_meet(orders_of_sets, bulk).select("one.bulk_set", "other.product_key").distinct())
-    beyond_reach = (
-        _meet(lookup(ordinary, bulk_sets, "product_key"), ordinary)
-        .select(F.col("one.product_key").alias("seeker"), "one.bulk_set", "other.product_key")
+    tier = F.greatest(F.ceil(F.log(float(TIER_FACTOR), F.col("size") / BULK_SIZE)), F.lit(0))
+    members = members.withColumn("tier", tier)
+    halves = {name: F.bit_xor(F.xxhash64(F.lit(name), "order_id")).alias(name) for name in ("low", "high")}
+    downwards = Window.partitionBy("product_key").orderBy(F.desc("tier"))
+    basket_sets = materialize(
+        members.groupBy("product_key", "tier")
+        .agg(*halves.values())
+        .select("product_key", "tier", F.struct(*[F.bit_xor(name).over(downwards) for name in halves]).alias("baskets"))
+        .withColumn("above", F.collect_list("baskets").over(downwards.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    scouts = members.join(first_per_key(basket_sets, "baskets", ["product_key"]), ["product_key", "tier"])
+    reach = materialize(_meet(scouts, members).select("one.baskets", "one.above", "other.product_key").distinct())
+    reached_above = (
+        reach.select(F.col("baskets").alias("own"), "product_key", F.explode("above").alias("baskets"))
+        .join(reach, ["baskets", "product_key"], "left_semi")
+        .select("own", "product_key")
         .distinct()
-        .join(splittable(broadcast_if_small(reach), "product_key"), ["bulk_set", "product_key"], "left_anti")
-        .select("seeker", F.lit(1))
     )
-    within_reach = lookup(bulk_sets, reach.groupBy("bulk_set").count(), "bulk_set", "inner")
-    # Between them, the two parts hold the product itself once.
-    met = within_reach.select("product_key", "count").union(beyond_reach)
-    return met.groupBy("product_key").agg((F.sum("count") - 1).alias("neighbours"))
+    changes = reach.select("baskets", F.lit(1).alias("gain")).union(reached_above.select("own", F.lit(-1)))
+    gains = lookup(basket_sets, changes.groupBy("baskets").agg(F.sum("gain").alias("gain")), "baskets", "inner")
+    # Between them, a product's tiers reach the product itself once.
+    return gains.groupBy("product_key").agg((F.sum("gain") - 1).alias("neighbours"))
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:

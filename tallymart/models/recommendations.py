@@ -1,89 +1,87 @@
-"""Products to offer each buyer next: an item-to-item model, filled up with best sellers."""
+"""Products to offer each buyer next, by MinHash collaborative filtering (Das et al., 2007).
+
+Each of several hash functions picks one of a buyer's products, and the buyer joins the circle named by it. Buyers
+with similar purchases thus share circles. A circle counts all purchases of its members and recommends its most
+bought products. One more circle holds everyone, and so recommends the best sellers.
+
+Every purchase is learned from, yet the work is linear even in a reseller's history: no products are paired, and no
+buyer is scored against the whole catalogue.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.defaults import AS_OF
 from tallymart.functions.calendar import Period
-from tallymart.operators.frames import stack
-from tallymart.operators.joins import lookup
+from tallymart.operators.joins import lookup, lookup_around_hot_keys
 from tallymart.operators.keys import top_per_key
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.reports.buyers import BUYER, with_buyer
 from tallymart.session import materialize
 from tallymart.warehouse.star import Star
 
-# Two purchases are related if they are at most this many steps apart in a buyer's history.
-REACH = 3
+# Imaginary members added to every circle, so that the habits of a tiny one count for little.
+PRIOR_BUYERS = 2
 
-# A weaker affinity is taken for chance. A product's affinities add up to less than twice the reach, so however
-# popular it is, fewer than 2 * REACH / MIN_AFFINITY of them can be this strong.
-MIN_AFFINITY = 0.05
+_EVERYONE = 0
 
-# Imaginary buyers added to every product, so that one chance meeting of two rare products counts for little.
-PRIOR_BUYERS = 10
 
+def distinct_purchases(star: Star, as_of: date) -> DataFrame:
+    """The different products that each buyer bought before ``as_of``."""
+    sold = with_buyer(star.sales(Period(last=as_of - timedelta(1))), star)
+    return sold.select(BUYER, "product_key").dropna().distinct()
 
-def purchase_histories(star: Star, as_of: date) -> DataFrame:
-    """The different products that each buyer bought before ``as_of``, numbered by ``step`` in order of purchase."""
-    first_purchases = (
-        with_buyer(star.sales(Period(last=as_of - timedelta(1))), star)
-        .where(F.col("product_key").isNotNull())
-        .groupBy(BUYER, "product_key")
-        .agg(F.min("full_date").alias("since"))
-    )
-    histories = OrderedGroups.of(first_purchases, [BUYER], ["since", "product_key"])
-    return histories.with_running_total("step", F.lit(1)).rows().drop("since")
 
+def buyer_circles(purchases: DataFrame, hashes: int) -> DataFrame:
+    """Per buyer, the number of products ``bought`` and the ``circles``, each with the share of hashes that chose it."""
+    product = F.xxhash64("product_key")
+    picks = F.array(*[F.min_by(product, F.xxhash64(product, F.lit(seed))) for seed in range(hashes)])
+    buyers = purchases.groupBy(BUYER).agg(F.count("*").alias("bought"), picks.alias("picks"))
 
-def product_companions(histories: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per product, those often bought around it; ``affinity`` estimates the share of its buyers who did.
+    def membership(circle: Column) -> Column:
+        share = F.size(F.filter("picks", lambda pick: pick == circle)) / hashes
+        return F.struct(circle.alias("circle"), F.when(circle == _EVERYONE, 1.0).otherwise(share).alias("weight"))
 
-    Relating a purchase to its few neighbours in time keeps the work linear, even in a reseller's history.
-    """
-    steps_ahead = F.explode(F.sequence(F.col("step") + 1, F.col("step") + REACH))
-    earlier = histories.select(BUYER, steps_ahead.alias("step"), F.col("product_key").alias("earlier"))
-    both_ways = F.create_map("earlier", "product_key", "product_key", "earlier")
-    meetings = (
-        earlier.join(histories, [BUYER, "step"])
-        .select(F.explode(both_ways).alias("product_key", "companion"))
-        .groupBy("product_key", "companion")
-        .count()
-    )
-    return (
-        lookup(meetings, popularity, "product_key", "inner")
-        .select("product_key", "companion", (F.col("count") / (F.col("buyers") + PRIOR_BUYERS)).alias("affinity"))
-        .where(F.col("affinity") >= MIN_AFFINITY)
-    )
-
-
-def recommend_products(star: Star, as_of: date = AS_OF, n: int = 10) -> DataFrame:
+    circles = F.transform(F.array_union("picks", F.array(F.lit(_EVERYONE).cast("long"))), membership)
+    return buyers.select(BUYER, "bought", circles.alias("circles"))
+
+
+def circle_shelves(purchases: DataFrame, buyers: DataFrame, shelf_size: int) -> DataFrame:
+    """Each circle's products with the ``share`` of its members who bought them, best first, on numbered shelves."""
+    members = buyers.select(F.inline("circles")).groupBy("circle").agg(F.sum("weight").alias("members"))
+    bought = lookup(purchases, buyers, BUYER, "inner").select("product_key", F.inline("circles"))
+    counts = lookup(bought.groupBy("circle", "product_key").agg(F.sum("weight").alias("buyers")), members, "circle")
+    # Rounding hides the order in which the weights were added, so that ties fall the same way in every run.
+    share = (F.col("buyers") / (F.col("members") + PRIOR_BUYERS)).cast("float")
+    shares = counts.select("circle", "product_key", share.alias("share"), (-share).alias("best_first"))
+    ranked = OrderedGroups.of(shares, ["circle"], ["best_first", "product_key"]).with_running_total("rank", F.lit(1))
+    shelves = ranked.rows().groupBy(_shelf(F.ceil(F.col("rank") / shelf_size)))
+    return shelves.agg(F.collect_list(F.struct("product_key", "share")).alias("offers"))
+
+
+def _shelf(number: Column) -> Column:
+    return F.concat_ws("/", F.col("circle").cast("string"), number.cast("string")).alias("shelf")
+
+
+def recommend_products(star: Star, as_of: date = AS_OF, n: int = 10, hashes: int = 16) -> DataFrame:
     """For every buyer, the ``n`` most promising products that they had not bought before ``as_of``.
 
-    Every buyer gets ``n`` if that many exist: who bought k products also has the n + k most popular as candidates.
+    Every buyer gets ``n`` if that many exist: who bought k products sees at least the n + k best of each circle.
     """
-    histories = materialize(purchase_histories(star, as_of))
-    buyer_count = histories.agg(F.count_if(F.col("step") == 1)).scalar()
-    counts = histories.groupBy("product_key").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("most_first"))
-    ranking = OrderedGroups.of(counts, [], ["most_first", "product_key"]).with_running_total("rank", F.lit(1))
-    popularity = materialize(ranking.rows().withColumn("share", F.col("buyers") / buyer_count))
-
-    related = lookup(histories, product_companions(histories, popularity), "product_key", "inner")
-    last_rank = F.col("step") + n
-    ranks = F.explode(F.sequence(F.when(F.col("step") == 1, 1).otherwise(last_rank), last_rank))
-    popular = histories.select(BUYER, ranks.alias("rank")).join(popularity, "rank")
+    purchases = materialize(distinct_purchases(star, as_of))
+    buyers, shelf_size = materialize(buyer_circles(purchases, hashes)), 2 * n
+    shelves = materialize(circle_shelves(purchases, buyers, shelf_size))
+
+    numbers = F.explode(F.sequence(F.lit(1), F.ceil((F.col("bought") + n) / shelf_size)))
+    visits = buyers.select(BUYER, "bought", F.inline("circles")).withColumn("number", numbers)
+    # Everyone visits the first shelf of best sellers, so that one is broadcast however large the catalogue is.
+    seen = lookup_around_hot_keys(visits.select(BUYER, "weight", _shelf(F.col("number"))), shelves, "shelf")
+    offers = seen.select(BUYER, "weight", F.inline("offers"))
+    votes = offers.select(BUYER, "product_key", (F.col("weight") * F.col("share")).alias("vote"))
     # A product already bought gets a vote that no others can outweigh.
-    votes = stack(
-        rows.select(BUYER, product, vote).toDF(BUYER, "product_key", "vote")
-        for rows, product, vote in [
-            (related, "companion", "affinity"),
-            (popular, "product_key", "share"),
-            (histories, "product_key", F.lit(float("-inf"))),
-        ]
-    )
-    # Rounding hides the order in which the votes were added, so that ties fall the same way in every run.
+    votes = votes.union(purchases.select(BUYER, "product_key", F.lit(float("-inf"))))
     candidates = votes.groupBy(BUYER, "product_key").agg(F.sum("vote").cast("float").alias("score"))
     best = top_per_key(candidates.where(F.col("score") >= 0), [BUYER], [F.desc("score"), "product_key"], n)
     return best.select(BUYER, "position", "product_key")

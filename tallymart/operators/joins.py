@@ -8,6 +8,9 @@ from tallymart.session import materialize
 # The most that this package broadcasts of data that grows with the input.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A key that holds this share of all rows is hot.
+HOT_SHARE = 0.001
+
 # What a row takes beside its values: its null bits, and the offset and padding of a text.
 _ROW_OVERHEAD_BYTES = 24
 
@@ -54,6 +57,19 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
     return rows.join(splittable(dimension, key), key, how)
 
 
+def lookup_around_hot_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """An inner :func:`lookup` that does not leave a hot key to adaptive execution, at the price of two more scans.
+
+    Adaptive execution cannot split what one input task sent. Here the rows of hot keys are not shuffled at all:
+    the dimension's rows for those keys, at most ``1 / HOT_SHARE`` of them, are broadcast.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key)
+    hot = F.broadcast(materialize(rows.freqItems([key], HOT_SHARE).select(F.explode(f"{key}_freqItems").alias(key))))
+    of_hot_keys = rows.join(F.broadcast(dimension.join(hot, key, "left_semi")), key)
+    return of_hot_keys.union(rows.join(hot, key, "left_anti").join(dimension, key))
+
+
 def lookup_few(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """:func:`lookup` for rows that are likely to need only a small part of a large dimension."""
     if _looks_large(dimension):

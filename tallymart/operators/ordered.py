@@ -61,6 +61,18 @@ class OrderedGroups:
         """Add ``value`` of the group's next row; null in its last."""
         return self._with_neighbour(name, value, rows_back=-1)
 
+    def with_last_known(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the last non-null ``value`` from the group's first row through this one. Rows without one may tie."""
+        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carry = (
+            self.sliced.groupBy(_SLICE, *self.keys)
+            .agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))).alias(_CARRY))
+            .withColumn(_CARRY, F.last(_CARRY, ignorenulls=True).over(earlier_slices))
+            .where(F.col(_CARRY).isNotNull())
+        )
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._with_column(name, F.coalesce(F.last(value, ignorenulls=True).over(so_far), _CARRY), carry)
+
     def _with_neighbour(self, name: str, value: Column, rows_back: int) -> "OrderedGroups":
         # The struct tells a neighbour whose value is null from no neighbour at all.
         boxed = F.struct(value.alias("value"))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymart.defaults import DRILL_YEAR
 from tallymart.operators.frames import stack
+from tallymart.plans.order_stages import run_order_stages
 from tallymart.plans.sales_reports import run_sales_reports
 from tallymart.plans.statements import register_staging, run_query, run_statements, step_report
+from tallymart.schemas import ORDER_UPDATES
 from tallymart.session import isolated_session, scratch_folder
-from tallymart.sources.staging import Staging
+from tallymart.sources.staging import Staging, read_table
 from tallymart.warehouse.star import STAR_SOURCES, StagedStar
 
 WEEKEND_SLICE = """
@@ -18,8 +20,7 @@ WEEKEND_SLICE = """
         count(*) AS units,
         count(DISTINCT order_id) AS total_orders,
         sum(revenue) AS total_revenue
-    FROM fact_sales
-    JOIN dim_date USING (date_key)
+    FROM dated_sales
     LEFT JOIN dim_customer USING (customer_key)
     LEFT JOIN dim_product USING (product_key)
     WHERE year = :year AND quarter = :quarter AND is_weekend = :weekend
@@ -60,3 +61,9 @@ def sql_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
         steps = run_statements(session, SCRIPT_WITH_A_MISTAKE, on_error)
         reports.append(step_report(spark, steps).select(F.lit(on_error).alias("on_error"), "*"))
     return stack(reports)
+
+
+def order_stage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every order's stays in each status; return where orders go next and how long they wait."""
+    updates = read_table(spark, data_dir, "order_updates", ORDER_UPDATES)
+    return run_order_stages(updates, scratch_folder(spark, "order-stages"))

@@ -58,7 +58,7 @@ def trailing_buyers(sketches: DataFrame, days_back: Sequence[int] = (0, 7, 30, 9
 def order_value_quantiles(star: Star, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of order value per quarter. Each is the value of an actual order."""
     values = (
-        star.sales()
+        star.order_sales()
         .where(F.col("revenue").isNotNull())
         .groupBy("order_id", *year_and_quarter("full_date"))
         .agg(money_sum().alias("value"))

@@ -22,7 +22,7 @@ from tallymart.warehouse.star import Star
 
 def _days_in_window(star: Star, as_of: date, days: int) -> DataFrame:
     return (
-        star.sales(Period.trailing(as_of, days))
+        star.order_sales(Period.trailing(as_of, days))
         .groupBy("full_date")
         .agg(money_sum().alias("daily_revenue"), distinct_orders().alias("total_orders"))
         .withColumn("previous_day_revenue", F.lag("daily_revenue").over(Window.orderBy("full_date")))
@@ -92,7 +92,7 @@ def headline_cards(star: Star, as_of: date = AS_OF) -> DataFrame:
 
 def status_distribution(star: Star, as_of: date = AS_OF, days: int = WINDOW_DAYS) -> DataFrame:
     """Distinct orders per status among the window's sales."""
-    return star.sales(Period.trailing(as_of, days)).groupBy("order_status").agg(distinct_orders().alias("count"))
+    return star.order_sales(Period.trailing(as_of, days)).groupBy("order_status").agg(distinct_orders().alias("count"))
 
 
 def _top_categories(star: Star, as_of: date, days: int, n: int, measure: str) -> DataFrame:

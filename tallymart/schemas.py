@@ -124,3 +124,17 @@ FACT_SALES = columns(
     revenue=AMOUNT,
     customer_key=TEXT,
 )
+
+# The widths, in characters, that a relational copy of the star declares for its text columns.
+TEXT_LENGTHS = {
+    "order_id": 50,
+    "order_status": 20,
+    "customer_key": 50,
+    "customer_unique_id": 50,
+    "customer_zip_code_prefix": 10,
+    "customer_city": 100,
+    "customer_state": 2,
+    "product_key": 50,
+    "category_name": 100,
+    "category_name_english": 100,
+}

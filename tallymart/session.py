@@ -110,8 +110,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that lasts as long as the application.
 
-    Unlike a checkpoint, the table is compressed, can be read by column and does not run its last stage twice. It
-    survives the loss of executors, so the shuffle files that led to it are released at once.
+    Unlike a checkpoint, the table is compressed and can be read by column. It survives the loss of executors, so
+    the shuffle files that led to it are released at once.
     """
     spark = rows.sparkSession
     split_skewed_joins(spark)

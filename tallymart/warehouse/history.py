@@ -1,9 +1,13 @@
-"""A dimension with history: where each buyer lived, and when."""
+"""What the dimensions forget: where each buyer lived, and what a product was like when it was sold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.keys import lowest_per_key
 from tallymart.operators.ordered import OrderedGroups
+from tallymart.schemas import TOTAL
+from tallymart.sources.staging import Staging
+from tallymart.warehouse import facts
 
 ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
@@ -32,3 +36,35 @@ def location_history(customers: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def sales_with_product_version(staging: Staging) -> DataFrame:
+    """Every sale with the version of its product that had last been received when it was purchased ('in_force').
+
+    A product that 'arrived_later' is shown in its first version, and one that never did is 'unknown'. Sales and
+    versions are sorted into one timeline per product, so they are never paired, and a best seller spans many tasks.
+    """
+
+    def versions(products: DataFrame, match_kind: str, since: Column) -> DataFrame:
+        version = F.struct(
+            F.lit(match_kind).alias("match_kind"),
+            F.col("row_no").alias("version_row_no"),
+            F.col("product_category_name").alias("category_name"),
+            F.col("product_weight_g").alias("weight_g"),
+        )
+        product_key = F.col("product_id").alias("product_key")
+        return products.select(product_key, since.alias("moment"), "row_no", version.alias("version"))
+
+    products = staging.products.where(F.col("product_id").isNotNull())
+    # Null sorts first, so the first version opens the timeline, and a sale follows the versions of its own moment.
+    stand_ins = versions(lowest_per_key(products, "product_id", "row_no"), "arrived_later", F.lit(None))
+    sold = facts.sales(staging.orders, staging.items, order_columns=["order_purchase_timestamp"]).select(
+        "order_id", "product_key", "revenue", F.col("order_purchase_timestamp").alias("moment"), F.lit(1).alias("sale")
+    )
+    timeline = versions(products, "in_force", F.col("received_at")).union(stand_ins)
+    timeline = timeline.unionByName(sold, allowMissingColumns=True)
+    ordered = OrderedGroups.of(timeline, ["product_key"], ["moment", "sale", "row_no"])
+    matched = ordered.with_last_known("found", F.col("version")).rows().where(F.col("sale").isNotNull())
+    return matched.select(
+        "order_id", F.col("moment").alias("purchased_at"), "product_key", F.col("revenue").cast(TOTAL), "found.*"
+    ).fillna({"match_kind": "unknown"})

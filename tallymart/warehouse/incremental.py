@@ -58,7 +58,7 @@ def new_sales(staging: Staging, batch: Batch) -> DataFrame:
 
 def next_fact_id(warehouse: Warehouse) -> int:
     """The id that follows the highest stored one."""
-    return warehouse.fact_sales().agg(or_zero(F.max("fact_id")) + 1).first()[0]
+    return warehouse.fact_table.last_serial() + 1
 
 
 def append_sales(warehouse: Warehouse, sold: DataFrame, load_no: int) -> None:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.calendar import date_key, month_key
 from tallymart.functions.measures import or_zero
-from tallymart.operators.joins import broadcast_if_small, lookup, prefilter
+from tallymart.operators.frames import conform
+from tallymart.operators.joins import broadcast_if_small, lookup_around_hot_keys, prefilter
 from tallymart.operators.keys import first_per_key
 from tallymart.schemas import BIGINT, INT, ORDERS, TEXT, TIME, columns
 from tallymart.session import materialize
@@ -15,6 +16,7 @@ from tallymart.warehouse.star import Warehouse
 
 # ``action`` tells where a row came from; ``changed_at`` and ``update_no`` name the update last applied to it.
 CURRENT_ORDERS = columns(ORDERS, action=TEXT, changed_at=TIME, update_no=BIGINT, purchase_month=INT)
+MERGED_UPDATES = columns(order_id=TEXT, changed_at=TIME, update_no=BIGINT, order_status=TEXT, delivered_date_key=INT)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -56,32 +58,40 @@ def upsert_orders(table: StoredTable, updates: DataFrame) -> None:
     known = prefilter(stored, updates, "order_id").select(
         "order_id", "action", PURCHASE_MONTH, version.alias("applied")
     )
-    changes = materialize(
+    table.upsert(
         latest_updates(updates)
         .join(known, "order_id", "left")
         .where(F.col("applied.update_no").isNull() | (version > F.col("applied")))
         .withColumn("action", F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted"))
         .withColumn(PURCHASE_MONTH, F.coalesce(PURCHASE_MONTH, _own_month()))
-        .select(*CURRENT_ORDERS.names)
     )
-    if months := purchase_months(changes):
-        changed_ids = broadcast_if_small(changes.select("order_id"))
-        untouched = stored.where(F.col(PURCHASE_MONTH).isin(months)).join(changed_ids, "order_id", "left_anti")
-        table.rewrite_partitions(untouched.unionByName(changes, allowMissingColumns=True))
+
+
+def _record_updates(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """Note the updates that are news, and return the latest known update of each order that ``updates`` mentions."""
+    # Inside the fact's folder, the record is dropped whenever the fact is rebuilt.
+    merged = StoredTable(warehouse.spark, f"{warehouse.fact_table.path}/_merged", "updates", MERGED_UPDATES).create()
+    incoming = updates.withColumn("delivered_date_key", date_key("order_delivered_customer_date"))
+    mentioned = updates.select("order_id").distinct()
+    known = prefilter(merged.read(), updates, "order_id").join(mentioned, "order_id", "left_semi")
+    both = known.withColumn("news", F.lit(False)).union(incoming.select(*MERGED_UPDATES.names, F.lit(True)))
+    latest = materialize(first_per_key(both, "order_id", [F.desc("changed_at"), F.desc("update_no"), "news"]))
+    # An update that a stop leaves out is news again next time, so a plain append will do.
+    conform(latest.where("news"), MERGED_UPDATES).write.parquet(merged.path, mode="append")
+    return latest
 
 
 def merge_fact_status(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
     """Give fact rows the status and delivery date of their order's latest update; return the ids that changed.
 
-    Every other column stays, ``fact_id`` included. The fact does not record which update it reflects, so
-    ``updates`` must hold the latest update of each order that it mentions.
+    Every other column stays, ``fact_id`` included. The updates merged so far are kept beside the fact, so an older
+    one that is sent again changes nothing, and the feed may be merged in any portions and in any order.
     """
     fact = warehouse.fact_table.read_for_rewrite()
     state = F.struct("order_status", "delivered_date_key")
-    news = latest_updates(updates).withColumn("delivered_date_key", date_key("order_delivered_customer_date"))
-    news = news.select("order_id", state.alias("new_state"))
+    news = _record_updates(warehouse, updates).select("order_id", state.alias("new_state"))
     changes = materialize(
-        lookup(prefilter(fact, updates, "order_id"), news, "order_id", "inner")
+        lookup_around_hot_keys(fact, news, "order_id")
         .where(state != F.col("new_state"))
         .select("fact_id", PURCHASE_MONTH, "new_state")
     )

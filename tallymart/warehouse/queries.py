@@ -6,19 +6,21 @@ returns what was stored. Incremental loads replay history: rows received before
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.defaults import LOAD_CUTOFF
 from tallymart.functions.measures import money_sum, or_zero
+from tallymart.operators.frames import conform, stack
 from tallymart.operators.joins import broadcast_if_small
-from tallymart.schemas import DIM_CUSTOMER, ORDER_UPDATES, ORDERS
+from tallymart.schemas import DIM_CUSTOMER, ORDER_UPDATES, ORDERS, TEXT, TOTAL, columns
 from tallymart.session import materialize, scratch_folder
 from tallymart.sources.staging import Staging, read_table
 from tallymart.sources.tables import LOAD_NO, store
-from tallymart.warehouse import dimensions, incremental, merges
+from tallymart.warehouse import customers, dimensions, incremental, merges
 from tallymart.warehouse.facts import PURCHASE_MONTH, numbered_fact_rows
-from tallymart.warehouse.history import location_history
+from tallymart.warehouse.history import location_history, sales_with_product_version
+from tallymart.warehouse.quarantine import refresh_with_quarantine
 from tallymart.warehouse.refresh import refresh, verify
 from tallymart.warehouse.star import StagedStar, Warehouse
 
@@ -168,3 +170,34 @@ def buyer_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every buyer's addresses."""
     history = location_history(Staging.from_parquet(spark, data_dir).customers)
     return store(history, scratch_folder(spark, "warehouse"), "buyer_location_history")
+
+
+def sales_product_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its product's category and weight as they stood at the purchase."""
+    return sales_with_product_version(Staging.from_parquet(spark, data_dir))
+
+
+def dim_customer_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers after a batch has overwritten them, each marked 'kept', 'updated' or 'inserted'."""
+    staging = Staging.from_parquet(spark, data_dir)
+    table = customers.current_customers_table(spark, scratch_folder(spark, "warehouse"))
+    customers.store_customers(table, staging.arrivals(before=LOAD_CUTOFF).customers)
+    customers.update_customers(table, staging.arrivals(since=LOAD_CUTOFF).customers)
+    return table.read().select(*DIM_CUSTOMER.names, "action")
+
+
+def warehouse_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer, product and sale with its ``outcome``: 'stored', or why it was quarantined."""
+    warehouse = _new_warehouse(spark)
+    quarantine = refresh_with_quarantine(warehouse, Staging.from_parquet(spark, data_dir))
+    shown = columns(order_id=TEXT, product_key=TEXT, customer_key=TEXT, revenue=TOTAL)
+
+    def listing(name: str, rows: DataFrame, outcome: Column) -> DataFrame:
+        lacking = {column: F.lit(None) for column in shown.names if column not in rows.columns}
+        labelled = rows.withColumns({"table_name": F.lit(name), "outcome": outcome, **lacking})
+        return conform(labelled, columns(columns(table_name=TEXT), shown, outcome=TEXT))
+
+    return stack(
+        listing(name, warehouse.table(name), F.lit("stored")).union(listing(name, refused, F.col("reason")))
+        for name, refused in quarantine.items()
+    )

@@ -34,8 +34,12 @@ class Star(ABC):
         """One row per product."""
 
     @abstractmethod
+    def partitioned_fact(self) -> DataFrame:
+        """:meth:`fact_sales` with ``purchase_month``. A filter on that spares the work for all other months."""
+
     def fact_sales(self) -> DataFrame:
         """One row per sale. ``fact_id`` is handed out when the fact is stored, so only a stored fact has it."""
+        return self.partitioned_fact().drop(facts.PURCHASE_MONTH)
 
     @abstractmethod
     def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
@@ -85,8 +89,8 @@ class StagedStar(Star):
     def dim_product(self) -> DataFrame:
         return splittable(dimensions.dim_product(self.staging.products, self.staging.translation), "product_key")
 
-    def fact_sales(self) -> DataFrame:
-        return facts.fact_rows(self.sales()).drop(facts.PURCHASE_MONTH)
+    def partitioned_fact(self) -> DataFrame:
+        return facts.fact_rows(self.sales())
 
     def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
         orders, items = _in_statuses(self._orders(period), statuses), self.staging.items
@@ -94,10 +98,8 @@ class StagedStar(Star):
         return facts.sales(orders, prefilter(items, orders, "order_id") if period.first or statuses else items)
 
     def order_sales(self, period: Period = ALL_TIME) -> DataFrame:
-        # Summing all items ahead of the join pays only if most of them will find an order.
-        if period.first:
-            return super().order_sales(period)
-        return facts.order_sales(self._orders(period), self.staging.items)
+        orders, items = self._orders(period), self.staging.items
+        return facts.order_sales(orders, prefilter(items, orders, "order_id") if period.first else items)
 
     def product_categories(self) -> DataFrame:
         return dimensions.product_rows(self.staging.products).select("product_key", "category_name")
@@ -116,7 +118,7 @@ class Warehouse(Star):
         self.customer_table = StoredTable(spark, location, "dim_customer", DIM_CUSTOMER)
         self.product_table = StoredTable(spark, location, "dim_product", DIM_PRODUCT)
         self.fact_table = StoredTable(
-            spark, location, "fact_sales", columns(FACT_SALES, purchase_month=INT), facts.PURCHASE_MONTH
+            spark, location, "fact_sales", columns(FACT_SALES, purchase_month=INT), facts.PURCHASE_MONTH, "fact_id"
         )
         self.tables = {
             table.name: table for table in (self.date_table, self.customer_table, self.product_table, self.fact_table)
@@ -131,8 +133,8 @@ class Warehouse(Star):
     def dim_product(self) -> DataFrame:
         return self.product_table.read()
 
-    def fact_sales(self) -> DataFrame:
-        return self.fact_table.read().drop(facts.PURCHASE_MONTH)
+    def partitioned_fact(self) -> DataFrame:
+        return self.fact_table.read()
 
     def sales(self, period: Period = ALL_TIME, statuses: Sequence[str] | None = None) -> DataFrame:
         return facts.stored_sales(_in_statuses(self.fact_table.read(), statuses), period)

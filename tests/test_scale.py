@@ -1,6 +1,7 @@
 """What has to hold for the jobs to scale: pushed-down filters, split hot keys and no quadratic work."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -12,8 +13,17 @@ from tallymart.mining import baskets
 from tallymart.mining import queries as mining_queries
 from tallymart.operators import joins
 from tallymart.operators.frames import stack
+from tallymart.plans.queries import WEEKEND_SLICE
+from tallymart.plans.statements import run_query
 from tallymart.reports import buyers, estimates, monitor, products, sales
-from tallymart.session import CHECKPOINT_DIR, scratch_folder, session_settings, shared_folder
+from tallymart.session import (
+    CHECKPOINT_DIR,
+    isolated_session,
+    materialize,
+    scratch_folder,
+    session_settings,
+    shared_folder,
+)
 from tallymart.warehouse.refresh import refresh
 from tests.shop import shop_staging
 from tests.support import assert_matches_sql, data_dir, final_plan, frame, lines, sorted_lines, staging_of
@@ -69,7 +79,7 @@ def test_few_orders_narrow_items_and_customers_before_any_shuffle(spark, sample_
 @pytest.mark.parametrize(
     "table, column, report, join_key",
     [
-        ("stg_items", "order_id", estimates.order_value_quantiles, "order_id"),
+        ("stg_items", "order_id", estimates.quarterly_counts, "order_id"),
         ("stg_orders", "order_id", sales.quarterly_sales, "order_id"),
         ("stg_items", "product_id", products.period_to_date_revenue, "product_key"),
         ("stg_orders", "customer_id", buyers.buyer_activity, "customer_key"),
@@ -83,11 +93,45 @@ def test_a_join_key_with_a_third_of_the_rows_is_split(spark, as_if_large, table,
     assert f"SortMergeJoin(skew=true) [{join_key}#" in final_plan(report(StagedStar(skewed)))
 
 
-def test_an_order_that_is_hot_on_both_sides_is_summed_and_never_multiplied_out(spark, as_if_large):
-    one = staging_of(spark, orders="o1,c1,shipped,2018-01-05,,2018-01-05", items="o1,1,p1,s1,2,1,2018-01-05")
+@pytest.mark.parametrize(
+    "report, expected",
+    [
+        (sales.quarterly_sales, "2018,Q2,2000000000000.00,3000000000000.00,1"),
+        (partial(sales.drilldown_month, year=2018), "5,May,3000000000000.00,1000000000000"),
+        (partial(sales.drilldown_day, year=2018, month=5), "2018-05-01,1,3000000000000.00"),
+        (monitor.daily_growth, "2018-05-01,3000000000000.00,1,,"),
+        (monitor.status_distribution, "shipped,1"),
+        (estimates.order_value_quantiles, "2018,Q2,1" + ",3000000000000.00" * 3),
+    ],
+)
+def test_an_order_that_is_hot_on_both_sides_is_summed_and_never_multiplied_out(spark, as_if_large, report, expected):
+    one = staging_of(spark, orders="o1,c1,shipped,2018-05-01,,2018-05-01", items="o1,1,p1,s1,2,1,2018-05-01")
     copies = F.explode(F.sequence(F.lit(1), F.lit(10**6)))
     star = StagedStar(Staging(lambda name: one.table(name).withColumn("copy", copies)))
-    assert lines(sales.quarterly_sales(star)) == ["2018,Q1,2000000000000.00,3000000000000.00,1"]
+    assert lines(report(star)) == [expected]
+
+
+def test_the_rows_of_a_hot_key_are_looked_up_where_they_lie(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    rows = spark.range(30_000, numPartitions=6).select(F.expr("if(id % 3 = 0, 0, id) AS key"))
+    found = joins.lookup_around_hot_keys(rows, spark.range(30_000).selectExpr("id AS key", "-id AS value"), "key")
+    assert found.where("key = -value").count() == 30_000
+    hot_by_task = found.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
+    assert max(count for _, count in hot_by_task) == 1667
+
+
+def test_the_sample_statement_prunes_the_stored_fact_and_narrows_staged_orders(spark, tmp_path, sample_tables):
+    session = isolated_session(spark)
+    warehouse = Warehouse(session, str(tmp_path))
+    refresh(warehouse, shop_staging(session))
+    with session_settings(session, AS_IF_LARGE):
+        stored, staged = (
+            final_plan(run_query(session, star, WEEKEND_SLICE, {"year": 2018, "quarter": "Q2", "weekend": True}))
+            for star in (warehouse, StagedStar.from_parquet(session, sample_tables))
+        )
+    assert re.search(r"PartitionFilters: [^]]*purchase_month[^]]*= 2018[^]]*= Q2", scan_of("fact_sales", stored))
+    above_orders = staged.partition("stg_orders")[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"Filter .*= 2018.*= Q2", above_orders)
 
 
 def test_a_bulk_order_of_a_hundred_thousand_products_is_never_paired(spark):
@@ -107,6 +151,21 @@ def test_neighbours_in_overlapping_bulk_orders_are_counted_without_pairing_them(
     assert sorted_lines(counts.groupBy("neighbours").count()) == ["59999,30000", "69999,40000", "99999,30000"]
 
 
+def test_a_bulk_order_whose_products_lie_in_many_smaller_ones_costs_linear_work(spark, monkeypatch):
+    def largest_intermediate(size):
+        """Every product is in the bulk order and in three staggered orders of 120."""
+        stored = []
+        monkeypatch.setattr(baskets, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+        smaller = [F.expr(f"'{shift}/' || (id + {shift}) % {size} div 120") for shift in (0, 7, 50)]
+        orders = F.explode(F.array(F.lit("bulk"), *smaller))
+        items = spark.range(size).select(F.col("id").alias("product_id"), orders.alias("order_id"))
+        counts = baskets.neighbour_counts(baskets.basket_members(items))
+        assert lines(counts.groupBy("neighbours").count()) == [f"{size - 1},{size}"]
+        return max(rows.count() for rows in stored)
+
+    assert largest_intermediate(100_800) == 7 * largest_intermediate(14_400)
+
+
 @pytest.mark.parametrize("query", [mining_queries.basket_pairs, mining_queries.copurchase_rank])
 def test_treating_baskets_as_bulk_orders_changes_no_result(spark, awkward_tables, monkeypatch, query):
     monkeypatch.setattr(baskets, "BULK_SIZE", 2)

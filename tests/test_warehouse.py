@@ -1,6 +1,7 @@
 """Loading the warehouse and keeping it current, across repeats and stops."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,11 +9,23 @@ from pyspark.errors import PySparkException
 from tallymart import StagedStar, Warehouse
 from tallymart.schemas import FACT_SALES, ORDER_UPDATES
 from tallymart.sources.tables import StoredTable
-from tallymart.warehouse import incremental, merges, queries
+from tallymart.warehouse import customers, incremental, merges, queries
 from tallymart.warehouse.incremental import Batch, batches_between
+from tallymart.warehouse.quarantine import refresh_with_quarantine
 from tallymart.warehouse.refresh import BrokenKeyError, refresh, verify
 from tests.shop import shop_staging
-from tests.support import Stopped, ask, assert_same_rows, data_files, frame, lines, sorted_lines, staging_of, stop_at
+from tests.support import (
+    Stopped,
+    ask,
+    assert_same_rows,
+    data_files,
+    frame,
+    lines,
+    sorted_lines,
+    staging_of,
+    stop_at,
+    unreadable,
+)
 
 CUTOFF = datetime(2018, 4, 1)
 
@@ -113,6 +126,52 @@ def test_batches_continue_a_refreshed_warehouse_but_cannot_load_its_history_agai
     assert fact_ids(warehouse) == [1, 2, 3, 4]
 
 
+def test_an_append_finds_its_first_id_without_reading_the_fact(warehouse, staging):
+    refresh(warehouse, staging, dimensions=[])
+    sold = StagedStar(staging).sales()
+    for load_no, rows in enumerate([sold, sold.where("false"), sold]):
+        with unreadable(Path(warehouse.fact_table.path).rglob("*.parquet")):
+            incremental.append_sales(warehouse, rows, load_no)
+    assert fact_ids(warehouse) == list(range(1, 13))
+
+
+def test_what_breaks_a_size_or_key_is_quarantined_and_a_rerun_replaces_all(spark, warehouse, staging):
+    faulty = staging_of(
+        spark,
+        orders="o1,c1,shipped,2018-01-05,,2018-01-05\no2,,shipped,2018-01-05,,2018-01-05",
+        items="""
+            o1,1,,s1,1,0,2018-01-05
+            o2,1,,s1,2,0,2018-01-05
+            o2,2,p9,s1,3,0,2018-01-05
+            o2,3,p9,s1,99999999,1,2018-01-05
+        """,
+        customers="1,c1,u1,01001,alpha,LONG,2018-01-05\n2,c1,u1,01001,alpha,AA,2018-01-05",
+    )
+    refresh_with_quarantine(warehouse, staging)
+    quarantine = refresh_with_quarantine(warehouse, faulty)
+    assert lines(quarantine["dim_customer"]) == ["c1,u1,01001,alpha,LONG,too_large"]
+    refused_sales = sorted_lines(quarantine["fact_sales"].select("revenue", "reason"))
+    assert refused_sales == ["1.00,no_customer", "100000000.00,too_large", "3.00,no_product"]
+    assert lines(warehouse.fact_sales().select("fact_id", "revenue")) == ["1,2.00"]
+
+
+def test_a_customer_row_sent_again_never_overwrites_a_later_one(spark, tmp_path):
+    table = customers.current_customers_table(spark, str(tmp_path))
+    initial, older, newer = (
+        staging_of(spark, customers=rows).customers
+        for rows in (
+            "8,c1,u1,1,initial,AA,2018-01-01\n2,c2,u2,2,same,,2018-01-01",
+            "3,c1,u1,1,older,AA,2018-06-02\n4,c3,u3,3,older,CC,2018-06-02",
+            "5,c1,u1,1,,AA,2018-06-01\n6,c2,u2,2,same,,2018-06-01\n7,c3,u3,3,newer,CC,2018-07-01",
+        )
+    )
+    customers.store_customers(table, initial)
+    for portion in (older, newer, older, initial):
+        customers.update_customers(table, portion)
+    current = table.read().select("customer_key", "customer_city", "action")
+    assert sorted_lines(current) == ["c1,,updated", "c2,same,kept", "c3,newer,inserted"]
+
+
 def test_month_reload_writes_only_touched_months(warehouse, staging):
     refresh(warehouse, staging.arrivals(before=CUTOFF), dimensions=[])
     before = data_files(warehouse.fact_table.path)
@@ -138,7 +197,8 @@ def test_status_merge_keeps_ids_and_rewrites_only_changed_months(spark, warehous
         5,unsold,c1,shipped,2018-01-05,,2018-02-06,2018-03-01
         """,
     )
-    assert [merges.merge_fact_status(warehouse, updates).count() for _ in range(2)] == [2, 0]
+    portions = updates, updates, updates.where("update_no = 3")
+    assert [merges.merge_fact_status(warehouse, portion).count() for portion in portions] == [2, 0, 0]
 
     fact = warehouse.fact_sales()
     assert sorted_lines(fact.drop("order_status", "delivered_date_key")) == fixed_columns
