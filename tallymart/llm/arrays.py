@@ -57,9 +57,13 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return fields.values.filter(filled).cast(pa.binary()).dictionary_encode(), sizes
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each binary string, the same on every machine."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+def distinct_words(words: pa.DictionaryArray) -> list[bytes]:
+    return words.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+
+def hash_strings(strings: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each string, the same on every machine."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(strings))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -103,34 +107,34 @@ def from_cells(cells: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.
     return values, (bounds - bounds[0]) // values.itemsize
 
 
-def join_strings(strings: pa.BinaryArray, bounds: Sequence[int] | np.ndarray) -> pa.BinaryArray:
-    """One binary cell for each non-empty run of UTF-8 strings."""
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, strings), _SEPARATOR)
+def deflate_strings(strings: Iterable[bytes]) -> bytes:
+    """Non-empty UTF-8 strings as one compressed value."""
+    return zstandard.compress(_SEPARATOR.join(strings))
 
 
-def split_strings(cells: pa.Array) -> pa.ListArray:
-    """Undo :func:`join_strings`."""
-    return pc.split_pattern(cells, _SEPARATOR)
+def inflate_strings(deflated: bytes) -> list[bytes]:
+    """Undo :func:`deflate_strings`."""
+    joined = zstandard.decompress(deflated)
+    return joined.split(_SEPARATOR) if joined else []
 
 
 def deflate_words(words: pa.DictionaryArray) -> dict[str, bytes]:
     """A word sequence as its distinct words and their positions, in well under half the bytes of the text."""
-    vocabulary = join_strings(words.dictionary, [0, len(words.dictionary)])[0].as_py()
+    codes = words.indices.to_numpy() + 1
+    # Words are numbered as they first occur, so a first occurrence needs no number.
+    codes[np.diff(np.maximum.accumulate(codes), prepend=np.int32(0)) > 0] = 0
     # With the first bytes of all codes together, then the second and so on, the high bytes all but vanish.
-    planes = words.indices.to_numpy().view(np.uint8).reshape(-1, 4).T.tobytes()
-    return {"vocabulary": zstandard.compress(vocabulary), "codes": zstandard.compress(planes, 1)}
-
-
-def inflate_vocabulary(vocabulary: bytes) -> pa.BinaryArray:
-    """The distinct words that :func:`deflate_words` stored."""
-    joined = zstandard.decompress(vocabulary)
-    return split_strings(pa.array([joined] if joined else [], pa.binary())).values
+    planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return {"vocabulary": deflate_strings(distinct_words(words)), "codes": zstandard.compress(planes, 1)}
 
 
-def inflate_codes(codes: bytes) -> np.ndarray:
+def inflate_codes(deflated: bytes) -> np.ndarray:
     """For each position that :func:`deflate_words` stored, the number of its word in the vocabulary."""
-    planes = np.frombuffer(zstandard.decompress(codes), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view(np.int32).ravel()
+    planes = np.frombuffer(zstandard.decompress(deflated), np.uint8).reshape(4, -1)
+    codes = np.stack(planes, axis=1).view(np.int32).ravel() - 1
+    first_occurrences = np.flatnonzero(codes < 0)
+    codes[first_occurrences] = np.arange(len(first_occurrences))
+    return codes
 
 
 def each_row(batches: Batches) -> Iterator[dict]:

@@ -136,7 +136,7 @@ def _pack_blocks(batches: arrays.Batches, block_bytes: int) -> Iterator[pa.Recor
 
 def _tokens(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of a block's distinct tokens, which of them stands at each position, and where its texts start."""
-    hashes = np.append(arrays.hash_strings(arrays.inflate_vocabulary(block["vocabulary"])), _END_OF_TEXT)
+    hashes = np.append(arrays.hash_strings(arrays.inflate_strings(block["vocabulary"])), _END_OF_TEXT)
     sizes = np.array(block["sizes"])
     codes = np.insert(arrays.inflate_codes(block["codes"]), np.cumsum(sizes - 1), len(hashes) - 1)
     return hashes, codes, arrays.offsets(sizes)[:-1]

@@ -119,7 +119,7 @@ def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, ascending."""
     tokens, sizes = arrays.split_words(texts)
     bounds = arrays.offsets(sizes)
-    hashes = arrays.hash_strings(tokens.dictionary)[tokens.indices.to_numpy()]
+    hashes = arrays.hash_strings(arrays.distinct_words(tokens))[tokens.indices.to_numpy()]
     grams = arrays.ngram_hashes(hashes, bounds[:-1][sizes > 0], words)
     sets = []
     for start, stop in pairwise(bounds.tolist()):

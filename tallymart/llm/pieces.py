@@ -10,14 +10,16 @@ markers and the word that follows) put end to end. Each distinct chunk of the co
 """
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,8 @@ from tallymart.llm.corpus import shard_count, texts
 
 MARKER = "▁"
 BLOCK_BYTES = 8 << 20
-_CHUNKS_PER_CALL = 1 << 14
+_BLOCKS_PER_SHARD = 2
+_CHUNKS_PER_BATCH = 1 << 17
 # Chunks are already normalised and marked. Appended to a model, these protocol buffer fields override its
 # normaliser: no character map, no marker added in front, and no white space removed.
 _WITHOUT_NORMALISING = bytes.fromhex("1a06 1200 1800 2000")
@@ -46,33 +49,35 @@ _BLOCK = pa.schema(
 )
 
 
-def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES, round_trip: bool = False) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id`` and the ``ids`` that SentencePiece gives its whole text.
 
+    With ``round_trip`` the column ``text`` follows, holding what those ids decode to.
+
     There is no sampling, and no id marks begin or end. A null or empty text has no ids, and a text longer than a
     block is still encoded whole. Null ids and repeated rows pass through as they are, and an empty table gives an
     empty result. A model with pieces that span words is refused. ``block_bytes`` bounds a task's memory.
     """
     model = Path(model_path).read_bytes()
-    processor = SentencePieceProcessor(model_proto=model)
-    _require_word_bound_pieces(processor)
-    # The narrowest type whose highest value is no id, and so can end the ids of a chunk.
-    id_type = np.min_scalar_type(len(processor))
+    _require_word_bound_pieces(SentencePieceProcessor(model_proto=model))
     rows = texts(docs)
-    shards = shard_count(docs.sparkSession, rows.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
+    corpus_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    shards = shard_count(docs.sparkSession, corpus_bytes, _BLOCKS_PER_SHARD * block_bytes)
+
+    def segment(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _segment_shard(questions, model)
+
+    def place(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_place_ids(*block.to_pylist(), replies, shards, model, round_trip))
 
     # Sorted input makes a task that runs again after losing its executor cut the very same blocks.
     ordered = rows.sortWithinPartitions("doc_id", "text")
     blocks = ordered.mapInArrow(partial(_cut_blocks, model=model, block_bytes=block_bytes), from_arrow_schema(_BLOCK))
     blocks = blocks.repartition("block")
     asked = blocks.mapInArrow(partial(_ask_shards, shards=shards), "shard long, block long, chunks binary")
-    answers = asked.groupBy("shard").applyInArrow(
-        lambda questions: _segment_shard(questions, model, id_type), "shard long, block long, ids binary"
-    )
+    answers = asked.groupBy("shard").applyInArrow(segment, "shard long, block long, ids binary")
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return together.applyInArrow(
-        lambda block, replies: _place_ids(block, replies, shards, id_type), "doc_id long, ids array<int>"
-    )
+    return together.applyInArrow(place, "doc_id long, ids array<int>" + (", text string" if round_trip else ""))
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -108,7 +113,7 @@ def _cut_blocks(batches: arrays.Batches, model: bytes, block_bytes: int) -> Iter
         yield pa.RecordBatch.from_pylist([row], _BLOCK)
 
 
-def _by_shard(chunks: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _by_shard(chunks: list[bytes], shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts chunks by the shard that owns them, and the owners in that order."""
     owners = (arrays.hash_strings(chunks) % shards).astype(np.int64)
     order = np.argsort(owners, kind="stable")
@@ -117,49 +122,59 @@ def _by_shard(chunks: pa.Array, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask_shards(batches: arrays.Batches, shards: int) -> Iterator[pa.RecordBatch]:
     for block in arrays.each_row(batches):
-        chunks = arrays.inflate_vocabulary(block["vocabulary"])
+        chunks = arrays.inflate_strings(block["vocabulary"])
         order, owners = _by_shard(chunks, shards)
-        bounds = arrays.run_offsets(owners)
-        cells = arrays.join_strings(chunks.take(order), bounds)
-        yield pa.record_batch(
-            {"shard": owners[bounds[:-1]], "block": np.full(len(cells), block["block"]), "chunks": cells}
-        )
+        bounds, ordered = arrays.run_offsets(owners), [chunks[number] for number in order.tolist()]
+        cells = pa.array([arrays.deflate_strings(ordered[start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+        address = {"shard": owners[bounds[:-1]], "block": np.full(len(cells), block["block"])}
+        yield pa.record_batch(address | {"chunks": cells})
+
 
+def _id_type(processor: SentencePieceProcessor) -> np.dtype:
+    """The narrowest type for the ids and for the size of the vocabulary, which ends the ids of a chunk."""
+    return np.min_scalar_type(len(processor))
 
-def _segment_shard(questions: pa.Table, model: bytes, id_type: np.dtype) -> pa.Table:
+
+def _segment_shard(questions: arrays.Batches, model: bytes) -> Iterator[pa.RecordBatch]:
+    """Answer the blocks as they come. Only the shard's distinct chunks are held, however many blocks ask."""
     processor = SentencePieceProcessor(model_proto=model + _WITHOUT_NORMALISING)
-    end = [np.iinfo(id_type).max]
-
-    asked = arrays.split_strings(questions["chunks"].combine_chunks())
-    chunks = asked.values.dictionary_encode()
-    table = []
-    for start in range(0, len(chunks.dictionary), _CHUNKS_PER_CALL):
-        distinct = chunks.dictionary.slice(start, _CHUNKS_PER_CALL).cast(pa.string()).to_pylist()
-        segmented = [ids + end for ids in processor.encode(distinct, num_threads=1)]
-        bounds = arrays.offsets([len(ids) for ids in segmented])
-        table.append(arrays.to_cells(np.fromiter(chain.from_iterable(segmented), id_type), bounds))
-    ids, bounds = arrays.from_cells(pa.concat_arrays(table).take(chunks.indices), id_type)
-    return questions.drop_columns("chunks").append_column("ids", arrays.to_cells(ids, bounds[asked.offsets.to_numpy()]))
-
-
-def _place_ids(blocks: pa.Table, replies: pa.Table, shards: int, id_type: np.dtype) -> pa.Table:
-    (block,) = blocks.to_pylist()
-    order, _ = _by_shard(arrays.inflate_vocabulary(block["vocabulary"]), shards)
-    answered, _ = arrays.from_cells(replies.sort_by("shard")["ids"], id_type)
-    is_end = answered == np.iinfo(id_type).max
+    type_code, end = _id_type(processor).char, [len(processor)]
+    table: dict[bytes, bytes] = {}
+    for batch in questions:
+        answers = []
+        for cell in batch["chunks"]:
+            chunks = arrays.inflate_strings(cell.as_py())
+            if unknown := [chunk for chunk in chunks if chunk not in table]:
+                segmented = processor.encode([chunk.decode() for chunk in unknown], num_threads=1)
+                table.update(zip(unknown, [array(type_code, ids + end).tobytes() for ids in segmented]))
+            answers.append(zstandard.compress(b"".join([table[chunk] for chunk in chunks])))
+        yield batch.drop_columns("chunks").append_column("ids", pa.array(answers, pa.binary()))
+
+
+def _place_ids(block: dict, replies: pa.Table, shards: int, model: bytes, round_trip: bool) -> Iterator[pa.RecordBatch]:
+    processor = SentencePieceProcessor(model_proto=model)
+    order, _ = _by_shard(arrays.inflate_strings(block["vocabulary"]), shards)
+    answered = b"".join(map(zstandard.decompress, replies.sort_by("shard")["ids"].to_pylist()))
+    answered = np.frombuffer(answered, _id_type(processor)).astype(np.int32)
+    is_end = answered == len(processor)
     sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-    table = arrays.to_cells(answered[~is_end].astype(np.int32), arrays.offsets(sizes)).take(np.argsort(order))
-    ids, bounds = arrays.from_cells(table.take(arrays.inflate_codes(block["codes"])), np.int32)
-    lists = pa.ListArray.from_arrays(bounds[block["doc_bounds"]], ids)
-    return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "ids": lists})
+    table = arrays.to_cells(answered[~is_end], arrays.offsets(sizes)).take(np.argsort(order))
+
+    codes, doc_bounds = arrays.inflate_codes(block["codes"]), np.array(block["doc_bounds"])
+    for first, last in pairwise(arrays.run_offsets(doc_bounds[:-1] // _CHUNKS_PER_BATCH)):
+        positions = doc_bounds[first : last + 1]
+        ids, bounds = arrays.from_cells(table.take(codes[positions[0] : positions[-1]]), np.int32)
+        lists = pa.ListArray.from_arrays(bounds[positions - positions[0]], ids)
+        rows = pa.record_batch({"doc_id": pa.array(block["doc_ids"][first:last], pa.int64()), "ids": lists})
+        yield _with_decoded_text(rows, processor) if round_trip else rows
+
+
+def _with_decoded_text(rows: pa.RecordBatch, processor: SentencePieceProcessor) -> pa.RecordBatch:
+    lists = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else None for ids in rows["ids"])
+    decoded = [None if ids is None else processor.decode(ids) if ids else "" for ids in lists]
+    return rows.append_column("text", pa.array(decoded, pa.string()))
 
 
 def _decode(batches: arrays.Batches, model: bytes) -> Iterator[pa.RecordBatch]:
     processor = SentencePieceProcessor(model_proto=model)
-    for batch in batches:
-        id_bytes = 4 * batch["ids"].offsets.to_numpy()[:-1].astype(np.int64)
-        for start, stop in pairwise(arrays.run_offsets(id_bytes // BLOCK_BYTES)):
-            rows = batch.slice(start, stop - start)
-            lists = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else None for ids in rows["ids"])
-            decoded = [None if ids is None else processor.decode(ids) if ids else "" for ids in lists]
-            yield rows.append_column("text", pa.array(decoded, pa.string())).drop_columns("ids")
+    return (_with_decoded_text(batch, processor).drop_columns("ids") for batch in batches)

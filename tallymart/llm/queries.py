@@ -43,10 +43,12 @@ def trained_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
 
 def round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode every text, and report the number of ids and the SHA-256 of the ids and the decoded text."""
-    model = tokenizer_file(PIECE_MODEL)
-    ids_sha256 = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
-    encoded = pieces.encode(docs, model).withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256})
-    return pieces.decode(encoded, model).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return pieces.encode(docs, tokenizer_file(PIECE_MODEL), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
