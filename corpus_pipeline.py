@@ -7,12 +7,13 @@ but the last return the columns of ``documents``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.corpus import WORD, read_table, stash, with_text
+from tallymart.llm.corpus import WORD, read_table, with_text
 from tallymart.llm.line_dedup import dedup_lines
 from tallymart.llm.minhash import drop_near_duplicates
 from tallymart.llm.mixing import mix_sources
 from tallymart.llm.queries import round_trip_digests, source_weights, trained_lexicon
 from tallymart.llm.toxicity import drop_toxic
+from tallymart.session import stash
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
