@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: views of a corpus, and stored intermediate results."""
+"""What the operators share on the Spark side: views of a corpus, and expressions on its columns."""
 
 import math
 import os
@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.session import scratch_folder, session_settings, split_skewed_joins
-
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -16,8 +14,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["id", "version"]
 _LAST_ID = (1 << 63) - 1
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
@@ -77,17 +73,3 @@ def is_finite_vector(vector: Column) -> Column:
 def shard_count(spark: SparkSession, size: int | None, shard_size: int) -> int:
     """Enough shards to keep each within ``shard_size``, and every core busy."""
     return max(spark.sparkContext.defaultParallelism, math.ceil((size or 0) / shard_size))
-
-
-def stash(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that lasts as long as the application.
-
-    Unlike a checkpoint, the table is compressed, can be read by column and does not run its last stage twice. It
-    survives the loss of executors, so the shuffle files that led to it are released at once.
-    """
-    spark = rows.sparkSession
-    split_skewed_joins(spark)
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)

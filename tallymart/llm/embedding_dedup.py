@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
-from tallymart.llm.corpus import is_finite_vector, stash
+from tallymart.llm.corpus import is_finite_vector
 from tallymart.llm.linking import deal_tiles, map_tiles, screened_pairs
 from tallymart.operators.components import connected_components
 from tallymart.operators.joins import lookup
+from tallymart.session import stash
 
 _ROWS_PER_PRODUCT = 2048
 

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
-from tallymart.llm.corpus import is_finite_vector, shard_count, stash
+from tallymart.llm.corpus import is_finite_vector, shard_count
 from tallymart.operators.keys import top_per_key
+from tallymart.session import stash
 
 SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 4096

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.llm import arrays
-from tallymart.llm.corpus import shard_count, stash, texts
+from tallymart.llm.corpus import shard_count, texts
 from tallymart.operators.frames import stack
+from tallymart.session import stash
 
 BLOCK_BYTES = 4 << 20
 _SHARD_TOKENS = 1 << 20
@@ -40,7 +41,9 @@ _BLOCK = pa.schema(
         "codes": pa.binary(),
     }
 )
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double
+"""
 
 
 class _Totals(NamedTuple):

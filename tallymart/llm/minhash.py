@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
-from tallymart.llm.corpus import keyed, stash, texts
+from tallymart.llm.corpus import keyed, texts
 from tallymart.llm.linking import connect, with_roots
 from tallymart.operators.joins import broadcast_if_small, lookup, prefilter
 from tallymart.operators.keys import first_per_key
+from tallymart.session import stash
 
 # Small enough for a block's shingles to stay in the processor's cache through all hash functions.
 _BLOCK_BYTES = 256 << 10

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.llm.corpus import KEY, SPACE, WORD, keyed, let, stash, with_text
+from tallymart.llm.corpus import KEY, SPACE, WORD, keyed, let, with_text
 from tallymart.operators.frames import local_frame
 from tallymart.operators.ordered import OrderedGroups
+from tallymart.session import stash
 
 Source = str | None
 Weights = Mapping[Source, float]

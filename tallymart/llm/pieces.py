@@ -32,7 +32,8 @@ from tallymart.llm.corpus import shard_count, texts
 
 MARKER = "▁"
 BLOCK_BYTES = 8 << 20
-_BLOCKS_PER_SHARD = 2
+# The chunk table has a shard for so many bytes of text.
+_SHARD_BYTES = 16 << 20
 _CHUNKS_PER_BATCH = 1 << 17
 # Chunks are already normalised and marked. Appended to a model, these protocol buffer fields override its
 # normaliser: no character map, no marker added in front, and no white space removed.
@@ -62,7 +63,7 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = BLOCK_BYTES, rou
     _require_word_bound_pieces(SentencePieceProcessor(model_proto=model))
     rows = texts(docs)
     corpus_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0]
-    shards = shard_count(docs.sparkSession, corpus_bytes, _BLOCKS_PER_SHARD * block_bytes)
+    shards = shard_count(docs.sparkSession, corpus_bytes, _SHARD_BYTES)
 
     def segment(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _segment_shard(questions, model)

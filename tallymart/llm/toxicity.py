@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymart.llm import arrays
-from tallymart.llm.corpus import stash, text_or_empty, texts
+from tallymart.llm.corpus import text_or_empty, texts
 from tallymart.llm.lexicon import EXCEPTIONS, Lexicon, Matcher, length_norm, readings
 from tallymart.operators.keys import first_per_key
+from tallymart.session import stash
 
 MAX_TRAINING_DOCS = 20_000
 MAX_TERMS = 2_000
