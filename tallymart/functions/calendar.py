@@ -57,7 +57,9 @@ def time_literal(moment: date | datetime) -> Column:
 
 def as_instant(moment: Column | str) -> Column:
     """Read a timestamp without a zone as UTC, for the Spark features that need an instant."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", time_literal(date(1970, 1, 1)), moment))
+    # ``timestamp_diff`` would move a time that the session's zone skips when summer time starts.
+    elapsed = (F.col(moment) if isinstance(moment, str) else moment) - time_literal(date(1970, 1, 1))
+    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
 
 
 def hour_start(moment: Column | str) -> Column:

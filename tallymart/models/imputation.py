@@ -90,17 +90,13 @@ def impute_category(staging: Staging, cutoff: datetime = LOAD_CUTOFF) -> DataFra
             pooled("variance").alias("variance"),
         )
     ).scalar()
-    evidence = F.ln("category.products")
-    for name in MEASURES:
-        distance = F.col(name) - F.coalesce(f"category.mean.{name}", model["mean"][name])
-        evidence -= or_zero(distance**2 / (2 * F.greatest(model["variance"][name], F.lit(MIN_VARIANCE))))
-    return (
-        products.where(~F.col("trains"))
-        .withColumn("categories", model["categories"])
-        .select("*", F.posexplode_outer("categories").alias("index", "category"))
-        .withColumn("evidence", evidence)
-        .groupBy("product_key", "category_name")
-        .agg(F.max_by("index", "evidence").alias("best"))
-        .withColumn("predicted_category", F.get(model["categories"], "best")["category_name"])
-        .drop("best")
-    )
+
+    def misfit(category: Column) -> Column:
+        total = -F.ln(category["products"])
+        for name in MEASURES:
+            distance = F.col(name) - F.coalesce(category["mean"][name], f"model.mean.{name}")
+            total += or_zero(distance**2 / (2 * F.greatest(f"model.variance.{name}", F.lit(MIN_VARIANCE))))
+        return F.struct(total.alias("misfit"), category["category_name"].alias("name"))
+
+    best = F.array_min(F.transform("model.categories", misfit))["name"].alias("predicted_category")
+    return products.where(~F.col("trains")).withColumn("model", model).select("product_key", "category_name", best)
