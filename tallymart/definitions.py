@@ -4,8 +4,10 @@ They state what a query returns in the most direct way, with no regard for scale
 against its definition. A query's definition is ``sql/<name>.sql`` in the package of its function.
 """
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 # Named relations that every definition may use.
 _SHARED = (("tallymart.warehouse", "star_relations"), ("tallymart.sources", "csv_relations"))
@@ -19,5 +21,5 @@ def with_shared_relations(statement: str) -> str:
 
 def sql_definition(query: Callable) -> str | None:
     """The statement that defines ``query``, or ``None`` if its result is not fixed, as with an estimate."""
-    own = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    own = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_relations(own.read_text("utf-8")) if own.is_file() else None
