@@ -110,8 +110,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 def _with_shingles(docs: DataFrame, originals: DataFrame, families: DataFrame, settings: MinHash) -> DataFrame:
     """The members of families with their full shingle sets, which no other document needs to keep."""
     members = originals.select("node", "sketch").join(families.withColumnRenamed("component", "group"), "node")
-    wanted = prefilter(texts(docs).withColumnRenamed("doc_id", "node"), families, "node").distinct()
-    rows = members.join(wanted, "node").select("group", "node", "sketch", "text")
+    wanted = prefilter(texts(docs).withColumnRenamed("doc_id", "node"), families, "node")
+    rows = members.join(wanted, "node").select("group", "node", "sketch", "text").distinct()
     schema = "group long, node long, sketch binary, content binary"
     return stash(rows.mapInArrow(partial(_attach_shingles, words=settings.shingle_words), schema), "shingle-sets")
 
