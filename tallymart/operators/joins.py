@@ -42,6 +42,11 @@ def prefilter(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi") if _looks_large(table) and fits_broadcast(keys) else table
 
 
+def prefilter_for_aggregate(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """:func:`prefilter` for a table that is aggregated ahead of the join, where thinning out a small one pays too."""
+    return prefilter(table, wanted, key) if _looks_large(table) else table.join(wanted.select(key), key, "left_semi")
+
+
 def splittable(dimension: DataFrame, key: str) -> DataFrame:
     """The same rows, in a form that lets adaptive execution split a skewed join to them on ``key``.
 

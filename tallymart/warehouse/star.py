@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.calendar import ALL_TIME, Period
-from tallymart.operators.joins import prefilter, splittable
+from tallymart.operators.joins import prefilter, prefilter_for_aggregate, splittable
 from tallymart.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, INT, columns
 from tallymart.sources.staging import Staging
 from tallymart.sources.tables import StoredTable
@@ -99,7 +99,7 @@ class StagedStar(Star):
 
     def order_sales(self, period: Period = ALL_TIME) -> DataFrame:
         orders, items = self._orders(period), self.staging.items
-        return facts.order_sales(orders, prefilter(items, orders, "order_id") if period.first else items)
+        return facts.order_sales(orders, prefilter_for_aggregate(items, orders, "order_id") if period.first else items)
 
     def product_categories(self) -> DataFrame:
         return dimensions.product_rows(self.staging.products).select("product_key", "category_name")
