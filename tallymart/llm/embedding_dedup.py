@@ -7,7 +7,7 @@ there are enough tables for close vectors to share a bucket in at least one. Wit
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -24,6 +24,8 @@ from tallymart.operators.joins import lookup
 from tallymart.session import stash
 
 _ROWS_PER_PRODUCT = 2048
+# How many vectors at right angles to a vector may be expected in its bucket.
+_CHANCE_NEIGHBOURS = 100
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,8 @@ class StableHashing:
     """What counts as a near duplicate, and how hard to look for it.
 
     ``recall`` is the chance of finding a pair right at ``min_cosine``; closer pairs are found far more surely.
-    ``width`` is that of an interval, in units of the distance at ``min_cosine``. More ``projections`` per table make
-    buckets smaller and take more tables. ``slice_rows`` bounds the vectors that one task compares, not the result.
+    ``width`` is that of an interval, in units of the distance at ``min_cosine``. ``projections`` is the least number
+    per table. ``slice_rows`` bounds the vectors that one task compares, not the result.
     """
 
     min_cosine: float = 0.98
@@ -48,9 +50,19 @@ class StableHashing:
 
     @property
     def tables(self) -> int:
-        straddles = math.sqrt(2 / math.pi) / self.width * (1 - math.exp(-(self.width**2) / 2))
-        same_interval = math.erf(self.width / math.sqrt(2)) - straddles
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-(same_interval**self.projections)))
+        """As many as the recall takes."""
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-(_same_interval(self.width) ** self.projections)))
+
+    def sized_for(self, vectors: int) -> "StableHashing":
+        """The same recall, with enough projections that unrelated vectors do not crowd the buckets."""
+        by_chance = _same_interval(self.width * math.sqrt(1 - self.min_cosine))
+        needed = math.ceil(math.log(_CHANCE_NEIGHBOURS / max(vectors, 1), by_chance))
+        return replace(self, projections=max(self.projections, needed))
+
+
+def _same_interval(width: float) -> float:
+    """The chance that one projection puts two vectors into the same interval, ``width`` times their distance wide."""
+    return math.erf(width / math.sqrt(2)) - math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
 
 
 def near_duplicate_vectors(
@@ -78,7 +90,7 @@ def near_duplicate_vectors(
     distinct = linkable.groupBy("value").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = stash(distinct, "distinct-vectors")
     copies = linkable.join(distinct.where("copies > 1"), "value").select("vec_id", "node", "copies")
-    found = stash(_links_by_tile(distinct, settings), "vector-links")
+    found = stash(_links_by_tile(distinct, settings.sized_for(distinct.count())), "vector-links")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = degrees.join(connected_components(found.select("node", "root")), "node", "left")
 

@@ -60,3 +60,9 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, EMBEDDINGS)).collect() == []
+
+
+def test_more_vectors_get_finer_buckets_and_more_tables():
+    few, many = (StableHashing().sized_for(count) for count in (0, 10**10))
+    assert few == StableHashing()
+    assert many.projections > few.projections and many.tables > few.tables and many.recall == few.recall
