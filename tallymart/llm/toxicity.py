@@ -82,8 +82,8 @@ def learn_lexicon(
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_docs)
     labelled = first_per_key(texts(docs).join(F.broadcast(chosen), "doc_id"), "doc_id", ["text"])
-    spread = labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
-    sample = stash(spread.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-sample")
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    sample = stash(distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism), "labelled-sample")
 
     terms = _candidate_terms(sample, max_terms)
     candidates = Lexicon(dict.fromkeys(terms, 0.0), exceptions=exceptions)
