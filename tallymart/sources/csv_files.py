@@ -25,7 +25,7 @@ FAULTS = {
 
 _SPLIT = [*FILE, "part", "start"]
 # A file's lines and their ends add up to its size, less a byte order mark, which the reader drops.
-_BYTE_ORDER_MARK_BYTES = 3
+_MARK_BYTES = 3
 
 
 def cut_records(lines: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,8 +90,9 @@ def _faults(splits: DataFrame, sizes: DataFrame) -> DataFrame:
         F.bool_and("valid").alias("valid"),
         F.max_by("ends_inside", F.struct("part", "start")).alias("left_open"),
     )
+    size = F.col("size")
     fault = (
-        F.when(F.zeroifnull("bytes") + _BYTE_ORDER_MARK_BYTES < F.col("size"), "unreadable")
+        F.when(F.coalesce(F.col("bytes") + _MARK_BYTES < size, ~size.isin(0, _MARK_BYTES)), "unreadable")
         .when(~F.col("valid"), "not_utf8")
         .when(F.col("left_open"), "open_quote")
     )
