@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymart.llm import arrays
 from tallymart.llm.corpus import shard_count, texts
-from tallymart.operators.frames import stack
+from tallymart.operators.frames import local_frame, stack
 from tallymart.session import stash
 
 BLOCK_BYTES = 4 << 20
@@ -41,6 +42,7 @@ _BLOCK = pa.schema(
         "codes": pa.binary(),
     }
 )
+_WEIGHTS = "bucket long, weights array<double>"
 _SCORES = """
     doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double
 """
@@ -118,10 +120,11 @@ def _fit_weights(events: DataFrame, estimates: list[Column], rounds: int) -> np.
     depths = np.arange(len(estimates)).repeat(_COUNT_CLASSES)
     usable = np.arange(len(estimates)) <= depths[:, None]
     weights = even = usable / usable.sum(axis=1, keepdims=True)
+    shares = [F.col("weights")[n] * estimate for n, estimate in enumerate(estimates)]
+    responsibilities = [F.sum(F.col("count") * share / sum(shares)) for share in shares]
     for _ in range(rounds):
-        table = F.from_json(F.lit(str(weights.tolist())), "array<array<double>>")
-        shares = [table[F.col("bucket")][n] * estimate for n, estimate in enumerate(estimates)]
-        credited = events.groupBy("bucket").agg(*[F.sum(F.col("count") * share / sum(shares)) for share in shares])
+        table = local_frame(events.sparkSession, enumerate(weights.tolist()), StructType.fromDDL(_WEIGHTS))
+        credited = events.join(F.broadcast(table), "bucket").groupBy("bucket").agg(*responsibilities)
         # One imagined event in each bucket keeps every usable weight above zero.
         expected = even.copy()
         for bucket, *credits in credited.collect():
