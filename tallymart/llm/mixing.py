@@ -193,7 +193,9 @@ def _assign_blocks(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
 def _spans(packed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     offset, end = F.col("offset"), F.col("offset") + F.col("size")
     blocks = F.explode(F.sequence(_div(offset, block_words), _div(end - 1, block_words)))
-    joined = packed.where("size > 0").withColumn("block", blocks).join(stash(slots, "slots"), ["source_no", "block"])
+    # Slots compress so well that Spark would take a large table of them for small enough to broadcast.
+    slots = stash(slots, "slots").hint("merge")
+    joined = packed.where("size > 0").withColumn("block", blocks).join(slots, ["source_no", "block"])
     block_start = F.col("block") * block_words
     start, stop = F.greatest(offset, block_start), F.least(end, block_start + F.col("room"))
     cut = joined.withColumns({"position": start - block_start, "first_word": start - offset, "n_words": stop - start})
