@@ -42,20 +42,25 @@ def deal_tiles(members: DataFrame, own: Column, partners: Column) -> DataFrame:
 
 def map_tiles(tiles: DataFrame, solve: Solve, schema: str) -> DataFrame:
     """Call ``solve`` with batches of whole tiles, each sorted by ``side`` and ``node``, and with their offsets."""
-    ordered = tiles.repartition("group", "tile").sortWithinPartitions("group", "tile", "side", "node")
-    return ordered.mapInArrow(lambda batches: (solve(*whole) for whole in _whole_tiles(batches)), schema)
+    # Spark sorts by radix only if there is a single key, so the order within that key is left to NumPy.
+    ordered = tiles.repartition("group", "tile").sortWithinPartitions(F.col("group").bitwiseXOR(F.col("tile")))
+    return ordered.mapInArrow(lambda batches: (solve(*_in_order(rows)) for rows in _whole_tiles(batches)), schema)
 
 
-def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
-        bounds = run_offsets(rows["group"].to_numpy(), rows["tile"].to_numpy())[:-1]
-        if len(bounds) > 1:
-            yield rows.slice(0, bounds[-1]), bounds
-        unfinished = [rows.slice(bounds[-1])]
-    for rows in unfinished:
-        yield rows, np.array([0, len(rows)])
+        last_start = run_offsets(rows["group"].to_numpy() ^ rows["tile"].to_numpy())[-2]
+        if last_start:
+            yield rows.slice(0, last_start)
+        unfinished = [rows.slice(last_start)]
+    yield from unfinished
+
+
+def _in_order(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    rows = rows.take(np.lexsort([rows[name].to_numpy() for name in ("node", "side", "tile", "group")]))
+    return rows, run_offsets(rows["group"].to_numpy(), rows["tile"].to_numpy())
 
 
 def screened_pairs(sides: np.ndarray, sketches: np.ndarray, screen: Screen) -> Iterator[tuple[np.ndarray, np.ndarray]]:
