@@ -22,11 +22,15 @@ from tallymart.session import stash
 Screen = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Whether two contents are linked.
 Confirm = Callable[[bytes, bytes], bool]
+# The same for many pairs at once, given by their positions among the contents.
+ConfirmMany = Callable[[list[bytes], np.ndarray, np.ndarray], np.ndarray]
 # What is found in a batch of whole tiles, given their offsets.
 Solve = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 SLICE_BYTES = 32 << 20
 _STRIP_ROWS = 64
+# After so many refusals in a strip, few of its pairs are likely to be skipped, and they are tested together.
+_SINGLE_REFUSALS = 16
 # A row's part in its tile.
 _ALONE, _LEFT, _RIGHT = range(3)
 
@@ -83,12 +87,14 @@ def connect(
     *,
     slice_rows: int,
     known: DataFrame | None = None,
+    confirm_many: ConfirmMany | None = None,
 ) -> DataFrame:
     """The connected components of the links between nodes that share a group.
 
     ``members`` has a long ``group`` and ``node``, a ``sketch`` (a long, or binary of one length) for ``screen``
     and, with ``confirm``, a binary ``content``. Two nodes of a group are linked if they pass both tests. ``known``
     holds further links. The result maps each ``node`` but the lowest of its ``component`` to that lowest one.
+    ``confirm_many`` must agree with ``confirm``; it only saves time where many pairs are refused.
 
     The components are exactly those that testing every pair would give, but pairs that are already connected are
     skipped. First every slice is solved by itself. The slices of a group overlap at random, which connects a mass
@@ -96,7 +102,7 @@ def connect(
     """
     least_load = F.lit(SLICE_BYTES // slice_rows)
     load = F.greatest(F.length("content"), least_load) if confirm else least_load
-    solve = partial(_spanning_links, screen=screen, confirm=confirm)
+    solve = partial(_spanning_links, screen=screen, confirm=confirm, confirm_many=confirm_many)
 
     def links_in(tiles: DataFrame) -> DataFrame:
         needed = tiles.select(*members.columns, "tile", "side", "label")
@@ -148,7 +154,7 @@ def _strays_against_all(labelled: DataFrame) -> DataFrame:
 
 
 def _spanning_links(
-    rows: pa.RecordBatch, bounds: np.ndarray, screen: Screen, confirm: Confirm | None
+    rows: pa.RecordBatch, bounds: np.ndarray, screen: Screen, confirm: Confirm | None, confirm_many: ConfirmMany | None
 ) -> pa.RecordBatch:
     """Just enough links to connect what is linked within each tile: fewer than it has rows."""
     nodes, sides, all_labels = rows["node"].to_numpy(), rows["side"].to_numpy(), rows["label"].to_numpy().copy()
@@ -158,17 +164,28 @@ def _spanning_links(
         sketches = from_cells(rows["sketch"], np.uint8)[0].reshape(len(rows), -1)
     contents = rows["content"].to_pylist() if confirm else None
 
+    def linked(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
+        refused = 0
+        for tested, (one, other) in enumerate(zip(left.tolist(), right.tolist()), start=1):
+            if all_labels[one] == all_labels[other]:
+                continue
+            if confirm is None or confirm(contents[one], contents[other]):
+                yield one, other
+            elif confirm_many and (refused := refused + 1) == _SINGLE_REFUSALS:
+                rest = tested + np.flatnonzero(all_labels[left[tested:]] != all_labels[right[tested:]])
+                rest = rest[confirm_many(contents, left[rest], right[rest])]
+                yield from zip(left[rest].tolist(), right[rest].tolist())
+                return
+
     links = []
     for start, stop in pairwise(bounds.tolist()):
         labels, unjoined = all_labels[start:stop], stop - start - 1
         for left, right in screened_pairs(sides[start:stop], sketches[start:stop], screen):
             apart = labels[left] != labels[right]
-            for one, other in zip(left[apart].tolist(), right[apart].tolist()):
-                if labels[one] == labels[other]:
-                    continue
-                if confirm is None or confirm(contents[start + one], contents[start + other]):
-                    labels[labels == labels[other]] = labels[one]
-                    links.append((start + other, start + one))
+            for one, other in linked(start + left[apart], start + right[apart]):
+                if all_labels[one] != all_labels[other]:
+                    labels[labels == all_labels[other]] = all_labels[one]
+                    links.append((other, one))
                     unjoined -= 1
             if not unjoined:
                 break
