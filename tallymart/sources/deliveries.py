@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,11 @@ from tallymart.operators.frames import local_frame
 from tallymart.operators.joins import broadcast_if_small
 from tallymart.operators.keys import lowest_per_key
 from tallymart.schemas import BIGINT, DELIVERED_FILES, INT, TEXT, columns
-from tallymart.session import scratch_folder, session_settings
+from tallymart.session import session_settings
 from tallymart.sources.csv_files import FAULTS, cut_records
 from tallymart.sources.csv_records import SOURCE_FOLDER, SOURCE_RECORD, CsvRecords, typed
 from tallymart.sources.files import Entry, Files, literal_path
+from tallymart.sources.listed_lines import read_listed_lines
 from tallymart.sources.staging import Staging
 
 log = logging.getLogger(__name__)
@@ -93,28 +93,20 @@ def file_sizes(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, files: Sequence[CsvFile]) -> CsvRecords:
     """Read UTF-8 files. One with a fault gives no records at all, and is listed in the result's ``refused``."""
-    parts = list(_parts_to_read(spark, files))
-    # A part is recognised by the last two segments of its path.
-    places = [(*owner, "/".join(path.split("/")[-2:])) for *owner, path in parts]
+    parts = [(file.folder, file.file_name, number, part) for file in files for number, part in enumerate(file.parts)]
+    places = [(*owner, _place(part)) for *owner, part in parts]
     owners = broadcast_if_small(local_frame(spark, places, columns(_FILE_NAME, part=INT, place=TEXT)))
-    lines = _read_lines(spark, [path for *_, path in parts]).join(owners, "place").drop("place")
+    lines = _read_lines(spark, [part.path for *_, part in parts if not _AWKWARD_NAME.search(part.name)])
+    if awkward := {_place(part): part for *_, part in parts if _AWKWARD_NAME.search(part.name)}:
+        lines = lines.union(read_listed_lines(spark, awkward))
+    lines = lines.join(owners, "place").drop("place")
     records, refused = cut_records(lines, file_sizes(spark, files))
     return CsvRecords(records, records.where(F.col("record_no") == 1), refused)
 
 
-def _parts_to_read(spark: SparkSession, files: Sequence[CsvFile]) -> Iterator[tuple[str, str, int, str]]:
-    """The folder, file name, number and path of each part. One with an awkward name is read from a copy."""
-    for file in files:
-        for number, part in enumerate(file.parts):
-            path = part.path
-            if _AWKWARD_NAME.search(part.name):
-                path = f"{scratch_folder(spark, 'renamed-file')}/copy"
-                try:
-                    Files(spark).copy(part.path, path)
-                except Py4JJavaError as error:
-                    log.warning("Could not read %s: %s", part.path, error.java_exception)
-                    continue
-            yield file.folder, file.file_name, number, path
+def _place(part: Entry) -> str:
+    """A part is recognised by the last two segments of its path."""
+    return "/".join(part.path.split("/")[-2:])
 
 
 def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -84,12 +84,6 @@ class Files:
         with closing(system.create(location)) as stream:
             stream.write(content)
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file. Its bytes pass through the application's own machine, so this is for the odd file only."""
-        (source_system, source_location), (system, location) = self._locate(source), self._locate(target)
-        with closing(source_system.open(source_location)) as reading, closing(system.create(location)) as writing:
-            self._hadoop.io.IOUtils.copyBytes(reading, writing, self._configuration, False)
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken, creating the folders above it."""
         system, location = self._locate(target)

@@ -4,13 +4,15 @@ import csv
 import io
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymart.plans.csv_analysis import text_views
 from tallymart.schemas import ITEMS
-from tallymart.session import session_settings
+from tallymart.session import session_settings, shared_folder
 from tallymart.sources.csv_records import SOURCE_RECORD, typed
 from tallymart.sources.deliveries import RefusedFileError, find_csv_files, read_deliveries, read_required
 from tallymart.sources.queries import csv_inferred_scan
@@ -113,6 +115,20 @@ def test_a_file_with_a_fault_is_refused_whole_and_the_others_load(spark, tmp_pat
         read_required(spark, [folder], ["latin.csv"])
 
 
+def test_files_with_awkward_names_are_read_in_place_and_in_splits(spark, tmp_path):
+    names = ["plain.csv", "export 10:30.csv", "_first.csv", ".second.csv"]
+    text = "\ufeffid,note\n" + "".join(f'{no},"two\nlines é"\n' for no in range(12))
+    folder = write_delivery(tmp_path / "d [1]+%20", dict.fromkeys([*names, "_damaged.csv"], text) | {"_empty.csv": ""})
+    (tmp_path / "d [1]+%20" / "._damaged.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    with session_settings(spark, {SPLIT_BYTES: "64"}):
+        records = read_deliveries(spark, [folder])
+    for name in names:
+        assert rows_in_order(records, name, ["id", "note"]) == [[str(no), "two\nlines é"] for no in range(12)]
+    assert lines(records.refused.select("file_name", "fault")) == ["_damaged.csv,unreadable"]
+    stored = [path for path in Path(urlparse(shared_folder(spark)).path).rglob("*") if path.is_file()]
+    assert stored and not [path for path in stored if "part-" not in path.name and path.read_bytes() == text.encode()]
+
+
 def test_names_that_differ_in_case_are_different_in_every_job(spark, tmp_path):
     folders = [
         write_delivery(tmp_path / "d1", {"orders.csv": "Order_ID\nshouted", "Orders.csv": "order_id\nstray"}),
