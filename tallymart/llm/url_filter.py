@@ -5,6 +5,7 @@ against them from blocked hosts (Krishnan and Raj, 2006): a host answers for wha
 to it. A host is blocked if distrust makes up too much of what reaches it.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,18 +27,29 @@ _PARENT_DOMAIN = r"^[^.]+\.([^.]+\..*[a-z].*)$"
 class Propagation:
     """How reputation spreads.
 
-    Each round passes on ``damping`` of what a host last received. It ends after ``rounds``, or once less than
-    ``tolerance`` of the seeds' trust and distrust is still on its way. A host is blocked if distrust is more than
-    ``max_distrust`` of its reputation. With ``domain_links``, a host and its parent domain count as linking to each
-    other; leave that off where unrelated sites share a domain.
+    Each round passes on ``damping`` of what a host last received. It ends once at most ``tolerance`` of the seeds'
+    trust and distrust is still on its way, or after ``rounds`` if that is given. A host is blocked if distrust is more
+    than ``max_distrust`` of its reputation. With ``domain_links``, a host and its parent domain count as linking to
+    each other; leave that off where unrelated sites share a domain.
     """
 
     damping: float = 0.85
-    rounds: int = 20
+    rounds: int | None = None
     tolerance: float = 1e-4
     max_distrust: float = 0.6
     domain_links: bool = False
 
+    def __post_init__(self):
+        if self.rounds is None and not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("Expected a damping in [0, 1) and a positive tolerance, or else a number of rounds.")
+
+    @property
+    def most_rounds(self) -> int:
+        """``rounds``, or as many as it takes to reach ``tolerance`` even if nothing leaves the graph."""
+        if self.rounds is not None:
+            return self.rounds
+        return math.ceil(math.log(self.tolerance, self.damping)) if self.damping else 0
+
 
 def judge_urls(pages: DataFrame, rules: DataFrame, settings: Propagation = Propagation()) -> DataFrame:
     """One row per row of ``pages``, which has ``page_id``, ``url`` and ``html``.
@@ -98,7 +110,7 @@ def reputation(edges: DataFrame, seeds: DataFrame, settings: Propagation = Propa
 
     seeded = _mass(waves[0])
     passed_on = F.col("trust") * F.col("along"), F.col("distrust") * F.col("against")
-    for _ in range(settings.rounds):
+    for _ in range(settings.most_rounds):
         sent = without_idle_tasks(waves[-1], most_rows).join(routes, "host").select("target", *passed_on)
         waves.append(stash(_sum_by_host(sent.toDF("host", "trust", "distrust")), "reputation-wave"))
         mass = _mass(without_idle_tasks(waves[-1], most_rows))

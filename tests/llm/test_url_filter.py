@@ -82,6 +82,15 @@ def test_reputation_solves_the_pagerank_equations(spark):
         assert actual[:, side] == pytest.approx(expected, abs=1e-4)
 
 
+def test_reputation_reaches_the_tolerance_when_nothing_leaves_the_graph(spark):
+    ring = frame(spark, "host string, target string", [(str(host), str((host + 1) % 30)) for host in range(30)])
+    found = reputation(ring, frame(spark, "host string, trust double, distrust double", [("0", 1.0, 1.0)])).collect()
+    expected = {steps: 0.15 * 0.85**steps / (1 - 0.85**30) for steps in range(30)}
+    assert {int(row.host): row.trust for row in found} == pytest.approx(expected, abs=1e-4)
+    assert {-int(row.host) % 30: row.distrust for row in found} == pytest.approx(expected, abs=1e-4)
+    assert sum(row.trust for row in found) == pytest.approx(1, abs=1e-4)
+
+
 def test_subdomains_share_a_reputation_only_if_asked_to(spark):
     pages = frame(spark, PAGES, "1,http://a.spam.test/,\n2,http://b.spam.test/,\n3,http://other.test/,")
     rules = frame(spark, RULES, "a.spam.test,/,block")
