@@ -1,10 +1,12 @@
-"""Handing tiles to tasks."""
+"""Handing tiles to tasks, and connecting what they find."""
 
+import random
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 
-from tallymart.llm.linking import map_tiles
+from tallymart.llm.linking import connect, map_tiles
 from tallymart.session import session_settings
 from tests.support import frame
 
@@ -19,3 +21,19 @@ def test_tiles_arrive_whole_and_ordered_even_if_they_span_batches_and_share_a_so
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = map_tiles(tiles, nodes_by_tile, "nodes array<long>").collect()
     assert [row.nodes for row in found] == [[2, 4, 1, 3, 5]] * 24
+
+
+@pytest.mark.parametrize("rows_per_task", [150, 1000])
+def test_chains_are_connected_and_take_no_passes_if_they_lie_in_one_task(spark, monkeypatch, rows_per_task):
+    for module in ("llm.linking", "operators.frames"):
+        monkeypatch.setattr(f"tallymart.{module}.ROWS_PER_TASK", rows_per_task, raising=False)
+    nodes = random.Random(0).sample(range(-500, 500), 400)
+    if rows_per_task > len(nodes):
+        monkeypatch.setattr("tallymart.operators.components._large_star", None)
+    chains = [nodes[:300], nodes[300:]]
+    pairs = [pair for chain in chains for pair in pairwise(chain)]
+    rows = [(group, node, 0) for group, pair in enumerate(pairs) for node in pair]
+    members = frame(spark, "group long, node long, sketch long", rows)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = connect(members, lambda some, others: some[:, None] == others, slice_rows=64).collect()
+    assert sorted(found) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
