@@ -5,7 +5,8 @@ with similar purchases thus share circles. A circle counts all purchases of its
 bought products. One more circle holds everyone, and so recommends the best sellers.
 
 Every purchase is learned from, yet the work is linear even in a reseller's history: no products are paired, and no
-buyer is scored against the whole catalogue.
+buyer is scored against the whole catalogue. Products travel as numbers, a shelf at a time, and are unpacked into
+votes only in the task that ranks their buyer's offers.
 """
 
 from datetime import date, timedelta
@@ -15,17 +16,19 @@ from pyspark.sql import functions as F
 
 from tallymart.defaults import AS_OF
 from tallymart.functions.calendar import Period
-from tallymart.operators.joins import lookup, lookup_around_hot_keys
+from tallymart.operators.joins import broadcast_if_small, lookup, lookup_around_hot_keys
 from tallymart.operators.keys import top_per_key
 from tallymart.operators.ordered import OrderedGroups
 from tallymart.reports.buyers import BUYER, with_buyer
-from tallymart.session import materialize
+from tallymart.session import stash
 from tallymart.warehouse.star import Star
 
 # Imaginary members added to every circle, so that the habits of a tiny one count for little.
 PRIOR_BUYERS = 2
 
 _EVERYONE = 0
+# So many votes are summed and ranked in a task's memory.
+_VOTES_PER_TASK = 500_000
 
 
 def distinct_purchases(star: Star, as_of: date) -> DataFrame:
@@ -34,6 +37,12 @@ def distinct_purchases(star: Star, as_of: date) -> DataFrame:
     return sold.select(BUYER, "product_key").dropna().distinct()
 
 
+def _numbered_products(purchases: DataFrame) -> DataFrame:
+    """A number (``product``) for each ``product_key``, in the same order, so that it breaks ties the same way."""
+    keys = OrderedGroups.of(purchases.select("product_key").distinct(), [], ["product_key"])
+    return keys.with_running_total("product", F.lit(1)).rows()
+
+
 def buyer_circles(purchases: DataFrame, hashes: int) -> DataFrame:
     """Per buyer, the number of products ``bought`` and the ``circles``, each with the share of hashes that chose it."""
     product = F.xxhash64("product_key")
@@ -51,14 +60,15 @@ def buyer_circles(purchases: DataFrame, hashes: int) -> DataFrame:
 def circle_shelves(purchases: DataFrame, buyers: DataFrame, shelf_size: int) -> DataFrame:
     """Each circle's products with the ``share`` of its members who bought them, best first, on numbered shelves."""
     members = buyers.select(F.inline("circles")).groupBy("circle").agg(F.sum("weight").alias("members"))
-    bought = lookup(purchases, buyers, BUYER, "inner").select("product_key", F.inline("circles"))
-    counts = lookup(bought.groupBy("circle", "product_key").agg(F.sum("weight").alias("buyers")), members, "circle")
+    bought = lookup(purchases, buyers, BUYER, "inner").select("product", F.inline("circles"))
+    counts = lookup(bought.groupBy("circle", "product").agg(F.sum("weight").alias("buyers")), members, "circle")
     # Rounding hides the order in which the weights were added, so that ties fall the same way in every run.
     share = (F.col("buyers") / (F.col("members") + PRIOR_BUYERS)).cast("float")
-    shares = counts.select("circle", "product_key", share.alias("share"), (-share).alias("best_first"))
-    ranked = OrderedGroups.of(shares, ["circle"], ["best_first", "product_key"]).with_running_total("rank", F.lit(1))
+    shares = counts.select("circle", "product", share.alias("share"), (-share).alias("best_first"))
+    ranked = OrderedGroups.of(shares, ["circle"], ["best_first", "product"]).with_running_total("rank", F.lit(1))
     shelves = ranked.rows().groupBy(_shelf(F.ceil(F.col("rank") / shelf_size)))
-    return shelves.agg(F.collect_list(F.struct("product_key", "share")).alias("offers"))
+    shelves = shelves.agg(F.collect_list(F.struct("product", "share")).alias("offers"))
+    return shelves.select("shelf", "offers.product", "offers.share")
 
 
 def _shelf(number: Column) -> Column:
@@ -70,18 +80,35 @@ def recommend_products(star: Star, as_of: date = AS_OF, n: int = 10, hashes: int
 
     Every buyer gets ``n`` if that many exist: who bought k products sees at least the n + k best of each circle.
     """
-    purchases = materialize(distinct_purchases(star, as_of))
-    buyers, shelf_size = materialize(buyer_circles(purchases, hashes)), 2 * n
-    shelves = materialize(circle_shelves(purchases, buyers, shelf_size))
-
-    numbers = F.explode(F.sequence(F.lit(1), F.ceil((F.col("bought") + n) / shelf_size)))
+    purchases = stash(distinct_purchases(star, as_of), "purchases")
+    buyers, shelf_size = stash(buyer_circles(purchases, hashes), "buyers"), 2 * n
+    products = stash(_numbered_products(purchases), "products")
+    purchases = stash(lookup(purchases, products, "product_key", "inner").select(BUYER, "product"), "purchases")
+    shelves = stash(circle_shelves(purchases, buyers, shelf_size), "shelves")
+
+    depth = F.ceil((F.col("bought") + n) / shelf_size)
+    numbers = F.explode(F.sequence(F.lit(1), depth))
     visits = buyers.select(BUYER, "bought", F.inline("circles")).withColumn("number", numbers)
     # Everyone visits the first shelf of best sellers, so that one is broadcast however large the catalogue is.
     seen = lookup_around_hot_keys(visits.select(BUYER, "weight", _shelf(F.col("number"))), shelves, "shelf")
-    offers = seen.select(BUYER, "weight", F.inline("offers"))
-    votes = offers.select(BUYER, "product_key", (F.col("weight") * F.col("share")).alias("vote"))
     # A product already bought gets a vote that no others can outweigh.
-    votes = votes.union(purchases.select(BUYER, "product_key", F.lit(float("-inf"))))
-    candidates = votes.groupBy(BUYER, "product_key").agg(F.sum("vote").cast("float").alias("score"))
-    best = top_per_key(candidates.where(F.col("score") >= 0), [BUYER], [F.desc("score"), "product_key"], n)
-    return best.select(BUYER, "position", "product_key")
+    vetoes = purchases.select(BUYER, F.lit(1.0), F.array("product"), F.array(F.lit(float("-inf")).cast("float")))
+    ballots = seen.select(BUYER, "weight", "product", "share").union(vetoes)
+
+    loads = buyers.select(BUYER, (F.size("circles") * depth * shelf_size + F.col("bought")).alias("votes"))
+    tasks = (loads.agg(F.sum("votes")).first()[0] or 0) // _VOTES_PER_TASK + 1
+    tasks = max(tasks, buyers.sparkSession.sparkContext.defaultParallelism)
+    # A reseller has more votes than a task should hold, so these are spread by product instead.
+    resellers = broadcast_if_small(loads.where(F.col("votes") > _VOTES_PER_TASK).select(BUYER))
+    best = _best_offers(ballots.join(resellers, BUYER, "left_anti").repartition(tasks, BUYER), n)
+    if not resellers.isEmpty():
+        best = best.union(_best_offers(ballots.join(resellers, BUYER, "left_semi"), n))
+    return lookup(best, products, "product", "inner").select(BUYER, "position", "product_key")
+
+
+def _best_offers(ballots: DataFrame, n: int) -> DataFrame:
+    """Each buyer's ``n`` products with the most votes. Ballots that are partitioned by buyer need no shuffle."""
+    votes = ballots.select(BUYER, "weight", F.inline(F.arrays_zip("product", "share")))
+    score = F.sum(F.col("weight") * F.col("share")).cast("float")
+    candidates = votes.groupBy(BUYER, "product").agg(score.alias("score"))
+    return top_per_key(candidates.where(F.col("score") >= 0), [BUYER], [F.desc("score"), "product"], n)

@@ -11,8 +11,9 @@ from tallymart import StagedStar, Staging
 from tallymart.defaults import AS_OF
 from tallymart.models import queries
 from tallymart.models.demand import forecast_demand
+from tallymart.session import session_settings
 from tests.awkward_tables import write_tables
-from tests.support import ask, assert_same_rows, data_dir, lines
+from tests.support import ask, assert_same_rows, data_dir, final_plan, lines
 
 
 @pytest.fixture
@@ -138,6 +139,16 @@ def test_every_buyer_is_offered_ten_unbought_products_or_all_that_exist(spark, a
         assert len(offers[buyer]) == len(set(offers[buyer])) == min(10, len(catalogue - bought))
 
 
+def test_votes_are_ranked_without_a_shuffle_and_spreading_them_changes_nothing(spark, awkward_tables, monkeypatch):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        offers = queries.product_recommendations(spark, awkward_tables)
+        ranking, unpacking, _ = final_plan(offers).partition("Window [")[2].partition("Generate inline")
+        expected = sorted(offers.collect())
+    assert unpacking and "Exchange" not in ranking
+    monkeypatch.setattr("tallymart.models.recommendations._VOTES_PER_TASK", 100)
+    assert sorted(queries.product_recommendations(spark, awkward_tables).collect()) == expected
+
+
 @pytest.mark.parametrize(
     "query, expected",
     [
