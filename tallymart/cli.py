@@ -189,7 +189,7 @@ _ARGUMENTS = {
     "--file": dict(choices=list(DELIVERED_FILES), default="orders.csv"),
     "--interval": dict(help="time between micro-batches, like '1 minute'"),
     "--disorder": dict(type=_hours, metavar="HOURS", help="how far out of order rows may land and still be matched"),
-    "--salts": dict(type=int, help="tasks over which one order's items are spread; fixed at the first start"),
+    "--salts": dict(type=int, help="match in keyed state, with so many tasks per order; fixed at the first start"),
     "--quarantine": dict(action="store_true", help="set aside rows that break a declared size or key"),
 }
 

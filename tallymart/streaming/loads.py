@@ -1,7 +1,7 @@
 """Streams that fill staging tables, the product dimension and the fact."""
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,8 @@ from tallymart.functions.calendar import as_instant, time_literal
 from tallymart.schemas import DELIVERED_FILES, DIM_PRODUCT, FACT_SALES, INT, ITEMS, STAGING, TEXT, TIME, columns
 from tallymart.sources.csv_records import REFUSED_FILES, SOURCE_FOLDER, table_name, typed
 from tallymart.sources.deliveries import read_deliveries
-from tallymart.sources.files import literal_path
+from tallymart.sources.files import Files, literal_path
+from tallymart.sources.tables import StoredTable
 from tallymart.streaming.job import BatchwiseJob, KeyedJob, RunningTotals, StreamJob, file_stream_reader
 from tallymart.warehouse import dimensions, facts
 
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _MICROSECOND = timedelta(microseconds=1)
+# What a checkpoint with join state was made with, unless its job names a number.
+_STATE_SALTS = 4
 
 
 class CsvIngest(BatchwiseJob):
@@ -108,10 +111,14 @@ class ItemDedup(KeyedJob):
 class SalesFact(StreamJob):
     """Matches the streams of orders and items into fact rows. Either side may come first.
 
-    Rows match if they arrived at most ``max_gap`` apart, and leave the state once no partner can come any more.
+    Rows match if they arrived at most ``max_gap`` apart, and are forgotten once no partner can come any more.
     Both streams should be in order of ``received_at``, give or take ``disorder``. A row that is further behind may
-    miss its partners, so it is stored in ``late_orders`` or ``late_items`` with a warning. Adaptive execution does
-    not reach into a stream join, so an order's items are spread over ``salts`` tasks and the order is copied to each.
+    miss its partners, so it is stored in ``late_orders`` or ``late_items`` with a warning.
+
+    Recent rows wait in Parquet tables, and each micro-batch meets them in a batch join, where adaptive execution
+    splits a hot order. With ``salts`` they wait in Spark's keyed state instead. That costs far more per row, but a
+    tiny batch does not write the waiting rows again. Adaptive execution does not reach into that join, so an order's
+    items are spread over ``salts`` tasks and the order is copied to each. The choice is fixed at the first start.
     """
 
     def __init__(
@@ -121,7 +128,7 @@ class SalesFact(StreamJob):
         interval: str | None = None,
         max_gap: timedelta = timedelta(days=7),
         disorder: timedelta = timedelta(days=1),
-        salts: int = 4,
+        salts: int | None = None,
     ):
         super().__init__(spark, location, interval)
         self.max_gap = max_gap
@@ -131,8 +138,12 @@ class SalesFact(StreamJob):
         self.late_orders = self._table("late_orders", STAGING["stg_orders"])
         self.late_items = self._table("late_items", STAGING["stg_items"])
         self._arrivals = RunningTotals(spark, location, "latest_arrivals", columns(orders=TIME, items=TIME), [], F.max)
+        if salts is None and Files(spark).exists(f"{self._checkpoint(self.table.name)}/state"):
+            self.salts = _STATE_SALTS
 
     def start(self, orders: DataFrame, items: DataFrame) -> list[StreamingQuery]:
+        if self.salts is None:
+            return [self._launch_together(self.table.name, [orders, items], self._match, "append", stateful=False)]
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
         one_salt = F.pmod(F.hash(*items.columns), F.lit(self.salts))
         salted_orders = orders.withColumns({"order_time": as_instant("received_at"), "order_salt": every_salt})
@@ -146,12 +157,50 @@ class SalesFact(StreamJob):
         ).where((F.col("order_salt") == F.col("item_salt")) & self._close_enough())
         return [self._launch_together(self.table.name, [facts.fact_rows(sold), orders, items], self._store, "append")]
 
+    def _match(self, orders: DataFrame, items: DataFrame, batch_no: int) -> None:
+        """Store the pairs of which at least one row came in this batch."""
+        watermark, received = self._watermark(batch_no), F.col("received_at")
+        waits = received >= time_literal(watermark - self.max_gap) if watermark else F.lit(True)
+        orders, expired_orders = self._remember("stg_orders", orders, waits, batch_no)
+        items, expired_items = self._remember("stg_items", items, waits, batch_no)
+        new_orders, new_items = (rows.where(F.col("batch_no") == batch_no) for rows in (orders, items))
+
+        # Late rows still meet the rows that have only just expired.
+        earliest = new_orders.select(received).union(new_items.select(received)).agg(F.min(received)).first()[0]
+        if watermark and earliest and earliest < watermark:
+            in_reach = received + F.lit(self.max_gap) >= time_literal(earliest)
+            orders, items = orders.union(expired_orders.where(in_reach)), items.union(expired_items.where(in_reach))
+        sold = facts.sales(
+            orders.withColumns({"order_time": as_instant(received), "order_batch": F.col("batch_no")}),
+            items.withColumns({"item_time": as_instant(received), "item_batch": F.col("batch_no")}),
+            order_columns=["order_time", "order_batch"],
+            item_columns=["item_time", "item_batch"],
+        ).where((F.greatest("order_batch", "item_batch") == batch_no) & self._close_enough())
+        self._store(facts.fact_rows(sold), new_orders, new_items, batch_no)
+
+    def _remember(self, name: str, rows: DataFrame, waits: Column, batch_no: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch's rows with the earlier ones that still wait. Return all these, and those that have expired.
+
+        Two copies take turns, so a replay finds its input untouched.
+        """
+        schema = columns(STAGING[name], batch_no=INT)
+        before, after = (
+            StoredTable(self.spark, f"{self.location}/_recent", f"{name}_{turn % 2}", schema).create()
+            for turn in (batch_no - 1, batch_no)
+        )
+        earlier = before.read()
+        after.replace(earlier.where(waits).union(rows.select(*STAGING[name].names, F.lit(batch_no))))
+        return after.read(), earlier.where(~waits)
+
+    def _watermark(self, batch_no: int) -> datetime | None:
+        """Trails the slower stream, and does not move until both have had a row."""
+        latest = self._arrivals.before(batch_no).first()
+        return min(latest) - self.disorder if latest and all(latest) else None
+
     def _store(self, matched: DataFrame, orders: DataFrame, items: DataFrame, batch_no: int) -> None:
         self.table.append(batch_no, lambda: matched.hint("rebalance", facts.PURCHASE_MONTH))
-        # The watermark trails the slower stream, and does not move until both have had a row.
-        latest = self._arrivals.before(batch_no).first()
-        if latest and all(latest):
-            is_late = F.col("received_at") <= time_literal(min(latest) - self.disorder)
+        if watermark := self._watermark(batch_no):
+            is_late = F.col("received_at") <= time_literal(watermark)
             for rows, table in [(orders, self.late_orders), (items, self.late_items)]:
                 if count := rows.where(is_late).count():
                     log.warning("%d rows of batch %d are behind the watermark; see %s.", count, batch_no, table.path)

@@ -41,7 +41,7 @@ def location(tmp_path):
     return str(tmp_path / "job")
 
 
-def run_with_a_stop(job, stream):
+def run_with_a_stop(job, *streams):
     """Let the job write its next batch and fail before Spark records that, then run it again."""
     register = DataStreamWriter.foreachBatch
 
@@ -54,8 +54,8 @@ def run_with_a_stop(job, stream):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(DataStreamWriter, "foreachBatch", register_stopping)
-        job.run(stream)
-    job.run(stream)
+        job.run(*streams)
+    job.run(*streams)
 
 
 @pytest.fixture
@@ -135,6 +135,29 @@ def test_rows_leave_the_join_state_once_no_partner_can_come(spark, tmp_path, loc
     assert query.lastProgress.stateOperators[0].numRowsRemoved == 3
 
 
+def test_sales_are_matched_once_without_keyed_state_and_old_rows_are_forgotten(spark, tmp_path, location):
+    job = SalesFact(spark, location)
+    orders, items = (Inbox(spark, tmp_path / name, STAGING[name]) for name in ("stg_orders", "stg_items"))
+    for month, arrivals in enumerate([["o1,01-01"], ["o1,01-08", "o2,02-01"], ["o1,01-02", "o3,03-01"]], start=1):
+        orders.land(f"o{month},c1,shipped,2018-01-01,,2018-0{month}-01")
+        items.land("\n".join(arrival.replace(",", ",1,p1,s1,1,1,2018-") for arrival in arrivals))
+        run_with_a_stop(job, orders.stream, items.stream)
+    assert not list(Path(location).glob("_checkpoints/*/state"))
+    assert sorted_lines(job.result().select("order_id")) == ["o1", "o1", "o1", "o2", "o3"]
+    assert lines(job.late_items.read().select("order_id")) == ["o1"]
+    assert sorted_lines(spark.read.parquet(f"{location}/_recent/stg_orders_0").select("order_id")) == ["o2", "o3"]
+
+
+def test_a_job_that_began_with_keyed_state_goes_on_with_it(spark, tmp_path, location):
+    orders, items = (Inbox(spark, tmp_path / name, STAGING[name]) for name in ("stg_orders", "stg_items"))
+    orders.land("o1,c1,shipped,2018-01-01,,2018-01-01")
+    SalesFact(spark, location, salts=4).run(orders.stream, items.stream)
+    items.land("o1,1,p1,s1,1,1,2018-01-02")
+    job = SalesFact(spark, location)
+    job.run(orders.stream, items.stream)
+    assert lines(job.result().select("order_id")) == ["o1"]
+
+
 def test_rows_of_a_late_file_are_stored_and_reported(spark, tmp_path, location, caplog):
     job = SalesFact(spark, location, disorder=timedelta(days=2), salts=1)
     orders, items = (Inbox(spark, tmp_path / name, STAGING[name]) for name in ("stg_orders", "stg_items"))
