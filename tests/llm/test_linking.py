@@ -3,10 +3,11 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymart.llm.linking import connect, map_tiles
+from tallymart.llm.linking import _spanning_links, connect, map_tiles
 from tallymart.session import session_settings
 from tests.support import frame
 
@@ -37,3 +38,18 @@ def test_chains_are_connected_and_take_no_passes_if_they_lie_in_one_task(spark,
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = connect(members, lambda some, others: some[:, None] == others, slice_rows=64).collect()
     assert sorted(found) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+
+
+def test_pairs_of_many_tiles_are_confirmed_together_and_a_mass_of_copies_once_per_row():
+    bounds, nodes, calls = np.array([*range(0, 301, 3), 2300]), np.arange(2300), []
+    contents = [b"odd" if node < 300 and node % 3 == 0 else b"same" for node in nodes]
+    rows = pa.record_batch({"node": nodes, "label": nodes, "side": nodes * 0, "sketch": nodes * 0, "content": contents})
+
+    def equal(texts, left, right):
+        calls.append(len(left))
+        return np.array(texts)[left] == np.array(texts)[right]
+
+    links = _spanning_links(rows, bounds, lambda some, others: some[:, None] == others, bytes.__eq__, equal)
+    expected = [(node, node - 1) for node in range(2, 300, 3)] + [(node, 300) for node in range(301, 2300)]
+    assert sorted(zip(*links.to_pydict().values())) == expected
+    assert 0 < len(calls) <= 2 and sum(calls) < len(nodes)
