@@ -1,5 +1,6 @@
 """Handing tiles to tasks, and connecting what they find."""
 
+import math
 import random
 from itertools import pairwise
 
@@ -53,3 +54,29 @@ def test_pairs_of_many_tiles_are_confirmed_together_and_a_mass_of_copies_once_pe
     expected = [(node, node - 1) for node in range(2, 300, 3)] + [(node, 300) for node in range(301, 2300)]
     assert sorted(zip(*links.to_pydict().values())) == expected
     assert 0 < len(calls) <= 2 and sum(calls) < len(nodes)
+
+
+def test_a_crowded_group_does_not_confirm_again_what_its_slices_refused(spark):
+    tried = spark.sparkContext.accumulator(0)
+
+    def equal(one, other):
+        tried.add(1)
+        return one == other
+
+    rows = [(0, node, 0, b"%d" % (node % 100)) for node in range(120)]
+    members = frame(spark, "group long, node long, sketch long, content binary", rows)
+    found = connect(members, lambda some, others: some[:, None] == others, equal, slice_rows=64)
+    assert sorted(found.collect()) == [(node, node - 100) for node in range(100, 120)]
+    assert tried.value < 1.25 * math.comb(len(rows), 2)
+
+
+def test_small_tiles_are_screened_together_but_link_only_their_own_pairs():
+    nodes, calls = np.arange(700), []
+    sides, sketches = np.tile([0, 0, 0, 1, 1, 2, 2], 100), np.tile([5, 6, 5, 7, 7, 5, 6], 100)
+    sketches[-1] = 7
+    rows = pa.record_batch({"node": nodes, "label": nodes, "side": sides, "sketch": sketches})
+    bounds = np.flatnonzero(np.isin(np.arange(701) % 7, [0, 3]))
+    links = _spanning_links(rows, bounds, lambda some, others: calls.append(1) or some[:, None] == others, None, None)
+    expected = [(node + 2, node) for node in range(0, 700, 7)] + [(697, 696), (699, 696)]
+    assert sorted(zip(*links.to_pydict().values())) == expected
+    assert len(calls) < 20
